@@ -177,3 +177,67 @@ class Star:
     def from_paths(cls, spark: SparkSession, paths: dict[str, str]) -> Star:
         return cls({name: (lambda p=paths[name]: spark.read.parquet(p)) for name in STAR_TABLES})
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+
+def _with_clean(body: str) -> str:
+    """Prefix the clean-row CTEs; ``body`` is either more CTEs then a SELECT, or a SELECT."""
+    from shoplake.operators.quarantine import CLEAN_ROWS_SQL
+
+    sep = "\n" if body.lstrip().upper().startswith("SELECT") else ",\n"
+    return "WITH " + CLEAN_ROWS_SQL + sep + body
+
+
+_DATE_BOUNDS_CTE = """
+days AS (SELECT signup_dt AS d FROM clean_users
+         UNION ALL SELECT CAST(order_dt AS DATE) FROM clean_orders
+         UNION ALL SELECT CAST(exp_ts AS DATE) FROM clean_exposures
+         UNION ALL SELECT CAST(ts AS DATE) FROM clean_events),
+bounds AS (SELECT min(d) AS lo, max(d) AS hi FROM days),
+spine AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+            AS date FROM bounds WHERE lo IS NOT NULL)"""
+
+DIM_USERS_SQL = _with_clean("SELECT user_id AS user_key, signup_dt, channel FROM clean_users")
+DIM_PRODUCTS_SQL = _with_clean(
+    "SELECT sku_id AS sku_key, sku_name, category, price FROM clean_products"
+)
+DATE_BOUNDS_SQL = _with_clean(_DATE_BOUNDS_CTE + "\nSELECT lo, hi FROM bounds")
+DATE_SPINE_SQL = _with_clean(_DATE_BOUNDS_CTE + "\nSELECT date FROM spine")
+DIM_DATE_SQL = _with_clean(
+    _DATE_BOUNDS_CTE
+    + """
+SELECT CAST(strftime(date, '%Y%m%d') AS INTEGER) AS date_key, date, CAST(year(date) AS INTEGER) AS year,
+       CAST(quarter(date) AS INTEGER) AS quarter, CAST(month(date) AS INTEGER) AS month, dayname(date) AS weekday
+FROM spine"""
+)
+FACT_ORDERS_SQL = _with_clean(
+    """SELECT order_id AS order_key, user_id AS user_key, CAST(strftime(order_dt, '%Y%m%d') AS INTEGER) AS date_key, revenue
+FROM clean_orders"""
+)
+FACT_ORDER_ITEMS_SQL = _with_clean(
+    """SELECT i.order_item_id AS order_item_key, i.order_id AS order_key, i.sku_id AS sku_key,
+       CAST(strftime(o.order_dt, '%Y%m%d') AS INTEGER) AS date_key, o.user_id AS user_key, i.qty, i.line_amount
+FROM clean_order_items i JOIN clean_orders o USING (order_id)"""
+)
+FACT_EXPOSURES_SQL = _with_clean(
+    """SELECT CAST(row_number() OVER (ORDER BY user_id, exp_ts, grp) AS BIGINT) AS exposure_key, user_id AS user_key,
+       CAST(strftime(exp_ts, '%Y%m%d') AS INTEGER) AS date_key, grp, exp_ts
+FROM clean_exposures"""
+)
+FACT_EVENTS_SQL = _with_clean(
+    """SELECT event_id AS event_key, user_id AS user_key, CAST(strftime(ts, '%Y%m%d') AS INTEGER) AS date_key,
+       ts AS event_ts, event_type, detail
+FROM clean_events"""
+)
+
+STAR_SQL = {
+    "dim_users": DIM_USERS_SQL,
+    "dim_date": DIM_DATE_SQL,
+    "dim_products": DIM_PRODUCTS_SQL,
+    "fact_orders": FACT_ORDERS_SQL,
+    "fact_order_items": FACT_ORDER_ITEMS_SQL,
+    "fact_exposures": FACT_EXPOSURES_SQL,
+    "fact_events": FACT_EVENTS_SQL,
+}

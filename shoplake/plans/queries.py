@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplake.operators import analyses as A
 from shoplake.operators import normalized as N
+from shoplake.operators import quality
+from shoplake.operators import star as S
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import CleanTables, quarantine_summary
 from shoplake.operators.star import Star
@@ -118,3 +121,129 @@ def basket_pairs_top20_3nf(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Raw, clean, bad and repeated rows per store table, without writing anything."""
     return quarantine_summary(read_store_tables(spark, root))
+
+
+def check_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Key values held by more than one row in the keyed store tables."""
+    return quality.check_primary_keys(read_store_tables(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every required store column (23 rows)."""
+    return quality.check_not_null(read_store_tables(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Channel and arm values outside their closed lists."""
+    return quality.check_domains(read_store_tables(spark, root))
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan references for the five relations of the normalized model."""
+    return quality.check_foreign_keys(read_store_tables(spark, root))
+
+
+def check_star_integrity(spark: SparkSession, root: str) -> DataFrame:
+    """Keys, unique dates and the ten fact references of the star layer (18 rows)."""
+    return quality.check_star_integrity(star_from(spark, root))
+
+
+def load_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The 24 constraint counts that gate a normalized load."""
+    return quality.load_violations(read_store_tables(spark, root))
+
+
+# ------------------------------------------------------------ star tables
+
+
+def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).dim_users
+
+
+def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).dim_products
+
+
+def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).dim_date
+
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    c = clean_from(spark, root)
+    return S.date_bounds(c.users, c.orders, c.exposures, c.events)
+
+
+def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    return S.date_spine(date_bounds(spark, root))
+
+
+def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).fact_orders
+
+
+def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).fact_order_items
+
+
+def fact_exposures(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).fact_exposures
+
+
+def fact_events(spark: SparkSession, root: str) -> DataFrame:
+    return star_from(spark, root).fact_events
+
+
+# ------------------------------------------------------------ analyses
+
+
+def order_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, header revenue and AOV per calendar month."""
+    return A.order_trends(clean_from(spark, root).orders, "month")
+
+
+def kpi_trends(spark: SparkSession, root: str) -> DataFrame:
+    """kpi_core's metrics for each month of 2025."""
+    return A.kpi_trends(star_from(spark, root))
+
+
+def ab_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Arm B against arm A per channel."""
+    star = star_from(spark, root)
+    return A.ab_uplift(V.arm_channel_stats(star.exposure_rows(), star.dim_users, star.fact_orders))
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort buyers as a share of the cohort."""
+    star = star_from(spark, root)
+    return A.cohort_retention(V.cohort_heatmap(star), star.dim_users)
+
+
+def gmv_drilldown(spark: SparkSession, root: str) -> DataFrame:
+    """Line GMV and units by channel, category and SKU with subtotals."""
+    return A.gmv_drilldown(star_from(spark, root))
+
+
+def order_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Header revenue against line totals per order."""
+    c = clean_from(spark, root)
+    return A.order_line_reconciliation(c.orders, c.order_items)
+
+
+def approx_kpi_core(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_kpi_core(star_from(spark, root))
+
+
+def approx_cohort_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_cohort_heatmap(star_from(spark, root))
+
+
+def star_normalized_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Each star view against its normalized twin."""
+    clean = clean_from(spark, root)
+    return A.star_normalized_parity(Star.from_clean(clean), clean)
+
+
+def view_invariants(spark: SparkSession, root: str) -> DataFrame:
+    """Money totals reconciled across views."""
+    clean = clean_from(spark, root)
+    return A.view_invariants(Star.from_clean(clean), clean.order_items)
