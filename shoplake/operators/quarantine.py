@@ -95,10 +95,6 @@ def _prepared(table: str, raw: DataFrame) -> DataFrame:
     return base.withColumn("_rule", _local_rule(table))
 
 
-def clean_keys_only(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key)
-
-
 class CleanTables:
     """Clean rows of the six store tables, built lazily from raw DataFrames.
 
@@ -126,7 +122,8 @@ class CleanTables:
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self._good("store_orders").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._good("store_orders").join(self.users.select("user_id"), "user_id", "left_semi")
+        return good.select(*SCHEMAS["store_orders"].fieldNames())
 
     @cached_property
     def order_lines(self) -> DataFrame:
@@ -141,11 +138,13 @@ class CleanTables:
 
     @cached_property
     def events(self) -> DataFrame:
-        return self._good("store_events").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._good("store_events").join(self.users.select("user_id"), "user_id", "left_semi")
+        return good.select(*SCHEMAS["store_events"].fieldNames())
 
     @cached_property
     def exposures(self) -> DataFrame:
-        return self._good("store_exposures").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._good("store_exposures").join(self.users.select("user_id"), "user_id", "left_semi")
+        return good.select(*SCHEMAS["store_exposures"].fieldNames())
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
