@@ -103,17 +103,26 @@ def kpi_rows(users: DataFrame, gmv: DataFrame, buyers: DataFrame) -> DataFrame:
 def monthly_stats(per_month: DataFrame) -> DataFrame:
     """From (ym, gmv_dec) rows, one per month with sales, build the month table."""
     whole = Window.partitionBy()
+    stats = per_month.select(
+        "ym",
+        "gmv_dec",
+        F.max("gmv_dec").over(whole).alias("_max"),
+        F.min("gmv_dec").over(whole).alias("_min"),
+        F.sum("gmv_dec").over(whole).alias("_sum"),
+        F.count(F.lit(1)).over(whole).alias("_n"),
+    )
     ym = F.col("ym")
-    gmv = F.col("gmv_dec")
-    out = per_month.select(
-        F.make_date(F.floor(ym / 100).cast("int"), (ym % 100).cast("int"), F.lit(1)).alias("month_start"),
-        (ym % 100).cast("int").alias("month_num"),
-        F.format_string("%04d-%02d", F.floor(ym / 100).cast("int"), (ym % 100).cast("int")).alias("month_label"),
-        gmv.cast("double").alias("gmv"),
-        F.max(gmv).over(whole).cast("double").alias("gmv_max"),
-        (F.sum(gmv).over(whole).cast("double") / F.count(F.lit(1)).over(whole)).alias("gmv_avg"),
-        F.min(gmv).over(whole).cast("double").alias("gmv_min"),
-        (gmv == F.max(gmv).over(whole)).cast("int").alias("is_max_month"),
+    year = F.floor(ym / 100).cast("int")
+    month = (ym % 100).cast("int")
+    out = stats.select(
+        F.make_date(year, month, F.lit(1)).alias("month_start"),
+        month.alias("month_num"),
+        F.format_string("%04d-%02d", year, month).alias("month_label"),
+        F.col("gmv_dec").cast("double").alias("gmv"),
+        F.col("_max").cast("double").alias("gmv_max"),
+        (F.col("_sum").cast("double") / F.col("_n")).alias("gmv_avg"),
+        F.col("_min").cast("double").alias("gmv_min"),
+        (F.col("gmv_dec") == F.col("_max")).cast("int").alias("is_max_month"),
     )
     return out.orderBy("month_start")
 
@@ -172,18 +181,24 @@ def pareto(per_label: DataFrame, order: list[Column], top_n: int = DEFAULT_TOP_T
     """Category Pareto table from (category, rev_dec, ...) rows, ordered by ``order``.
 
     Runs over one row per category, so the unpartitioned windows stay small.
-    ``order`` also decides the running sum and the top tier.
+    ``order`` also decides the running sum and the top tier. Window values
+    are computed once as columns, then rounded.
     """
     whole = Window.partitionBy()
     ordered = Window.orderBy(*order)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("rev_dec").over(whole)
-    cum = F.sum("rev_dec").over(running)
-    out = per_label.select(
+    framed = per_label.select(
         "*",
-        round_ratio(to_cents(F.col("rev_dec")) * 100, to_cents(total), 2).alias("pct_of_total"),
-        round_ratio(to_cents(cum), to_cents(total), 4).alias("cum_share"),
-        F.when(F.row_number().over(ordered) <= top_n, F.lit(f"Top {top_n}")).otherwise(F.lit("Other")).alias("tier"),
+        F.sum("rev_dec").over(whole).alias("_total"),
+        F.sum("rev_dec").over(running).alias("_cum"),
+        F.row_number().over(ordered).alias("_rank"),
+    )
+    total = to_cents(F.col("_total"))
+    out = framed.select(
+        "*",
+        round_ratio(to_cents(F.col("rev_dec")) * 100, total, 2).alias("pct_of_total"),
+        round_ratio(to_cents(F.col("_cum")), total, 4).alias("cum_share"),
+        F.when(F.col("_rank") <= top_n, F.lit(f"Top {top_n}")).otherwise(F.lit("Other")).alias("tier"),
     )
     return out.orderBy(*order).select(
         "category", F.col("rev_dec").cast("double").alias("rev"), "pct_of_total", "cum_share", "tier"
@@ -192,12 +207,12 @@ def pareto(per_label: DataFrame, order: list[Column], top_n: int = DEFAULT_TOP_T
 
 def quarter_share(per_quarter: DataFrame) -> DataFrame:
     """From (qtr, category, gmv_dec) rows build the quarterly share table."""
-    total = F.sum("gmv_dec").over(Window.partitionBy("qtr"))
-    out = per_quarter.select(
+    framed = per_quarter.select("*", F.sum("gmv_dec").over(Window.partitionBy("qtr")).alias("_total"))
+    out = framed.select(
         "qtr",
         "category",
         F.col("gmv_dec").cast("double").alias("gmv"),
-        round_ratio(to_cents(F.col("gmv_dec")) * 100, to_cents(total), 2).alias("share_pct"),
+        round_ratio(to_cents(F.col("gmv_dec")) * 100, to_cents(F.col("_total")), 2).alias("share_pct"),
     )
     return out.orderBy("qtr", F.desc("share_pct"))
 
@@ -210,13 +225,14 @@ def sku_curve(per_name: DataFrame) -> DataFrame:
     """
     by_cat = Window.partitionBy("category")
     upto = by_cat.orderBy(F.desc("rev_dec"))
-    out = per_name.select(
+    framed = per_name.select(
+        "*", F.sum("rev_dec").over(upto).alias("_cum"), F.sum("rev_dec").over(by_cat).alias("_total")
+    )
+    out = framed.select(
         "category",
         "sku_name",
         F.col("rev_dec").cast("double").alias("rev"),
-        round_ratio(to_cents(F.sum("rev_dec").over(upto)), to_cents(F.sum("rev_dec").over(by_cat)), 4).alias(
-            "cum_share_in_cat"
-        ),
+        round_ratio(to_cents(F.col("_cum")), to_cents(F.col("_total")), 4).alias("cum_share_in_cat"),
     )
     return out.orderBy("category", F.desc("rev"))
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators import quality
 from shoplake.operators import views as V
-from shoplake.operators.quarantine import bad_of, clean_of, mark_rows, summarize
+from shoplake.operators.quarantine import bad_of, clean_of, mark_rows
 from shoplake.operators.star import STAR_SOURCES, STAR_TABLES, Star
 from shoplake.sources import layout
 from shoplake.sources.csv import read_csv_table, write_csv_folder, write_single_csv
@@ -66,24 +66,39 @@ def _rows(spark: SparkSession, data: list[tuple], schema: str) -> DataFrame:
 def quarantine_bad_rows_to(
     spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
 ) -> DataFrame:
-    """Write clean and bad rows of every store table for the run; return the split counts."""
+    """Write clean and bad rows of every store table for the run; return the split counts.
+
+    The marked rows of a table are persisted, written twice (clean, bad) and
+    counted by an observation on the first write, so the table is deduplicated
+    once. Clean parents are read back from storage before their children.
+    """
     summaries = []
-    stored_clean: dict[str, DataFrame] = {}
+    stored: dict[str, DataFrame] = {}
     for table in STORE_TABLES:
-        marked = mark_rows(table, raw[table], stored_clean).persist(StorageLevel.MEMORY_AND_DISK)
+        marked = mark_rows(table, raw[table], stored).persist(StorageLevel.MEMORY_AND_DISK)
         short = SHORT_NAMES[table]
+        good = F.col("_rule").isNull()
+        obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
+        counted = marked.observe(
+            obs,
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
+            F.count_if(good).cast("long").alias("clean_rows"),
+            F.coalesce(F.sum(F.when(~good, F.col("_copies"))), F.lit(0)).cast("long").alias("bad_rows"),
+            F.coalesce(F.sum(F.when(good, F.col("_copies") - 1)), F.lit(0)).cast("long").alias("repeat_rows"),
+        )
         clean_path = layout.table_path(out_root, NORMALIZED, short, run_month, run_id)
-        _write_parquet(clean_of(marked, table), clean_path)
-        _write_parquet(bad_of(marked, table), layout.table_path(out_root, QUARANTINE, short, run_month, run_id))
-        summaries.append(summarize(marked, table).collect()[0])
+        clean_of(counted, table).write.mode("errorifexists").parquet(clean_path)
+        split = obs.get
+        summaries.append((table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"]))
+        bad_of(marked, table).write.mode("errorifexists").parquet(
+            layout.table_path(out_root, QUARANTINE, short, run_month, run_id)
+        )
         marked.unpersist()
-        stored_clean[table] = spark.read.parquet(clean_path)
+        stored[table] = spark.read.parquet(clean_path)
     summary = _rows(
-        spark,
-        [tuple(r) for r in summaries],
-        "table_name string, raw_rows bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint",
+        spark, summaries, "table_name string, raw_rows bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint"
     )
-    layout.commit(spark, out_root, NORMALIZED, run_month, run_id, summary)
+    layout.commit(spark, out_root, NORMALIZED, run_month, run_id, [dict(zip(summary.columns, r)) for r in summaries])
     return summary
 
 
@@ -121,7 +136,7 @@ def build_star_snapshot_to(spark: SparkSession, out_root: str, run_month: str, r
             df = df.sortWithinPartitions(*STAR_SORT[name])
         counts.append((name, _write_parquet(df, layout.table_path(out_root, STAR, name, run_month, run_id))))
     result = _rows(spark, counts, "table_name string, row_count bigint")
-    layout.commit(spark, out_root, STAR, run_month, run_id, result)
+    layout.commit(spark, out_root, STAR, run_month, run_id, [{"table_name": t, "row_count": n} for t, n in counts])
     return result
 
 
@@ -143,35 +158,28 @@ def export_views_csv_to(spark: SparkSession, out_root: str, run_month: str, run_
     for name in V.VIEW_NAMES:
         counts.append((name, write_single_csv(spark, V.STAR_VIEWS[name](star), folder, f"{name}_v.csv")))
     result = _rows(spark, counts, "view_name string, rows_written bigint")
-    layout.commit(spark, out_root, VIEWS, run_month, run_id, result)
+    layout.commit(spark, out_root, VIEWS, run_month, run_id, [{"view_name": v, "rows_written": n} for v, n in counts])
     return result
 
 
 # ------------------------------------------------------------------ step 4
 
 
+MANIFEST_SCHEMA = "run_month string, layer string, table_name string, row_count bigint"
+
+
 def manifest_rows(spark: SparkSession, run_month: str, clean_counts: DataFrame, star_counts: DataFrame) -> DataFrame:
-    """13 rows (run_month, layer, table_name, row_count) from the two steps' counts."""
-    normalized = clean_counts.select(
-        F.lit(run_month).alias("run_month"),
-        F.lit(NORMALIZED).alias("layer"),
-        F.element_at(F.create_map(*[F.lit(x) for kv in SHORT_NAMES.items() for x in kv]), F.col("table_name")).alias(
-            "table_name"
-        ),
-        F.col("clean_rows").cast("long").alias("row_count"),
-    )
-    star = star_counts.select(
-        F.lit(run_month).alias("run_month"), F.lit(STAR).alias("layer"), "table_name", F.col("row_count").cast("long")
-    )
-    return normalized.unionByName(star)
+    """13 rows (run_month, layer, table_name, row_count) from the two steps' small reports."""
+    rows = [(run_month, NORMALIZED, SHORT_NAMES[r["table_name"]], int(r["clean_rows"])) for r in clean_counts.collect()]
+    rows += [(run_month, STAR, r["table_name"], int(r["row_count"])) for r in star_counts.collect()]
+    return _rows(spark, rows, MANIFEST_SCHEMA)
 
 
 def write_run_manifest(spark: SparkSession, out_root: str, run_month: str, run_id: str, manifest: DataFrame) -> DataFrame:
     """Write the manifest as the run's last record; the month is complete once it exists."""
-    rows = manifest.collect()
-    stored = _rows(spark, [tuple(r) for r in rows], "run_month string, layer string, table_name string, row_count bigint")
-    layout.commit(spark, out_root, "manifest", run_month, run_id, stored)
-    return stored
+    rows = [r.asDict() for r in manifest.collect()]
+    layout.commit(spark, out_root, "manifest", run_month, run_id, rows)
+    return _rows(spark, [tuple(r.values()) for r in rows], MANIFEST_SCHEMA)
 
 
 def read_manifest(spark: SparkSession, out_root: str, run_month: str) -> DataFrame | None:
@@ -180,8 +188,12 @@ def read_manifest(spark: SparkSession, out_root: str, run_month: str) -> DataFra
     done = layout.committed_runs(spark, out_root, "manifest", run_month)
     if started is None or started not in done:
         return None
-    df = layout.read_commit(spark, out_root, "manifest", run_month, started)
-    return df.select("run_month", "layer", "table_name", F.col("row_count").cast("long"))
+    record = layout.read_commit(spark, out_root, "manifest", run_month, started)
+    return _rows(
+        spark,
+        [(r["run_month"], r["layer"], r["table_name"], int(r["row_count"])) for r in record["rows"]],
+        MANIFEST_SCHEMA,
+    )
 
 
 def refresh_monthly_snapshot_to(
@@ -221,7 +233,7 @@ def ingest_normalized_snapshot_to(spark: SparkSession, raw_root: str, out_root:
         run_id = layout.new_run_id()
         for table in STORE_TABLES:
             _write_parquet(raw[table], layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id))
-        layout.commit(spark, out_root, NORMALIZED, run_month, run_id, result)
+        layout.commit(spark, out_root, NORMALIZED, run_month, run_id, [r.asDict() for r in rows])
     return result
 
 
@@ -234,7 +246,7 @@ def export_raw_csv_to(spark: SparkSession, raw: dict[str, DataFrame], out_root:
         path = layout.table_path(out_root, RAW, table, run_month, run_id)
         counts.append((table, write_csv_folder(raw[table], path)))
     result = _rows(spark, counts, "table_name string, rows_written bigint")
-    layout.commit(spark, out_root, RAW, run_month, run_id, result)
+    layout.commit(spark, out_root, RAW, run_month, run_id, [{"table_name": t, "rows_written": n} for t, n in counts])
     return result
 
 
@@ -296,9 +308,9 @@ def write_fact_layout_to(spark: SparkSession, star: Star, out_root: str, run_mon
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    result = _rows(spark, [tuple(r) for r in out.collect()], "table_name string, month int, row_count bigint")
-    layout.commit(spark, out_root, LAYOUT, run_month, run_id, result)
-    return result
+    rows = [tuple(r) for r in out.collect()]
+    layout.commit(spark, out_root, LAYOUT, run_month, run_id, [dict(zip(("table_name", "month", "row_count"), r)) for r in rows])
+    return _rows(spark, rows, "table_name string, month int, row_count bigint")
 
 
 def register_views(spark: SparkSession, star: Star, suffix: str = "_v") -> list[str]:

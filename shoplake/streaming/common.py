@@ -9,12 +9,13 @@ committed attempts, so nothing is ever deleted or overwritten.
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplake.sources import files
 from shoplake.sources.store import SCHEMAS
 
 
@@ -40,27 +41,17 @@ class BatchLog:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _commits(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.json(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-        return df if "batch_id" in df.columns else None
-
     def committed(self) -> list[tuple[int, str]]:
-        """(batch_id, attempt) of every committed batch, in batch order (one row per batch)."""
-        df = self._commits()
-        if df is None:
-            return []
-        rows = df.select(F.col("batch_id").cast("long"), "attempt").collect()
-        return sorted((int(r["batch_id"]), r["attempt"]) for r in rows)
+        """(batch_id, attempt) of every committed batch, in batch order."""
+        out = []
+        for name in files.list_names(self.spark, f"{self.root}/_commits"):
+            if name.endswith(".json"):
+                record = json.loads(files.read_text(self.spark, f"{self.root}/_commits/{name}"))
+                out.append((int(record["batch_id"]), record["attempt"]))
+        return sorted(out)
 
     def is_committed(self, batch_id: int) -> bool:
-        try:
-            self.spark.read.json(f"{self.root}/_commits/batch_id={batch_id}")
-        except AnalysisException:
-            return False
-        return True
+        return files.exists(self.spark, f"{self.root}/_commits/{batch_id}.json")
 
     def data_path(self, batch_id: int, attempt: str, part: str = "data") -> str:
         return f"{self.root}/{part}/batch_id={batch_id}/attempt={attempt}"
@@ -72,8 +63,8 @@ class BatchLog:
         attempt = uuid.uuid4().hex[:12]
         for part, df in parts.items():
             df.write.mode("errorifexists").parquet(self.data_path(batch_id, attempt, part))
-        record = self.spark.createDataFrame([(attempt,)], "attempt string")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/batch_id={batch_id}")
+        record = {"batch_id": int(batch_id), "attempt": attempt}
+        files.write_text(self.spark, f"{self.root}/_commits/{batch_id}.json", json.dumps(record))
 
     def read_latest(self, part: str = "data") -> DataFrame | None:
         done = self.committed()
