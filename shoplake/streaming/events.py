@@ -39,14 +39,20 @@ def bad_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:
 
 
 def ingest_events(
-    spark: SparkSession, source: str, clean_users: DataFrame, fact_path: str, quarantine_path: str, checkpoint_root: str
+    spark: SparkSession,
+    source: str,
+    clean_users: DataFrame,
+    fact_path: str,
+    quarantine_path: str,
+    checkpoint_root: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Append good first arrivals to the event fact and bad rows to quarantine, exactly once.
 
     Both sinks are Spark file sinks: their commit logs plus the checkpoints
     make a restart resume from the last completed batch without loss or repeats.
     """
-    stream = table_stream(spark, source, "store_events")
+    stream = table_stream(spark, source, "store_events", max_files_per_trigger)
     fact = fact_events(first_good_events(stream, clean_users))
     q1 = (
         fact.writeStream.format("parquet")
@@ -88,9 +94,17 @@ def daily_counts_plan(first_events: DataFrame) -> DataFrame:
     )
 
 
-def daily_event_counts(spark: SparkSession, source: str, clean_users: DataFrame, out_root: str, checkpoint: str) -> None:
+def daily_event_counts(
+    spark: SparkSession,
+    source: str,
+    clean_users: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Keep the per-day counts table current; each batch publishes the full table."""
-    counts = daily_counts_plan(first_good_events(table_stream(spark, source, "store_events"), clean_users))
+    stream = table_stream(spark, source, "store_events", max_files_per_trigger)
+    counts = daily_counts_plan(first_good_events(stream, clean_users))
     log = BatchLog(spark, out_root)
     query = (
         counts.writeStream.outputMode("complete")

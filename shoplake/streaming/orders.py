@@ -37,7 +37,14 @@ def split_orders(batch: DataFrame, clean_users: DataFrame) -> tuple[DataFrame, D
     return good, bad
 
 
-def upsert_orders(spark: SparkSession, source: str, clean_users: DataFrame, table_root: str, checkpoint: str) -> None:
+def upsert_orders(
+    spark: SparkSession,
+    source: str,
+    clean_users: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
     """Merge the order stream into the table at ``table_root`` by order id."""
     log = BatchLog(spark, table_root)
 
@@ -46,7 +53,7 @@ def upsert_orders(spark: SparkSession, source: str, clean_users: DataFrame, tabl
         log.write(batch_id, {"data": good.dropDuplicates(["order_id"]), "quarantine": bad})
 
     query = (
-        table_stream(spark, source, "store_orders")
+        table_stream(spark, source, "store_orders", max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(merge)
         .trigger(availableNow=True)
@@ -87,10 +94,17 @@ def monthly_gmv_plan(lines: DataFrame, clean_orders: DataFrame, clean_products:
 
 
 def monthly_gmv(
-    spark: SparkSession, source: str, clean_orders: DataFrame, clean_products: DataFrame, out_root: str, checkpoint: str
+    spark: SparkSession,
+    source: str,
+    clean_orders: DataFrame,
+    clean_products: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Keep monthly line GMV current as lines stream in; each batch publishes the full table."""
-    plan = monthly_gmv_plan(table_stream(spark, source, "store_order_items"), clean_orders, clean_products)
+    stream = table_stream(spark, source, "store_order_items", max_files_per_trigger)
+    plan = monthly_gmv_plan(stream, clean_orders, clean_products)
     log = BatchLog(spark, out_root)
     query = (
         plan.writeStream.outputMode("complete")
