@@ -26,13 +26,37 @@ def _exact_div(a: Column, b: Column) -> Column:
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
 
 
-def round_ratio(num: Column, den: Column, places: int) -> Column:
+def cents_sql(money: str) -> str:
+    """SQL for the exact integer number of cents of a two-place decimal expression."""
+    return f"CAST(({money}) * 100 AS DECIMAL(38,0))"
+
+
+def ratio_sql(num: str, den: str, places: int) -> str:
+    """SQL expression of :func:`round_ratio` over SQL operands (one expression, one JVM call)."""
+    n = f"CAST(({num}) AS DECIMAL(38,0))"
+    d = f"CAST(({den}) AS DECIMAL(38,0))"
+    scale = 10**places
+    top = f"CAST(abs({n}) * {2 * scale} + abs({d}) AS DECIMAL(38,0))"
+    bottom = f"CAST(abs({d}) * 2 AS DECIMAL(38,0))"
+    safe = f"(CASE WHEN {bottom} = 0 THEN 1 ELSE {bottom} END)"
+    mag = f"(CAST(CAST(({top} - pmod({top}, {safe})) / {safe} AS DECIMAL(38,0)) AS DOUBLE) / {float(scale)})"
+    return (
+        f"(CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN sign({n}) * sign({d}) < 0 AND {mag} != 0 THEN -{mag} ELSE {mag} END)"
+    )
+
+
+def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places`` decimals, as double.
 
-    ``num`` and ``den`` must hold exact integers (counts or cents). The result
-    is null when ``den`` is zero or null. The rounded magnitude is
-    ``(2·|num|·10^places + |den|) div (2·|den|)``.
+    ``num`` and ``den`` must hold exact integers (counts or cents); they may be
+    Columns or SQL expression strings. The result is null when ``den`` is zero
+    or null. The rounded magnitude is ``(2·|num|·10^places + |den|) div (2·|den|)``.
     """
+    if isinstance(num, str) and isinstance(den, str):
+        return F.expr(ratio_sql(num, den, places))
+    num = F.expr(num) if isinstance(num, str) else num
+    den = F.expr(den) if isinstance(den, str) else den
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     scale = 10**places

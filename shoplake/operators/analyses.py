@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import month_label_of_key, month_of_key, quarter_label
+from shoplake.functions.dates import month_of_key, quarter_label
 from shoplake.functions.labels import category_label
 from shoplake.operators import views as V
 
@@ -192,9 +192,7 @@ def approx_kpi_core(star, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END
 
 def approx_cohort_heatmap(star) -> DataFrame:
     """cohort_heatmap with buyers per cell counted by HyperLogLog++ sketches."""
-    k = F.col("date_key")
-    order_month = F.floor(k / 10000).cast("int") * 12 + (F.floor(k / 100) % 100).cast("int")
-    cells = V.cohort_cells(star.fact_orders, star.dim_users, order_month)
+    cells = V.cohort_cells(star.fact_orders, star.dim_users, V.ORDER_MONTH_OF_KEY)
     return cells.groupBy("cohort_month", "month_age").agg(
         F.approx_count_distinct("user_key", APPROX_RSD).cast("double").alias("active_users_est")
     )

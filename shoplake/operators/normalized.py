@@ -14,7 +14,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import month_index, quarter_label
 from shoplake.functions.labels import category_label
 from shoplake.operators import views as V
 
@@ -39,7 +38,7 @@ def kpi_core_3nf(clean, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END)
 def monthly_gmv_stats_3nf(clean, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
     orders = clean.orders.where(_ts_window("order_dt", start, end)).select("order_id", "order_dt")
     lines = clean.order_items.select("order_id", "line_amount").join(orders, "order_id", "inner")
-    ym = (F.year("order_dt") * 100 + F.month("order_dt")).alias("ym")
+    ym = F.expr("year(order_dt) * 100 + month(order_dt)").alias("ym")
     per_month = lines.groupBy(ym).agg(F.sum("line_amount").alias("gmv_dec"))
     return V.monthly_stats(per_month)
 
@@ -66,20 +65,19 @@ def category_summary_3nf(clean, labels: dict | None = None, top_n: int = V.DEFAU
     per_sku = clean.order_items.groupBy("sku_id").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(clean.products.select("sku_id", "category"), "sku_id", "inner")
     per_code = joined.groupBy(F.col("category").alias("_raw")).agg(F.sum("rev").alias("rev_dec"))
-    per_code = per_code.withColumn("category", category_label(F.col("_raw"), labels))
-    return V.pareto(per_code, [F.desc("rev_dec"), F.asc("category"), F.asc("_raw")], top_n)
+    per_code = per_code.withColumn("category", category_label("_raw", labels))
+    return V.pareto(per_code, ["rev_dec DESC", "category ASC", "_raw ASC"], top_n)
 
 
 def quarterly_category_share_3nf(clean, labels: dict | None = None) -> DataFrame:
     orders = clean.orders.select("order_id", "order_dt")
     lines = clean.order_items.select("order_id", "sku_id", "line_amount").join(orders, "order_id", "inner")
-    per = lines.groupBy(
-        F.year("order_dt").alias("y"), F.quarter("order_dt").alias("q"), "sku_id"
-    ).agg(F.sum("line_amount").alias("rev"))
+    qtr = F.expr("format_string('%d-Q%d', year(order_dt), quarter(order_dt))")
+    per = lines.groupBy(qtr.alias("qtr"), "sku_id").agg(F.sum("line_amount").alias("rev"))
     joined = per.join(clean.products.select("sku_id", "category"), "sku_id", "inner")
-    per_quarter = joined.groupBy(
-        quarter_label(F.col("y"), F.col("q")).alias("qtr"), category_label(F.col("category"), labels).alias("category")
-    ).agg(F.sum("rev").alias("gmv_dec"))
+    per_quarter = joined.groupBy("qtr", category_label("category", labels).alias("category")).agg(
+        F.sum("rev").alias("gmv_dec")
+    )
     return V.quarter_share(per_quarter)
 
 
@@ -87,12 +85,12 @@ def sku_by_category_3nf(clean, labels: dict | None = None) -> DataFrame:
     """Pareto curve with one row per sold SKU id; equal names stay apart."""
     per_sku = clean.order_items.groupBy("sku_id").agg(F.sum("line_amount").alias("rev_dec"))
     joined = per_sku.join(clean.products.select("sku_id", "sku_name", "category"), "sku_id", "inner")
-    per_row = joined.select(category_label(F.col("category"), labels).alias("category"), "sku_name", "rev_dec")
+    per_row = joined.select(category_label("category", labels).alias("category"), "sku_name", "rev_dec")
     return V.sku_curve(per_row)
 
 
 def cohort_heatmap_3nf(clean) -> DataFrame:
-    return V.cohort_counts(V.cohort_cells(_orders(clean), _users(clean), month_index(F.col("order_dt"))))
+    return V.cohort_counts(V.cohort_cells(_orders(clean), _users(clean), "year(order_dt) * 12 + month(order_dt)"))
 
 
 def basket_pairs_top20_3nf(clean, k: int = V.DEFAULT_TOP_PAIRS) -> DataFrame:

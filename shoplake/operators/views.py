@@ -18,9 +18,8 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import month_label_of_key, month_of_key, quarter_label
 from shoplake.functions.labels import CATEGORY_LABELS, category_label
-from shoplake.functions.numeric import round_ratio, safe_div, to_cents
+from shoplake.functions.numeric import cents_sql, round_ratio
 from shoplake.operators.quarantine import CLEAN_ROWS_SQL
 
 DEFAULT_START = "2025-01-01"
@@ -86,66 +85,62 @@ def kpi_rows(users: DataFrame, gmv: DataFrame, buyers: DataFrame) -> DataFrame:
         .unionByName(buyers, allowMissingColumns=True)
         .agg(F.max("users").alias("users"), F.max("gmv").alias("gmv"), F.max("buyers").alias("buyers"))
     )
-    u = F.coalesce(F.col("users"), F.lit(0)).cast("double")
-    g = F.coalesce(F.col("gmv"), F.lit(0)).cast("double")
-    b = F.coalesce(F.col("buyers"), F.lit(0)).cast("double")
-    conv = F.when(u == 0, F.lit(0.0)).otherwise(b / u)
-    arpu = F.when(u == 0, F.lit(0.0)).otherwise(g / u)
-    rows = F.array(
-        *[
-            F.struct(F.lit(name).alias("metric"), value.alias("value"))
-            for name, value in (("Users", u), ("GMV", g), ("Conversion", conv), ("ARPU", arpu))
-        ]
+    return one.selectExpr(
+        "CAST(coalesce(users, 0) AS DOUBLE) AS u",
+        "CAST(coalesce(gmv, 0) AS DOUBLE) AS g",
+        "CAST(coalesce(buyers, 0) AS DOUBLE) AS b",
+    ).selectExpr(
+        "inline(array("
+        "named_struct('metric', 'Users', 'value', u), "
+        "named_struct('metric', 'GMV', 'value', g), "
+        "named_struct('metric', 'Conversion', 'value', CASE WHEN u = 0 THEN 0.0D ELSE b / u END), "
+        "named_struct('metric', 'ARPU', 'value', CASE WHEN u = 0 THEN 0.0D ELSE g / u END)))"
     )
-    return one.select(F.inline(rows))
 
 
 def monthly_stats(per_month: DataFrame) -> DataFrame:
-    """From (ym, gmv_dec) rows, one per month with sales, build the month table."""
-    whole = Window.partitionBy()
-    stats = per_month.select(
+    """From (ym, gmv_dec) rows, one per month with sales, build the month table.
+
+    The whole-table window runs over at most one row per month of the window.
+    """
+    stats = per_month.selectExpr(
         "ym",
         "gmv_dec",
-        F.max("gmv_dec").over(whole).alias("_max"),
-        F.min("gmv_dec").over(whole).alias("_min"),
-        F.sum("gmv_dec").over(whole).alias("_sum"),
-        F.count(F.lit(1)).over(whole).alias("_n"),
+        "max(gmv_dec) OVER () AS _max",
+        "min(gmv_dec) OVER () AS _min",
+        "sum(gmv_dec) OVER () AS _sum",
+        "count(1) OVER () AS _n",
     )
-    ym = F.col("ym")
-    year = F.floor(ym / 100).cast("int")
-    month = (ym % 100).cast("int")
-    out = stats.select(
-        F.make_date(year, month, F.lit(1)).alias("month_start"),
-        month.alias("month_num"),
-        F.format_string("%04d-%02d", year, month).alias("month_label"),
-        F.col("gmv_dec").cast("double").alias("gmv"),
-        F.col("_max").cast("double").alias("gmv_max"),
-        (F.col("_sum").cast("double") / F.col("_n")).alias("gmv_avg"),
-        F.col("_min").cast("double").alias("gmv_min"),
-        (F.col("gmv_dec") == F.col("_max")).cast("int").alias("is_max_month"),
+    out = stats.selectExpr(
+        "make_date(CAST(floor(ym / 100) AS INT), CAST(ym % 100 AS INT), 1) AS month_start",
+        "CAST(ym % 100 AS INT) AS month_num",
+        "format_string('%04d-%02d', CAST(floor(ym / 100) AS INT), CAST(ym % 100 AS INT)) AS month_label",
+        "CAST(gmv_dec AS DOUBLE) AS gmv",
+        "CAST(_max AS DOUBLE) AS gmv_max",
+        "CAST(_sum AS DOUBLE) / _n AS gmv_avg",
+        "CAST(_min AS DOUBLE) AS gmv_min",
+        "CAST(gmv_dec = _max AS INT) AS is_max_month",
     )
     return out.orderBy("month_start")
 
 
 def channel_rows(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """users(user_key, channel), orders(user_key, revenue) -> channel summary."""
-    per_user = orders.groupBy("user_key").agg(
-        F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("n")
-    )
+    """users(user_key, channel), orders(user_key, revenue) -> channel summary.
+
+    Orders are summed per user before they meet the user dimension.
+    """
+    per_user = orders.groupBy("user_key").agg(F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
     joined = users.select("user_key", "channel").join(per_user, "user_key", "left")
     g = joined.groupBy("channel").agg(
-        F.sum("rev").alias("gmv_dec"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("order_count"),
-        F.count(F.lit(1)).cast("long").alias("total_users"),
+        F.sum("rev").alias("gmv_dec"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("total_users")
     )
-    gmv = F.coalesce(F.col("gmv_dec"), F.lit(0)).cast("double")
-    return g.select(
+    return g.selectExpr(
         "channel",
-        gmv.alias("gmv"),
-        "order_count",
-        "total_users",
-        safe_div(F.col("order_count"), F.col("total_users")).alias("conversion_rate"),
-        safe_div(gmv, F.col("total_users")).alias("arpu"),
+        "CAST(coalesce(gmv_dec, 0) AS DOUBLE) AS gmv",
+        "CAST(coalesce(n, 0) AS BIGINT) AS order_count",
+        "CAST(total_users AS BIGINT) AS total_users",
+        "CAST(coalesce(n, 0) AS DOUBLE) / total_users AS conversion_rate",
+        "CAST(coalesce(gmv_dec, 0) AS DOUBLE) / total_users AS arpu",
     ).orderBy(F.desc("gmv"))
 
 
@@ -153,16 +148,17 @@ def arm_channel_stats(exposures: DataFrame, users: DataFrame, orders: DataFrame)
     """Per (grp, channel): exposure rows, buyer rows, summed user revenue and order count.
 
     exposures(user_key, grp), users(user_key, channel), orders(user_key, revenue).
-    Each exposure row carries its user's all-time order totals.
+    Each exposure row carries its user's all-time order totals; orders are
+    summed per user first, so every join is keyed by user on pre-aggregated rows.
     """
     per_user = orders.groupBy("user_key").agg(F.sum("revenue").alias("rev"), F.count(F.lit(1)).alias("n"))
     exp = exposures.select("user_key", "grp").join(users.select("user_key", "channel"), "user_key", "inner")
     joined = exp.join(per_user, "user_key", "left")
     return joined.groupBy("grp", "channel").agg(
         F.count(F.lit(1)).cast("long").alias("exposed"),
-        F.count_if(F.col("n").isNotNull()).cast("long").alias("buyers"),
-        F.coalesce(F.sum("rev"), F.lit(0)).alias("rev_dec"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orders"),
+        F.count("n").cast("long").alias("buyers"),
+        F.expr("coalesce(sum(rev), 0)").alias("rev_dec"),
+        F.expr("CAST(coalesce(sum(n), 0) AS BIGINT)").alias("orders"),
     )
 
 
@@ -172,47 +168,54 @@ def ab_rows(stats: DataFrame) -> DataFrame:
         "channel",
         "exposed",
         "buyers",
-        round_ratio(F.col("buyers"), F.col("exposed"), 4).alias("cr"),
-        round_ratio(to_cents(F.col("rev_dec")), F.col("exposed") * 100, 2).alias("arpu"),
+        round_ratio("buyers", "exposed", 4).alias("cr"),
+        round_ratio(cents_sql("rev_dec"), "exposed * 100", 2).alias("arpu"),
     )
 
 
-def pareto(per_label: DataFrame, order: list[Column], top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
+def pareto(per_label: DataFrame, order: list[str], top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
     """Category Pareto table from (category, rev_dec, ...) rows, ordered by ``order``.
 
-    Runs over one row per category, so the unpartitioned windows stay small.
-    ``order`` also decides the running sum and the top tier. Window values
-    are computed once as columns, then rounded.
+    ``order`` is a list of SQL sort items (``rev_dec DESC``, ``category``, ...)
+    that also decides the running sum and the top tier. Runs over one row per
+    category, so the unpartitioned windows stay small; window values are
+    computed once as columns, then rounded.
     """
-    whole = Window.partitionBy()
-    ordered = Window.orderBy(*order)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    framed = per_label.select(
+    order_sql = ", ".join(order)
+    framed = per_label.selectExpr(
         "*",
-        F.sum("rev_dec").over(whole).alias("_total"),
-        F.sum("rev_dec").over(running).alias("_cum"),
-        F.row_number().over(ordered).alias("_rank"),
+        "sum(rev_dec) OVER () AS _total",
+        f"sum(rev_dec) OVER (ORDER BY {order_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
+        f"row_number() OVER (ORDER BY {order_sql}) AS _rank",
     )
-    total = to_cents(F.col("_total"))
     out = framed.select(
         "*",
-        round_ratio(to_cents(F.col("rev_dec")) * 100, total, 2).alias("pct_of_total"),
-        round_ratio(to_cents(F.col("_cum")), total, 4).alias("cum_share"),
-        F.when(F.col("_rank") <= top_n, F.lit(f"Top {top_n}")).otherwise(F.lit("Other")).alias("tier"),
+        round_ratio(cents_sql("rev_dec") + " * 100", cents_sql("_total"), 2).alias("pct_of_total"),
+        round_ratio(cents_sql("_cum"), cents_sql("_total"), 4).alias("cum_share"),
+        F.expr(f"CASE WHEN _rank <= {int(top_n)} THEN 'Top {int(top_n)}' ELSE 'Other' END").alias("tier"),
     )
-    return out.orderBy(*order).select(
-        "category", F.col("rev_dec").cast("double").alias("rev"), "pct_of_total", "cum_share", "tier"
+    return out.orderBy(*[_sort_item(o) for o in order]).selectExpr(
+        "category", "CAST(rev_dec AS DOUBLE) AS rev", "pct_of_total", "cum_share", "tier"
     )
 
 
+def _sort_item(item: str) -> Column:
+    """``"name DESC"`` / ``"name ASC"`` / ``"name"`` as a sort column."""
+    parts = item.split()
+    column = F.col(parts[0])
+    if len(parts) > 1 and parts[1].upper() == "DESC":
+        return column.desc()
+    return column.asc()
+
+
 def quarter_share(per_quarter: DataFrame) -> DataFrame:
     """From (qtr, category, gmv_dec) rows build the quarterly share table."""
-    framed = per_quarter.select("*", F.sum("gmv_dec").over(Window.partitionBy("qtr")).alias("_total"))
+    framed = per_quarter.selectExpr("*", "sum(gmv_dec) OVER (PARTITION BY qtr) AS _total")
     out = framed.select(
         "qtr",
         "category",
-        F.col("gmv_dec").cast("double").alias("gmv"),
-        round_ratio(to_cents(F.col("gmv_dec")) * 100, to_cents(F.col("_total")), 2).alias("share_pct"),
+        F.expr("CAST(gmv_dec AS DOUBLE)").alias("gmv"),
+        round_ratio(cents_sql("gmv_dec") + " * 100", cents_sql("_total"), 2).alias("share_pct"),
     )
     return out.orderBy("qtr", F.desc("share_pct"))
 
@@ -223,32 +226,37 @@ def sku_curve(per_name: DataFrame) -> DataFrame:
     The default RANGE frame gives rows with equal revenue one shared value.
     Each window partition holds one category's products (catalog-bounded).
     """
-    by_cat = Window.partitionBy("category")
-    upto = by_cat.orderBy(F.desc("rev_dec"))
-    framed = per_name.select(
-        "*", F.sum("rev_dec").over(upto).alias("_cum"), F.sum("rev_dec").over(by_cat).alias("_total")
+    framed = per_name.selectExpr(
+        "*",
+        "sum(rev_dec) OVER (PARTITION BY category ORDER BY rev_dec DESC) AS _cum",
+        "sum(rev_dec) OVER (PARTITION BY category) AS _total",
     )
     out = framed.select(
         "category",
         "sku_name",
-        F.col("rev_dec").cast("double").alias("rev"),
-        round_ratio(to_cents(F.col("_cum")), to_cents(F.col("_total")), 4).alias("cum_share_in_cat"),
+        F.expr("CAST(rev_dec AS DOUBLE)").alias("rev"),
+        round_ratio(cents_sql("_cum"), cents_sql("_total"), 4).alias("cum_share_in_cat"),
     )
     return out.orderBy("category", F.desc("rev"))
 
 
-def cohort_cells(orders: DataFrame, users: DataFrame, order_month: Column) -> DataFrame:
+ORDER_MONTH_OF_KEY = "CAST(floor(date_key / 10000) AS INT) * 12 + CAST(floor(date_key / 100) % 100 AS INT)"
+
+
+def cohort_cells(orders: DataFrame, users: DataFrame, order_month: Column | str) -> DataFrame:
     """orders(user_key, ...) with ``order_month`` = year*12+month, users(user_key, signup_dt)."""
-    o = orders.select("user_key", order_month.alias("_om"))
+    om = F.expr(order_month) if isinstance(order_month, str) else order_month
+    o = orders.select("user_key", om.alias("_om"))
     joined = o.join(users.select("user_key", "signup_dt"), "user_key", "inner")
-    age = (F.col("_om") - (F.year("signup_dt") * 12 + F.month("signup_dt"))).cast("int")
-    cells = joined.select(
-        F.date_format("signup_dt", "yyyy-MM").alias("cohort_month"), age.alias("month_age"), "user_key"
-    ).where(F.col("month_age") >= 0)
-    return cells
+    return joined.selectExpr(
+        "date_format(signup_dt, 'yyyy-MM') AS cohort_month",
+        "CAST(_om - (year(signup_dt) * 12 + month(signup_dt)) AS INT) AS month_age",
+        "user_key",
+    ).where("month_age >= 0")
 
 
 def cohort_counts(cells: DataFrame) -> DataFrame:
+    """Distinct users per cell: the cell-and-user groups keep the user key's partitioning."""
     return cells.groupBy("cohort_month", "month_age").agg(
         F.countDistinct("user_key").cast("long").alias("active_users")
     )
@@ -259,7 +267,8 @@ def top_pairs(lines: DataFrame, products: DataFrame, k: int = DEFAULT_TOP_PAIRS)
 
     Lines are first folded to (order, SKU, line count m), so an order whose SKU
     repeats on many lines pairs once with weight m x n instead of m x n rows.
-    Only the k winners are joined to product names; that side is bounded by k.
+    The self-join is an equi-join on the order. Only the k winners are joined
+    to product names; that side is bounded by k, so it is broadcast.
     """
     per_sku = lines.groupBy("order_key", "sku_key").agg(F.count(F.lit(1)).alias("m"))
     a = per_sku.alias("a")
@@ -293,7 +302,9 @@ def kpi_core(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFr
 def monthly_gmv_stats(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Line GMV per calendar month of the window with max, mean, min and peak flag."""
     lines = star.fact_order_items.where(in_window(F.col("date_key"), start, end))
-    per_month = lines.groupBy(month_of_key(F.col("date_key")).alias("ym")).agg(F.sum("line_amount").alias("gmv_dec"))
+    per_month = lines.groupBy(F.expr("CAST(floor(date_key / 100) AS INT)").alias("ym")).agg(
+        F.sum("line_amount").alias("gmv_dec")
+    )
     return monthly_stats(per_month)
 
 
@@ -311,24 +322,22 @@ def category_summary(star, labels: dict | None = None, top_n: int = DEFAULT_TOP_
     """Category Pareto table over line revenue, grouped by label."""
     per_sku = star.fact_order_items.groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(star.dim_products.select("sku_key", "category"), "sku_key", "inner")
-    per_label = joined.groupBy(category_label(F.col("category"), labels).alias("category")).agg(
+    per_label = joined.groupBy(category_label("category", labels).alias("category")).agg(
         F.sum("rev").alias("rev_dec")
     )
-    return pareto(per_label, [F.desc("rev_dec"), F.asc("category")], top_n)
+    return pareto(per_label, ["rev_dec DESC", "category ASC"], top_n)
 
 
 def quarterly_category_share(star, labels: dict | None = None) -> DataFrame:
     """Line GMV per quarter and category label, with its share of the quarter."""
-    k = F.col("date_key")
-    year = F.floor(k / 10000).cast("int")
-    quarter = (F.floor(((F.floor(k / 100) % 100) - 1) / 3) + 1).cast("int")
-    per = star.fact_order_items.groupBy(year.alias("y"), quarter.alias("q"), "sku_key").agg(
-        F.sum("line_amount").alias("rev")
+    qtr = F.expr(
+        "format_string('%d-Q%d', CAST(floor(date_key / 10000) AS INT), CAST(floor((floor(date_key / 100) % 100 - 1) / 3) + 1 AS INT))"
     )
+    per = star.fact_order_items.groupBy(qtr.alias("qtr"), "sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per.join(star.dim_products.select("sku_key", "category"), "sku_key", "inner")
-    per_quarter = joined.groupBy(
-        quarter_label(F.col("y"), F.col("q")).alias("qtr"), category_label(F.col("category"), labels).alias("category")
-    ).agg(F.sum("rev").alias("gmv_dec"))
+    per_quarter = joined.groupBy("qtr", category_label("category", labels).alias("category")).agg(
+        F.sum("rev").alias("gmv_dec")
+    )
     return quarter_share(per_quarter)
 
 
@@ -336,7 +345,7 @@ def sku_by_category(star, labels: dict | None = None) -> DataFrame:
     """Per-category Pareto curve over product names (same name and label merged)."""
     per_sku = star.fact_order_items.groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(star.dim_products.select("sku_key", "sku_name", "category"), "sku_key", "inner")
-    per_name = joined.groupBy(category_label(F.col("category"), labels).alias("category"), "sku_name").agg(
+    per_name = joined.groupBy(category_label("category", labels).alias("category"), "sku_name").agg(
         F.sum("rev").alias("rev_dec")
     )
     return sku_curve(per_name)
@@ -344,9 +353,7 @@ def sku_by_category(star, labels: dict | None = None) -> DataFrame:
 
 def cohort_heatmap(star) -> DataFrame:
     """Distinct buyers by signup month and calendar months since signup."""
-    k = F.col("date_key")
-    order_month = F.floor(k / 10000).cast("int") * 12 + (F.floor(k / 100) % 100).cast("int")
-    return cohort_counts(cohort_cells(star.fact_orders, star.dim_users, order_month))
+    return cohort_counts(cohort_cells(star.fact_orders, star.dim_users, ORDER_MONTH_OF_KEY))
 
 
 def basket_pairs_top20(star, k: int = DEFAULT_TOP_PAIRS) -> DataFrame:
