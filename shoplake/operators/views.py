@@ -220,17 +220,29 @@ def quarter_share(per_quarter: DataFrame) -> DataFrame:
     return out.orderBy("qtr", F.desc("share_pct"))
 
 
-def sku_curve(per_name: DataFrame) -> DataFrame:
+# Rows one window task sorts comfortably; above this the curve uses a distributed prefix sum.
+WINDOW_ROW_LIMIT = 2_000_000
+
+
+def sku_curve(per_name: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
     """From (category, sku_name, rev_dec) rows build the per-category Pareto curve.
 
-    The default RANGE frame gives rows with equal revenue one shared value.
-    Each window partition holds one category's products (catalog-bounded).
+    Rows with equal revenue in a category share one cumulative value (the
+    RANGE frame). The input holds one row per product name, so its size is set
+    by the catalog, not by the facts; it is counted first. Up to
+    ``window_row_limit`` rows a window partitioned by category does the work;
+    beyond it, equal revenues are folded and the running sums come from a
+    distributed prefix sum, so no category has to fit in one task.
     """
-    framed = per_name.selectExpr(
-        "*",
-        "sum(rev_dec) OVER (PARTITION BY category ORDER BY rev_dec DESC) AS _cum",
-        "sum(rev_dec) OVER (PARTITION BY category) AS _total",
-    )
+    per_name = per_name.cache()
+    if per_name.count() <= window_row_limit:
+        framed = per_name.selectExpr(
+            "*",
+            "sum(rev_dec) OVER (PARTITION BY category ORDER BY rev_dec DESC) AS _cum",
+            "sum(rev_dec) OVER (PARTITION BY category) AS _total",
+        )
+    else:
+        framed = per_name.join(_category_running_sums(per_name), ["category", "rev_dec"], "inner")
     out = framed.select(
         "category",
         "sku_name",
@@ -240,6 +252,20 @@ def sku_curve(per_name: DataFrame) -> DataFrame:
     return out.orderBy("category", F.desc("rev"))
 
 
+def _category_running_sums(per_name: DataFrame) -> DataFrame:
+    """(category, rev_dec, _cum, _total): revenue at or above each distinct value, per category."""
+    from shoplake.operators.numbering import running_total
+
+    per_value = per_name.groupBy("category", "rev_dec").agg(F.sum("rev_dec").alias("_s"))
+    ran = running_total(per_value, [F.col("category").asc(), F.col("rev_dec").desc()], "_s", "_run")
+    totals = per_value.groupBy("category").agg(F.sum("_s").alias("_total"))
+    ends = running_total(totals, [F.col("category").asc()], "_total", "_end")
+    starts = ends.select("category", "_total", (F.col("_end") - F.col("_total")).alias("_start"))
+    return ran.join(starts, "category", "inner").select(
+        "category", "rev_dec", (F.col("_run") - F.col("_start")).alias("_cum"), "_total"
+    )
+
+
 ORDER_MONTH_OF_KEY = "CAST(floor(date_key / 10000) AS INT) * 12 + CAST(floor(date_key / 100) % 100 AS INT)"
 
 

@@ -46,3 +46,23 @@ def test_fact_exposure_keys_follow_user_time_arm(spark, sf001):
     order = [(r["user_key"], r["exp_ts"], r["grp"]) for r in rows]
     assert order == sorted(order)
     assert fx.agg(F.countDistinct("exposure_key")).first()[0] == len(rows)
+
+
+def test_sku_curve_distributed_path_equals_window_path(spark):
+    from shoplake.operators.views import sku_curve
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        cat = rnd.choice(["Home", "Apparel", "cat_9", "Sports"])
+        rev = rnd.choice([5, 10, 10, 20, 33, 40, 0])  # many ties and a zero
+        rows.append((cat, f"name {i}", rev))
+    rows.append(("Zero", "nothing", 0))  # a category whose total is 0
+    df = spark.createDataFrame(rows, "category string, sku_name string, rev int").selectExpr(
+        "category", "sku_name", "CAST(rev AS DECIMAL(28,2)) AS rev_dec"
+    )
+    small = sku_curve(df).collect()
+    large = sku_curve(df, window_row_limit=10).collect()
+    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, large), key=str)
+    assert [r["category"] for r in large] == sorted(r["category"] for r in large)
+    assert all(r["cum_share_in_cat"] is None for r in small if r["category"] == "Zero")
