@@ -39,7 +39,8 @@ def ratio_sql(num: str, den: str, places: int) -> str:
     top = f"CAST(abs({n}) * {2 * scale} + abs({d}) AS DECIMAL(38,0))"
     bottom = f"CAST(abs({d}) * 2 AS DECIMAL(38,0))"
     safe = f"(CASE WHEN {bottom} = 0 THEN 1 ELSE {bottom} END)"
-    mag = f"(CAST(CAST(({top} - pmod({top}, {safe})) / {safe} AS DECIMAL(38,0)) AS DOUBLE) / {float(scale)})"
+    quotient = f"CAST(({top} - pmod({top}, {safe})) / {safe} AS DECIMAL(38,0))"
+    mag = f"CAST(CAST({quotient} / {scale} AS DECIMAL(38,{places})) AS DOUBLE)"
     return (
         f"(CASE WHEN {d} IS NULL OR {d} = 0 OR {n} IS NULL THEN CAST(NULL AS DOUBLE) "
         f"WHEN sign({n}) * sign({d}) < 0 AND {mag} != 0 THEN -{mag} ELSE {mag} END)"
@@ -62,7 +63,8 @@ def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
     scale = 10**places
     top = (F.abs(n) * F.lit(2 * scale) + F.abs(d)).cast("decimal(38,0)")
     bottom = (F.abs(d) * F.lit(2)).cast("decimal(38,0)")
-    magnitude = _exact_div(top, F.when(bottom == 0, F.lit(1)).otherwise(bottom)).cast("double") / F.lit(float(scale))
+    quotient = _exact_div(top, F.when(bottom == 0, F.lit(1)).otherwise(bottom))
+    magnitude = (quotient / F.lit(scale)).cast(f"decimal(38,{places})").cast("double")
     negative = (F.signum(n) * F.signum(d)) < 0
     return (
         F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None).cast("double"))

@@ -414,7 +414,11 @@ def _round_sql(num: str, den: str, places: int) -> str:
     scale = 10**places
     n = f"CAST({num} AS HUGEINT)"
     d = f"CAST({den} AS HUGEINT)"
-    mag = f"CAST((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d})) AS DOUBLE) / {scale}"
+    q = f"((2 * abs({n}) * {scale} + abs({d})) // (2 * abs({d})))"
+    if places == 0:
+        mag = f"CAST({q} AS DOUBLE)"
+    else:
+        mag = f"CAST(CAST({q} // {scale} AS VARCHAR) || '.' || lpad(CAST({q} % {scale} AS VARCHAR), {places}, '0') AS DOUBLE)"
     return f"(CASE WHEN {d} = 0 OR {d} IS NULL THEN NULL WHEN sign({n}) * sign({d}) < 0 THEN -({mag}) ELSE {mag} END)"
 
 
