@@ -50,7 +50,7 @@ def kpi_trends(star, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) ->
         .groupBy(month)
         .agg(F.countDistinct("user_key").alias("users"))
     )
-    gmv = star.fact_order_items.where(win).groupBy(month).agg(F.sum("line_amount").alias("gmv"))
+    gmv = star.line_sales().where(win).groupBy(month).agg(F.sum("line_amount").alias("gmv"))
     buyers = star.fact_orders.where(win).groupBy(month).agg(F.countDistinct("user_key").alias("buyers"))
     per_month = (
         users.unionByName(gmv, allowMissingColumns=True)
@@ -185,7 +185,7 @@ def approx_kpi_core(star, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END
     """kpi_core with active users and buyers counted by HyperLogLog++ sketches."""
     win = V.in_window(F.col("date_key"), start, end)
     users = star.fact_events.where(win).agg(F.approx_count_distinct("user_key", APPROX_RSD).alias("users"))
-    gmv = star.fact_order_items.where(win).agg(F.sum("line_amount").alias("gmv"))
+    gmv = star.line_sales().where(win).agg(F.sum("line_amount").alias("gmv"))
     buyers = star.fact_orders.where(win).agg(F.approx_count_distinct("user_key", APPROX_RSD).alias("buyers"))
     return V.kpi_rows(users, gmv, buyers)
 

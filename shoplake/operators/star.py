@@ -95,6 +95,20 @@ def fact_exposures(exposures: DataFrame) -> DataFrame:
     )
 
 
+def sales_daily(fact_lines: DataFrame) -> DataFrame:
+    """Line sales per (date_key, sku_key): lines, units and exact line amount.
+
+    Its size is bounded by days x catalog, however many lines there are, so
+    views that only need line revenue by day and SKU read it instead of the
+    line fact. Sums of these exact decimal sums equal sums over the lines.
+    """
+    return fact_lines.groupBy("date_key", "sku_key").agg(
+        F.count(F.lit(1)).cast("long").alias("lines"),
+        F.sum("qty").cast("long").alias("qty"),
+        F.sum("line_amount").alias("line_amount"),
+    )
+
+
 def date_bounds(users: DataFrame, orders: DataFrame, exposures: DataFrame, events: DataFrame) -> DataFrame:
     """One row (lo, hi): first and last day over signups, orders, exposures and events."""
     days = [
@@ -134,10 +148,21 @@ class Star:
     stored snapshot with :meth:`from_paths`.
     """
 
-    def __init__(self, loaders: dict, exposure_rows=None):
+    def __init__(self, loaders: dict, exposure_rows=None, daily_sales=None):
         self._loaders = loaders
         self._cache: dict[str, DataFrame] = {}
         self._exposure_rows = exposure_rows
+        self._daily_sales = daily_sales
+
+    def line_sales(self) -> DataFrame:
+        """(date_key, sku_key, line_amount) rows for revenue views.
+
+        A stored snapshot answers from its daily sales rollup; otherwise the
+        line fact itself is used, which avoids an extra aggregation step.
+        """
+        if self._daily_sales is not None:
+            return self._daily_sales().select("date_key", "sku_key", "line_amount")
+        return self.fact_order_items.select("date_key", "sku_key", "line_amount")
 
     def exposure_rows(self) -> DataFrame:
         """Exposure rows as (user_key, grp), without computing the surrogate key."""
@@ -174,8 +199,10 @@ class Star:
         )
 
     @classmethod
-    def from_paths(cls, spark: SparkSession, paths: dict[str, str]) -> Star:
-        return cls({name: (lambda p=paths[name]: spark.read.parquet(p)) for name in STAR_TABLES})
+    def from_paths(cls, spark: SparkSession, paths: dict[str, str], daily_sales_path: str | None = None) -> Star:
+        loaders = {name: (lambda p=paths[name]: spark.read.parquet(p)) for name in STAR_TABLES}
+        rollup = None if daily_sales_path is None else (lambda: spark.read.parquet(daily_sales_path))
+        return cls(loaders, daily_sales=rollup)
 
 
 

@@ -318,7 +318,7 @@ def kpi_core(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFr
     """Active users, line GMV, buyer conversion and ARPU for a window of whole days."""
     ev = star.fact_events.where(in_window(F.col("date_key"), start, end))
     users = ev.agg(F.countDistinct("user_key").alias("users"))
-    lines = star.fact_order_items.where(in_window(F.col("date_key"), start, end))
+    lines = star.line_sales().where(in_window(F.col("date_key"), start, end))
     gmv = lines.agg(F.sum("line_amount").alias("gmv"))
     orders = star.fact_orders.where(in_window(F.col("date_key"), start, end))
     buyers = orders.agg(F.countDistinct("user_key").alias("buyers"))
@@ -327,7 +327,7 @@ def kpi_core(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFr
 
 def monthly_gmv_stats(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Line GMV per calendar month of the window with max, mean, min and peak flag."""
-    lines = star.fact_order_items.where(in_window(F.col("date_key"), start, end))
+    lines = star.line_sales().where(in_window(F.col("date_key"), start, end))
     per_month = lines.groupBy(F.expr("CAST(floor(date_key / 100) AS INT)").alias("ym")).agg(
         F.sum("line_amount").alias("gmv_dec")
     )
@@ -346,7 +346,7 @@ def ab_channel_summary(star) -> DataFrame:
 
 def category_summary(star, labels: dict | None = None, top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
     """Category Pareto table over line revenue, grouped by label."""
-    per_sku = star.fact_order_items.groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
+    per_sku = star.line_sales().groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(star.dim_products.select("sku_key", "category"), "sku_key", "inner")
     per_label = joined.groupBy(category_label("category", labels).alias("category")).agg(
         F.sum("rev").alias("rev_dec")
@@ -359,7 +359,7 @@ def quarterly_category_share(star, labels: dict | None = None) -> DataFrame:
     qtr = F.expr(
         "format_string('%d-Q%d', CAST(floor(date_key / 10000) AS INT), CAST(floor((floor(date_key / 100) % 100 - 1) / 3) + 1 AS INT))"
     )
-    per = star.fact_order_items.groupBy(qtr.alias("qtr"), "sku_key").agg(F.sum("line_amount").alias("rev"))
+    per = star.line_sales().groupBy(qtr.alias("qtr"), "sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per.join(star.dim_products.select("sku_key", "category"), "sku_key", "inner")
     per_quarter = joined.groupBy("qtr", category_label("category", labels).alias("category")).agg(
         F.sum("rev").alias("gmv_dec")
@@ -369,7 +369,7 @@ def quarterly_category_share(star, labels: dict | None = None) -> DataFrame:
 
 def sku_by_category(star, labels: dict | None = None) -> DataFrame:
     """Per-category Pareto curve over product names (same name and label merged)."""
-    per_sku = star.fact_order_items.groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
+    per_sku = star.line_sales().groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(star.dim_products.select("sku_key", "sku_name", "category"), "sku_key", "inner")
     per_name = joined.groupBy(category_label("category", labels).alias("category"), "sku_name").agg(
         F.sum("rev").alias("rev_dec")

@@ -7,7 +7,8 @@ The jobs run in this order for a month (see :func:`refresh_monthly_snapshot`):
    quarantine layer. Parents go first and are read back from storage before
    their children are checked, which also cuts the lineage.
 2. :func:`build_star_snapshot` reads the stored clean tables and writes the
-   seven star tables.
+   seven star tables, plus a daily sales rollup per (day, SKU) that the
+   revenue views read instead of the line fact.
 3. :func:`export_views_csv` evaluates the nine views over the stored star
    tables and writes one CSV file per view.
 4. :func:`write_run_manifest` writes the row count of every table, last.
@@ -28,8 +29,8 @@ from pyspark.sql import functions as F
 from shoplake.operators import quality
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import bad_of, clean_of, mark_rows
-from shoplake.operators.star import STAR_SOURCES, STAR_TABLES, Star
-from shoplake.sources import layout
+from shoplake.operators.star import STAR_SOURCES, STAR_TABLES, Star, sales_daily
+from shoplake.sources import files, layout
 from shoplake.sources.csv import read_csv_table, write_csv_folder, write_single_csv
 from shoplake.sources.store import SHORT_NAMES, STORE_TABLES, read_store_tables
 
@@ -39,6 +40,7 @@ STAR = "star"
 RAW = "raw"
 VIEWS = "views"
 LAYOUT = "layout"
+ROLLUP = "rollup"
 
 # Star tables are sorted inside their files so that date and user filters skip row groups.
 STAR_SORT = {
@@ -135,16 +137,28 @@ def build_star_snapshot_to(spark: SparkSession, out_root: str, run_month: str, r
         if name in STAR_SORT:
             df = df.sortWithinPartitions(*STAR_SORT[name])
         counts.append((name, _write_parquet(df, layout.table_path(out_root, STAR, name, run_month, run_id))))
+    lines_path = layout.table_path(out_root, STAR, "fact_order_items", run_month, run_id)
+    rollup_rows = _write_parquet(
+        sales_daily(spark.read.parquet(lines_path)).sortWithinPartitions("date_key", "sku_key"),
+        layout.table_path(out_root, ROLLUP, "sales_daily", run_month, run_id),
+    )
     result = _rows(spark, counts, "table_name string, row_count bigint")
-    layout.commit(spark, out_root, STAR, run_month, run_id, [{"table_name": t, "row_count": n} for t, n in counts])
+    record = [{"table_name": t, "row_count": n} for t, n in counts]
+    layout.commit(spark, out_root, STAR, run_month, run_id, record + [{"rollup": "sales_daily", "row_count": rollup_rows}])
     return result
 
 
 def stored_star(spark: SparkSession, out_root: str, run_month: str, run_id: str | None = None) -> Star:
+    """The month's stored star tables, with the daily sales rollup when the run wrote one."""
     run_id = run_id or layout.latest_run(spark, out_root, STAR, run_month)
     if run_id is None:
         raise FileNotFoundError(f"no committed star tables for {run_month} under {out_root}")
-    return Star.from_paths(spark, {t: layout.table_path(out_root, STAR, t, run_month, run_id) for t in STAR_TABLES})
+    rollup = layout.table_path(out_root, ROLLUP, "sales_daily", run_month, run_id)
+    return Star.from_paths(
+        spark,
+        {t: layout.table_path(out_root, STAR, t, run_month, run_id) for t in STAR_TABLES},
+        rollup if files.exists(spark, rollup) else None,
+    )
 
 
 # ------------------------------------------------------------------ step 3
