@@ -45,8 +45,10 @@ def test_window_filter_reaches_the_scan(spark, stored):
 def test_only_needed_columns_are_read(spark, stored):
     _, star, _ = stored
     text = plan_of(V.category_summary(star))
-    assert "ReadSchema: struct<sku_key:bigint,line_amount:decimal(18,2)>" in text
+    assert "ReadSchema: struct<sku_key:bigint,line_amount:decimal(28,2)>" in text
     assert "ReadSchema: struct<sku_key:bigint,category:string>" in text
+    text = plan_of(V.basket_pairs_top20(star))
+    assert "ReadSchema: struct<order_key:bigint,sku_key:bigint>" in text
 
 
 def test_top_pairs_join_names_only_for_winners(spark, stored):
