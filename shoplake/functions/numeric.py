@@ -17,10 +17,6 @@ def to_cents(money: Column) -> Column:
     return (money * 100).cast("decimal(38,0)")
 
 
-def money_to_double(money: Column) -> Column:
-    return money.cast("double")
-
-
 def _exact_div(a: Column, b: Column) -> Column:
     """``a div b`` for non-negative exact integers, without a rounded quotient."""
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")
@@ -72,9 +68,3 @@ def round_ratio(num: Column | str, den: Column | str, places: int) -> Column:
         .otherwise(magnitude)
     )
 
-
-def safe_div(num: Column, den: Column, default: float | None = None) -> Column:
-    """Double division giving ``default`` (or null) for a zero or null divisor."""
-    return F.when(den.isNull() | (den == 0), F.lit(default).cast("double")).otherwise(
-        num.cast("double") / den.cast("double")
-    )

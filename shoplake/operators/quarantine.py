@@ -150,10 +150,6 @@ class CleanTables:
         return getattr(self, name)
 
 
-def clean_tables(raw: dict[str, DataFrame]) -> CleanTables:
-    return CleanTables(raw)
-
-
 def mark_rows(table: str, raw: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
     """Collapsed rows of ``table`` with ``_copies`` and ``_rule``, the first failed rule.
 

@@ -66,12 +66,6 @@ def fact_order_items(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def attach_order(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Copy each line's order day and buyer onto it (inner join on the order key)."""
-    o = orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt")
-    return order_items.join(o, "order_id", "inner")
-
-
 def fact_events(events: DataFrame) -> DataFrame:
     return events.select(
         F.col("event_id").alias("event_key"),

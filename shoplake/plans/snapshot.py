@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import quality
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import bad_of, clean_of, mark_rows
-from shoplake.operators.star import STAR_SOURCES, STAR_TABLES, Star, sales_daily
+from shoplake.operators.star import STAR_TABLES, Star, sales_daily
 from shoplake.sources import files, layout
 from shoplake.sources.csv import read_csv_table, write_csv_folder, write_single_csv
 from shoplake.sources.store import SHORT_NAMES, STORE_TABLES, read_store_tables
@@ -352,7 +352,6 @@ def describe_views(spark: SparkSession, names: list[str]) -> DataFrame:
 
 
 __all__ = [
-    "STAR_SOURCES",
     "build_star_snapshot_to",
     "describe_views",
     "export_raw_csv_to",

@@ -19,7 +19,6 @@ from shoplake.sources.store import SCHEMAS, required_columns
 from shoplake.streaming.common import BatchLog, run_to_end, table_stream
 
 ORDER_COLUMNS = SCHEMAS["store_orders"].fieldNames()
-LINE_COLUMNS = SCHEMAS["store_order_items"].fieldNames()
 
 
 def _missing_any(table: str) -> F.Column:
