@@ -21,6 +21,7 @@ rerun publishes a complete new snapshot without touching other months.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -65,19 +66,34 @@ def _rows(spark: SparkSession, data: list[tuple], schema: str) -> DataFrame:
 # ------------------------------------------------------------------ step 1
 
 
-def quarantine_bad_rows_to(
-    spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
-) -> DataFrame:
-    """Write clean and bad rows of every store table for the run; return the split counts.
+# Tables whose parents are all in earlier waves; a wave's tables are written concurrently.
+CLEANING_WAVES = (
+    ("store_users", "store_products"),
+    ("store_orders", "store_events", "store_exposures"),
+    ("store_order_items",),
+)
 
-    The marked rows of a table are persisted, written twice (clean, bad) and
-    counted by an observation on the first write, so the table is deduplicated
-    once. Clean parents are read back from storage before their children.
+
+def in_parallel(calls: list) -> list:
+    """Run independent Spark jobs from separate threads and return their results in order.
+
+    Spark schedules concurrent jobs of one session side by side, so small
+    outputs do not wait for each other; a large job still gets the whole
+    cluster. The first failure is raised.
     """
-    summaries = []
-    stored: dict[str, DataFrame] = {}
-    for table in STORE_TABLES:
-        marked = mark_rows(table, raw[table], stored).persist(StorageLevel.MEMORY_AND_DISK)
+    if len(calls) <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(8, len(calls))) as pool:
+        futures = [pool.submit(c) for c in calls]
+        return [f.result() for f in futures]
+
+
+def _split_table(
+    spark: SparkSession, table: str, raw: DataFrame, parents: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
+) -> tuple:
+    """Mark, write clean and bad rows of one table; return (counts row, clean path)."""
+    marked = mark_rows(table, raw, parents).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
         short = SHORT_NAMES[table]
         good = F.col("_rule").isNull()
         obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
@@ -91,12 +107,40 @@ def quarantine_bad_rows_to(
         clean_path = layout.table_path(out_root, NORMALIZED, short, run_month, run_id)
         clean_of(counted, table).write.mode("errorifexists").parquet(clean_path)
         split = obs.get
-        summaries.append((table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"]))
         bad_of(marked, table).write.mode("errorifexists").parquet(
             layout.table_path(out_root, QUARANTINE, short, run_month, run_id)
         )
+    finally:
         marked.unpersist()
-        stored[table] = spark.read.parquet(clean_path)
+    row = (table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"])
+    return row, clean_path
+
+
+def quarantine_bad_rows_to(
+    spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
+) -> DataFrame:
+    """Write clean and bad rows of every store table for the run; return the split counts.
+
+    The marked rows of a table are persisted, written twice (clean, bad) and
+    counted by an observation on the first write, so the table is deduplicated
+    once. Tables go in waves, parents before children; a child is checked
+    against its parents' clean rows read back from storage, which also cuts
+    the lineage. Tables of one wave are written concurrently.
+    """
+    rows: dict[str, tuple] = {}
+    stored: dict[str, DataFrame] = {}
+    for wave in CLEANING_WAVES:
+        parents = dict(stored)
+        results = in_parallel(
+            [
+                (lambda t=t: _split_table(spark, t, raw[t], parents, out_root, run_month, run_id))
+                for t in wave
+            ]
+        )
+        for table, (row, clean_path) in zip(wave, results):
+            rows[table] = row
+            stored[table] = spark.read.parquet(clean_path)
+    summaries = [rows[t] for t in STORE_TABLES]
     summary = _rows(
         spark, summaries, "table_name string, raw_rows bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint"
     )
@@ -131,12 +175,14 @@ def build_star_snapshot_to(spark: SparkSession, out_root: str, run_month: str, r
     """Build the seven star tables from the month's stored clean tables; return (table_name, row_count)."""
     clean = stored_clean(spark, out_root, run_month, source_run)
     star = Star.from_clean(clean)
-    counts = []
-    for name in STAR_TABLES:
+
+    def write(name: str) -> tuple[str, int]:
         df = star.table(name)
         if name in STAR_SORT:
             df = df.sortWithinPartitions(*STAR_SORT[name])
-        counts.append((name, _write_parquet(df, layout.table_path(out_root, STAR, name, run_month, run_id))))
+        return name, _write_parquet(df, layout.table_path(out_root, STAR, name, run_month, run_id))
+
+    counts = in_parallel([(lambda n=n: write(n)) for n in STAR_TABLES])
     lines_path = layout.table_path(out_root, STAR, "fact_order_items", run_month, run_id)
     rollup_rows = _write_parquet(
         sales_daily(spark.read.parquet(lines_path)).sortWithinPartitions("date_key", "sku_key"),
@@ -168,9 +214,9 @@ def export_views_csv_to(spark: SparkSession, out_root: str, run_month: str, run_
     """Write each of the nine views as ``<view>_v.csv``; return (view_name, rows_written)."""
     star = stored_star(spark, out_root, run_month, star_run)
     folder = f"{out_root.rstrip('/')}/{VIEWS}/run_month={run_month}/run_id={run_id}"
-    counts = []
-    for name in V.VIEW_NAMES:
-        counts.append((name, write_single_csv(spark, V.STAR_VIEWS[name](star), folder, f"{name}_v.csv")))
+    views = [(name, V.STAR_VIEWS[name](star)) for name in V.VIEW_NAMES]
+    written = in_parallel([(lambda n=n, df=df: write_single_csv(spark, df, folder, f"{n}_v.csv")) for n, df in views])
+    counts = [(name, rows) for (name, _), rows in zip(views, written)]
     result = _rows(spark, counts, "view_name string, rows_written bigint")
     layout.commit(spark, out_root, VIEWS, run_month, run_id, [{"view_name": v, "rows_written": n} for v, n in counts])
     return result
