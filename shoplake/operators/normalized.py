@@ -19,9 +19,12 @@ from shoplake.operators import views as V
 
 
 def _ts_window(ts: str, start: str, end: str):
-    """start 00:00:00 <= ts < 00:00:00 of the day after end; literal bounds reach the scan."""
-    lo = _dt.datetime.fromisoformat(start)
-    hi = _dt.datetime.fromisoformat(end) + _dt.timedelta(days=1)
+    """start 00:00:00 <= ts < 00:00:00 of the day after end; literal bounds reach the scan.
+
+    The bounds are zone-free text literals, so the session time zone cannot shift them.
+    """
+    lo = _dt.date.fromisoformat(start).isoformat() + " 00:00:00"
+    hi = (_dt.date.fromisoformat(end) + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
     return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
 
 

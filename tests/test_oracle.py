@@ -68,3 +68,14 @@ def test_odd_data_is_dirty(data_dir):
     assert len(pk) > 0
     assert sum(r[2] for r in nn) > 0
     assert sum(r[3] for r in fk) > 0
+
+
+@pytest.mark.parametrize("name", ["kpi_core_3nf", "monthly_gmv_stats_3nf", "fact_events", "dim_date"])
+def test_session_time_zone_does_not_shift_results(spark, data_dir, name):
+    root = os.path.join(data_dir, "sf0.01")
+    fn, sql = CASES[name]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(fn(spark, root), root, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
