@@ -80,38 +80,47 @@ def basket_pairs_top20(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_core_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs on the normalized tables, windowed on raw timestamps."""
     return N.kpi_core_3nf(clean_from(spark, root))
 
 
 def monthly_gmv_stats_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly line GMV on the normalized tables, each line dated by its order."""
     return N.monthly_gmv_stats_3nf(clean_from(spark, root))
 
 
 def channel_summary_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Channel summary on the normalized users and orders."""
     return N.channel_summary_3nf(clean_from(spark, root))
 
 
 def ab_channel_summary_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """A/B read-out on the normalized users, orders and exposures."""
     return N.ab_channel_summary_3nf(clean_from(spark, root))
 
 
 def category_summary_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Category Pareto table grouped by raw category code, labelled afterwards."""
     return N.category_summary_3nf(clean_from(spark, root))
 
 
 def quarterly_category_share_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Quarterly category mix, quarters taken from order timestamps."""
     return N.quarterly_category_share_3nf(clean_from(spark, root))
 
 
 def sku_by_category_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """SKU Pareto curve with one row per sold SKU id."""
     return N.sku_by_category_3nf(clean_from(spark, root))
 
 
 def cohort_heatmap_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort buyers on the normalized users and orders."""
     return N.cohort_heatmap_3nf(clean_from(spark, root))
 
 
 def basket_pairs_top20_3nf(spark: SparkSession, root: str) -> DataFrame:
+    """Top SKU pairs over lines whose order exists."""
     return N.basket_pairs_top20_3nf(clean_from(spark, root))
 
 
@@ -157,39 +166,48 @@ def load_checks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """User dimension from the clean users."""
     return star_from(spark, root).dim_users
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension from the clean catalog."""
     return star_from(spark, root).dim_products
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar dimension over every day the data touches."""
     return star_from(spark, root).dim_date
 
 
 def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """First and last day touched by signups, orders, exposures and events."""
     c = clean_from(spark, root)
     return S.date_bounds(c.users, c.orders, c.exposures, c.events)
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """Every day from the first to the last day of the data."""
     return S.date_spine(date_bounds(spark, root))
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Order fact with day key."""
     return star_from(spark, root).fact_orders
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
+    """Order-line fact with its order's day and buyer."""
     return star_from(spark, root).fact_order_items
 
 
 def fact_exposures(spark: SparkSession, root: str) -> DataFrame:
+    """Exposure fact with a dense key in (user, time, arm) order."""
     return star_from(spark, root).fact_exposures
 
 
 def fact_events(spark: SparkSession, root: str) -> DataFrame:
+    """Event fact with day key."""
     return star_from(spark, root).fact_events
 
 
@@ -230,10 +248,12 @@ def order_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_kpi_core(spark: SparkSession, root: str) -> DataFrame:
+    """Headline KPIs with sketch-based distinct counts."""
     return A.approx_kpi_core(star_from(spark, root))
 
 
 def approx_cohort_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    """Cohort heatmap with sketch-based distinct buyers."""
     return A.approx_cohort_heatmap(star_from(spark, root))
 
 
