@@ -45,10 +45,14 @@ def number_rows(df: DataFrame, order_cols: list[Column | str], name: str, start:
     )
 
 
-def running_total(df: DataFrame, order_cols: list[Column | str], value: str, name: str) -> DataFrame:
+def running_total(
+    df: DataFrame, order_cols: list[Column | str], value: str, name: str, total_name: str | None = None
+) -> DataFrame:
     """Add ``name``: the running sum of ``value`` in ``order_cols`` order, over the whole table.
 
     Works like :func:`number_rows`, with per-partition sums instead of counts.
+    With ``total_name`` the grand total is added too; it travels on the small
+    per-partition offsets table, so no one-row relation is joined to every row.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -64,6 +68,7 @@ def running_total(df: DataFrame, order_cols: list[Column | str], value: str, nam
     local = tagged.withColumn("_local", F.sum(value).over(inside))
     sums = tagged.groupBy(part.alias("_part")).agg(F.sum(value).alias("_s"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sums.select("_part", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"))
+    extra = [F.sum("_s").over(Window.partitionBy()).alias(total_name)] if total_name else []
+    offsets = sums.select("_part", F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_offset"), *extra)
     out = local.join(F.broadcast(offsets), part == F.col("_part"), "inner")
     return out.withColumn(name, F.col("_offset") + F.col("_local")).drop("_mid", "_part", "_offset", "_local")

@@ -173,21 +173,33 @@ def ab_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def pareto(per_label: DataFrame, order: list[str], top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
+def pareto(
+    per_label: DataFrame, order: list[str], top_n: int = DEFAULT_TOP_TIER, window_row_limit: int | None = None
+) -> DataFrame:
     """Category Pareto table from (category, rev_dec, ...) rows, ordered by ``order``.
 
     ``order`` is a list of SQL sort items (``rev_dec DESC``, ``category``, ...)
-    that also decides the running sum and the top tier. Runs over one row per
-    category, so the unpartitioned windows stay small; window values are
-    computed once as columns, then rounded.
+    that orders rows uniquely and decides the running sum and the top tier.
+    The input holds one row per category; it is counted first, and up to
+    ``window_row_limit`` rows unpartitioned windows do the work. Beyond that,
+    rank and running sum come from distributed numbering and prefix sums.
     """
-    order_sql = ", ".join(order)
-    framed = per_label.selectExpr(
-        "*",
-        "sum(rev_dec) OVER () AS _total",
-        f"sum(rev_dec) OVER (ORDER BY {order_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
-        f"row_number() OVER (ORDER BY {order_sql}) AS _rank",
-    )
+    limit = WINDOW_ROW_LIMIT if window_row_limit is None else window_row_limit
+    per_label = per_label.cache()
+    if per_label.count() <= limit:
+        order_sql = ", ".join(order)
+        framed = per_label.selectExpr(
+            "*",
+            "sum(rev_dec) OVER () AS _total",
+            f"sum(rev_dec) OVER (ORDER BY {order_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
+            f"row_number() OVER (ORDER BY {order_sql}) AS _rank",
+        )
+    else:
+        from shoplake.operators.numbering import number_rows, running_total
+
+        sort = [_sort_item(o) for o in order]
+        ranked = number_rows(per_label, sort, "_rank")
+        framed = running_total(ranked, sort, "rev_dec", "_cum", total_name="_total")
     out = framed.select(
         "*",
         round_ratio(cents_sql("rev_dec") + " * 100", cents_sql("_total"), 2).alias("pct_of_total"),

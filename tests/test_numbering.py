@@ -66,3 +66,19 @@ def test_sku_curve_distributed_path_equals_window_path(spark):
     assert sorted(map(tuple, small), key=str) == sorted(map(tuple, large), key=str)
     assert [r["category"] for r in large] == sorted(r["category"] for r in large)
     assert all(r["cum_share_in_cat"] is None for r in small if r["category"] == "Zero")
+
+
+def test_pareto_distributed_path_equals_window_path(spark):
+    from shoplake.operators.views import pareto
+
+    rnd = random.Random(5)
+    rows = [(f"code {i:03d}", rnd.choice([0, 5, 10, 10, 25, 40])) for i in range(300)]  # ties broken by label
+    df = spark.createDataFrame(rows, "category string, rev int").selectExpr(
+        "category", "CAST(rev AS DECIMAL(28,2)) AS rev_dec"
+    )
+    order = ["rev_dec DESC", "category ASC"]
+    small = [tuple(r) for r in pareto(df, order).collect()]
+    large = [tuple(r) for r in pareto(df, order, window_row_limit=10).collect()]
+    assert small == large
+    assert [r[4] for r in large[:4]] == ["Top 3", "Top 3", "Top 3", "Other"]
+    assert large[-1][3] == 1.0
