@@ -343,18 +343,18 @@ FACT_LAYOUT_SORT = {
 def write_fact_layout_to(spark: SparkSession, star: Star, out_root: str, run_month: str) -> DataFrame:
     """Store the four facts split by ``month`` (yyyyMM of the day key); return rows per month.
 
-    Rows are clustered by month (a shuffle on the month column spread over
-    several files per month by a hash of the user or order key), then sorted
-    by user or order and time inside each file, so filters on month prune
-    folders and filters on user, order or day skip row groups.
+    Rows are range-partitioned on (month, user or order key): Spark samples
+    the boundaries, so a large month spreads over many tasks and files, and
+    each file holds a contiguous key range of one month, sorted by key and
+    time. Filters on month prune folders; filters on user, order or day skip
+    files and row groups by their min/max statistics.
     """
     run_month = layout.check_run_month(run_month)
     run_id = layout.new_run_id()
     parts = []
     for name in ("fact_orders", "fact_order_items", "fact_exposures", "fact_events"):
         df = star.table(name).withColumn("month", F.floor(F.col("date_key") / 100).cast("int"))
-        spread = FACT_LAYOUT_SORT[name][0]
-        ordered = df.repartition("month", F.pmod(F.xxhash64(spread), F.lit(4))).sortWithinPartitions(
+        ordered = df.repartitionByRange("month", FACT_LAYOUT_SORT[name][0]).sortWithinPartitions(
             "month", *FACT_LAYOUT_SORT[name]
         )
         path = layout.table_path(out_root, LAYOUT, name, run_month, run_id)
