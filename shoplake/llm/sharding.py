@@ -2,9 +2,9 @@
 
 Documents that share a link (here: an equal text, a domain, a citation, ...) are
 neighbours. Every document starts in a shard drawn from its id. In each round it looks at
-how many of its neighbours each shard holds and asks to move to the fullest one that still
-has room. Quotas decide how much of each request is granted, so that no shard outgrows its
-share. Rounds end when nobody wants to move. A document with several links moves in every
+how many of its neighbours each shard holds and asks to move to the fullest one that has
+not turned nearly everyone down. Quotas grant as many of these wishes as there are free places
+and documents that want to leave, so that no shard outgrows its share. Rounds end when nobody wants to move. A document with several links moves in every
 other round on average, because neighbours that all move at once would only change places.
 
 Neighbours are counted for each link and shard before they meet the documents, so a link
@@ -34,7 +34,7 @@ def _draw(seed: int, *columns: Column) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), *columns), F.lit(1 << 30)) / float(1 << 30)
 
 
-def _wishes(links: DataFrame, state: DataFrame, shards: int, room: list[int]) -> DataFrame:
+def _wishes(links: DataFrame, state: DataFrame, shards: int, full: set[int]) -> DataFrame:
     """``(id, shard, wish, near, lead, links)``: the shard each document asks for and its neighbours there."""
     placed = links.join(state, "id")
     votes = placed.groupBy("link").agg(*[F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards)])
@@ -49,7 +49,7 @@ def _wishes(links: DataFrame, state: DataFrame, shards: int, room: list[int]) ->
         here, several = F.col("shard") == s, F.col("links") > 1
         neighbours = F.col(f"in_{s}") - F.when(here & several, F.col("links")).otherwise(0)
         tie = F.when(several, here.cast("long")).otherwise(F.pmod(F.col("lead"), F.lit(shards)).bitwiseXOR(F.lit(s)))
-        return F.when(F.lit(room[s] > 0) | here, F.struct(neighbours.alias("near"), tie, F.lit(s).alias("shard")))
+        return F.when(F.lit(s not in full) | here, F.struct(neighbours.alias("near"), tie, F.lit(s).alias("shard")))
 
     choices = [choice(s) for s in range(shards)]
     best = near.withColumn("best", F.array_max(F.array(*choices)))
@@ -59,22 +59,26 @@ def _wishes(links: DataFrame, state: DataFrame, shards: int, room: list[int]) ->
 def propagate(links: DataFrame, shards: int, quota: int, rounds: int = 20) -> DataFrame:
     """``(id, shard)`` of the documents in ``links`` (``id``, ``link``), at most about ``quota`` in a shard."""
     state = stored(links.select("id").distinct().withColumn("shard", _start(F.col("id"), shards)), "shard-state")
-    held = {row["shard"]: row["count"] for row in state.groupBy("shard").count().collect()}
+    full: set[int] = set()
     for turn in range(rounds):
-        room = [quota - held.get(s, 0) for s in range(shards)]
-        wishes = stored(_wishes(links, state, shards, room), "shard-wishes")
-        asked = dict.fromkeys(range(shards), 0)
-        moving = wishes.where("wish != shard").groupBy("wish").count().collect()  # one row for each shard at most
-        asked.update({row["wish"]: row["count"] for row in moving})
-        if not moving:
+        wishes = stored(_wishes(links, state, shards, full), "shard-wishes")
+        held, asked, leaving = ([0] * shards for _ in range(3))
+        for shard, wish, count in wishes.groupBy("shard", "wish").count().collect():  # a row for each pair of shards
+            held[shard] += count
+            if wish != shard:
+                asked[wish] += count
+                leaving[shard] += count
+        if not any(asked):
             break
-        granted = F.array(*[F.lit(min(1.0, max(room[s], 0) / max(asked[s], 1))) for s in range(shards)])
+        places = [max(quota - held[s], 0) + leaving[s] for s in range(shards)]
+        share = [min(1.0, places[s] / max(asked[s], 1)) for s in range(shards)]
+        full = {s for s in range(shards) if share[s] < 0.1}
+        granted = F.get(F.array(*[F.lit(x) for x in share]), F.col("wish"))
         # Small groups move as a whole; one that would fill a good part of a shard moves document by document.
         drawn = F.when(8 * F.col("near") > quota, _draw(turn, F.col("id"))).otherwise(_draw(turn, F.col("lead")))
         ready = (F.col("links") == 1) | (_draw(rounds + turn, F.col("id")) < 0.5)
-        shard = F.when(ready & (drawn < F.get(granted, F.col("wish"))), F.col("wish")).otherwise(F.col("shard"))
+        shard = F.when(ready & (drawn < granted), F.col("wish")).otherwise(F.col("shard"))
         state = stored(wishes.select("id", shard.alias("shard")), "shard-state")
-        held = {row["shard"]: row["count"] for row in state.groupBy("shard").count().collect()}
     return state
 
 
