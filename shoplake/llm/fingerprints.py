@@ -44,8 +44,9 @@ def gamma_quantiles(steps: int = _STEPS) -> list[float]:
     return found
 
 
-def _table(values: list[float]) -> Column:
-    return F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>")
+def _table(values: list[float], term: Column) -> Column:
+    """The values as an array. It depends on the row, else the optimizer would repeat it in every place's expression."""
+    return F.when(term.isNotNull(), F.split(F.lit(" ".join(map(repr, values))), " ").cast("array<double>"))
 
 
 def weighted_terms(text: Column) -> Column:
@@ -85,10 +86,11 @@ def sample_texts(rows: DataFrame, keys: list[str], terms: str, places: int = PLA
 
     ``terms`` names a column as :func:`weighted_terms` returns it.
     """
-    spread = _table(gamma_quantiles())
-    log_scale = _table([math.log(q) for q in gamma_quantiles()])
-    each = rows.select(*keys, F.inline_outer(terms))
-    lowest = [F.min(_sample(F.col("term"), F.col("weight"), i, spread, log_scale)).alias(f"s{i}") for i in range(places)]
+    quantiles, term = gamma_quantiles(), F.col("term")
+    each = rows.select(*keys, F.inline_outer(terms)).select(
+        "*", _table(quantiles, term).alias("spread"), _table([math.log(q) for q in quantiles], term).alias("log_scale")
+    )
+    lowest = [F.min(_sample(term, F.col("weight"), i, F.col("spread"), F.col("log_scale"))).alias(f"s{i}") for i in range(places)]
     found = each.groupBy(*keys).agg(*lowest)
     samples = F.array(*[F.coalesce(F.col(f"s{i}").bitwiseAND(_IDENTITY), F.lit(-1)) for i in range(places)])
     return found.select(*keys, samples.alias("samples"))
