@@ -24,13 +24,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WHITE = re.compile(r"[ \t-\r]+")
-_REMEMBERED = 800_000
+_REMEMBERED = 1_000_000
 
 
 class WordEncoder:
     """Token ids of texts as little-endian 32-bit numbers, for tokenizers that never join words across white space.
 
-    Each distinct word is tokenised once and remembered.
+    Each distinct word is tokenised once and remembered. The tokenizer must also part letters from
+    punctuation and ignore case, as ``word_bpe`` files do: a comma or full stop after a word is looked
+    up on its own, and plain English letters go straight to the vocabulary's merges.
     """
 
     def __init__(self, path: str):
@@ -40,16 +42,29 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}
 
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        parts = {word: (word[:-1], word[-1]) for word in words if word[-1:] in (",", ".") and word[:-1].isalpha()}
+        whole = {part for pair in parts.values() for part in pair} | (words - parts.keys())
+        others = []
+        for word in whole - self.ids.keys():
+            if word.isascii() and word.isalpha():
+                ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+                self.ids[word] = np.array(ids, "<u4").tobytes()
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(others, found))
+        self.ids.update((word, self.ids[stem] + self.ids[mark]) for word, (stem, mark) in parts.items())
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             words = _WHITE.split(text)
-            new = list({word for word in words if word not in self.ids})
+            if len(self.ids) > _REMEMBERED:
+                self.ids.clear()
+            new = set(words) - self.ids.keys()
             if new:
-                if len(self.ids) > _REMEMBERED:
-                    self.ids.clear()
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, found))
+                self._learn(new)
             yield b"".join([self.ids[word] for word in words])
 
 
