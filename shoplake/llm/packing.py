@@ -40,6 +40,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model  # each access to the property copies the vocabulary
         self.ids: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -49,7 +50,7 @@ class WordEncoder:
         others = []
         for word in whole - self.ids.keys():
             if word.isascii() and word.isalpha():
-                ids = [token.id for token in self.tokenizer.model.tokenize(word.lower())]
+                ids = [token.id for token in self.merges.tokenize(word.lower())]
                 self.ids[word] = np.array(ids, "<u4").tobytes()
             else:
                 others.append(word)
