@@ -48,7 +48,7 @@ class WordEncoder:
         parts = {word: (word[:-1], word[-1]) for word in words if word[-1:] in (",", ".") and word[:-1].isalpha()}
         whole = {part for pair in parts.values() for part in pair} | (words - parts.keys())
         others = []
-        for word in whole - self.ids.keys():
+        for word in [part for part in whole if part not in self.ids]:
             if word.isascii() and word.isalpha():
                 ids = [token.id for token in self.merges.tokenize(word.lower())]
                 self.ids[word] = np.array(ids, "<u4").tobytes()
@@ -63,7 +63,7 @@ class WordEncoder:
             words = _WHITE.split(text)
             if len(self.ids) > _REMEMBERED:
                 self.ids.clear()
-            new = set(words) - self.ids.keys()
+            new = {word for word in words if word not in self.ids}
             if new:
                 self._learn(new)
             yield b"".join([self.ids[word] for word in words])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.functions.dates import month_of_key, quarter_label
 from shoplake.functions.labels import category_label
 from shoplake.operators import views as V
+from shoplake.session import shared_dir
 
 GRAINS = ("year", "quarter", "month", "weekday")
 
@@ -45,11 +46,7 @@ def kpi_trends(star, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) ->
     """kpi_core's four metrics per calendar month of the window with an event or order."""
     win = V.in_window(F.col("date_key"), start, end)
     month = month_of_key(F.col("date_key")).alias("ym")
-    users = (
-        star.fact_events.where(win)
-        .groupBy(month)
-        .agg(F.countDistinct("user_key").alias("users"))
-    )
+    users = star.active_users(start, end).groupBy("ym").agg(F.countDistinct("user_key").alias("users"))
     gmv = star.line_sales().where(win).groupBy(month).agg(F.sum("line_amount").alias("gmv"))
     buyers = star.fact_orders.where(win).groupBy(month).agg(F.countDistinct("user_key").alias("buyers"))
     per_month = (
@@ -211,11 +208,15 @@ def multiset_difference(left: DataFrame, right: DataFrame, rel: float = 1e-9) ->
     """One row (left_rows, right_rows, only_in_left, only_in_right).
 
     Rows match as multisets when exact columns are equal and doubles agree
-    within a relative ``rel``. Copies of a row are numbered on both sides and
-    paired by that number; doubles then take part in the pairing order, so
-    near-equal rows pair up.
+    within a relative ``rel``. Identical rows are taken out in pairs first. What
+    is left is numbered on both sides, in the order of its doubles, and paired
+    by that number, so near-equal rows meet. Both inputs are checkpointed, as
+    each is read several times.
     """
+    shared_dir(left.sparkSession)
     exact, doubles = _typed_columns(left)
+    every_left, every_right = left.checkpoint(), right.select(*left.columns).checkpoint()
+    left, right = every_left.exceptAll(every_right), every_right.exceptAll(every_left)
     order = [F.col(c).asc_nulls_first() for c in doubles] or [F.lit(1)]
     w = Window.partitionBy(*[F.col(c) for c in exact]) if exact else Window.partitionBy()
     lnum = left.withColumn("_occ", F.row_number().over(w.orderBy(*order)))
@@ -228,12 +229,12 @@ def multiset_difference(left: DataFrame, right: DataFrame, rel: float = 1e-9) ->
     for c in doubles:
         a, b = F.col(f"l_{c}"), F.col(f"r_{c}")
         both_null = a.isNull() & b.isNull()
-        near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        near = F.abs(a - b) <= F.lit(rel) * F.greatest(F.abs(a), F.abs(b))
         close = close & (both_null | F.coalesce(near, F.lit(False)))
     matched = F.col("_l").isNotNull() & F.col("_r").isNotNull() & close
     return joined.agg(
-        F.count_if(F.col("_l").isNotNull()).cast("long").alias("left_rows"),
-        F.count_if(F.col("_r").isNotNull()).cast("long").alias("right_rows"),
+        F.lit(every_left.count()).cast("long").alias("left_rows"),
+        F.lit(every_right.count()).cast("long").alias("right_rows"),
         F.count_if(F.col("_l").isNotNull() & ~matched).cast("long").alias("only_in_left"),
         F.count_if(F.col("_r").isNotNull() & ~matched).cast("long").alias("only_in_right"),
     )
@@ -286,7 +287,7 @@ def view_invariants(star, order_items: DataFrame, rel: float = 1e-9) -> DataFram
                 F.lit(name).alias("check_name"),
                 lv,
                 rv,
-                (F.abs(lv - rv) <= F.lit(rel) * F.greatest(F.lit(1.0), F.abs(lv), F.abs(rv))).alias("equal"),
+                (F.abs(lv - rv) <= F.lit(rel) * F.greatest(F.abs(lv), F.abs(rv))).alias("equal"),
             )
         )
     return reduce(lambda a, b: a.unionByName(b), parts)

@@ -9,38 +9,26 @@ name apart. Metric cores are shared with :mod:`shoplake.operators.views`.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions.dates import ts_window
 from shoplake.functions.labels import category_label
 from shoplake.operators import views as V
 
 
-def _ts_window(ts: str, start: str, end: str):
-    """start 00:00:00 <= ts < 00:00:00 of the day after end; literal bounds reach the scan.
-
-    The bounds are zone-free text literals, so the session time zone cannot shift them.
-    """
-    lo = _dt.date.fromisoformat(start).isoformat() + " 00:00:00"
-    hi = (_dt.date.fromisoformat(end) + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
-
-
 def kpi_core_3nf(clean, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
-    events = clean.events.where(_ts_window("ts", start, end))
-    users = events.agg(F.countDistinct("user_id").alias("users"))
-    orders = clean.orders.where(_ts_window("order_dt", start, end))
-    lines = clean.order_items.join(orders.select("order_id"), "order_id", "left_semi")
+    visitors = clean.visits.where(ts_window("ts", start, end)).select("user_id").distinct()
+    users = visitors.join(clean.users, "user_id", "left_semi").agg(F.count("user_id").alias("users"))
+    orders = clean.orders.where(ts_window("order_dt", start, end))
+    lines = clean.order_lines.where(ts_window("order_dt", start, end))
     gmv = lines.agg(F.sum("line_amount").alias("gmv"))
     buyers = orders.agg(F.countDistinct("user_id").alias("buyers"))
     return V.kpi_rows(users, gmv, buyers)
 
 
 def monthly_gmv_stats_3nf(clean, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
-    orders = clean.orders.where(_ts_window("order_dt", start, end)).select("order_id", "order_dt")
-    lines = clean.order_items.select("order_id", "line_amount").join(orders, "order_id", "inner")
+    lines = clean.order_lines.where(ts_window("order_dt", start, end))
     ym = F.expr("year(order_dt) * 100 + month(order_dt)").alias("ym")
     per_month = lines.groupBy(ym).agg(F.sum("line_amount").alias("gmv_dec"))
     return V.monthly_stats(per_month)
@@ -73,8 +61,7 @@ def category_summary_3nf(clean, labels: dict | None = None, top_n: int = V.DEFAU
 
 
 def quarterly_category_share_3nf(clean, labels: dict | None = None) -> DataFrame:
-    orders = clean.orders.select("order_id", "order_dt")
-    lines = clean.order_items.select("order_id", "sku_id", "line_amount").join(orders, "order_id", "inner")
+    lines = clean.order_lines
     qtr = F.expr("format_string('%d-Q%d', year(order_dt), quarter(order_dt))")
     per = lines.groupBy(qtr.alias("qtr"), "sku_id").agg(F.sum("line_amount").alias("rev"))
     joined = per.join(clean.products.select("sku_id", "category"), "sku_id", "inner")
@@ -97,8 +84,7 @@ def cohort_heatmap_3nf(clean) -> DataFrame:
 
 
 def basket_pairs_top20_3nf(clean, k: int = V.DEFAULT_TOP_PAIRS) -> DataFrame:
-    lines = clean.order_items.join(clean.orders.select("order_id"), "order_id", "left_semi")
-    lines = lines.select(F.col("order_id").alias("order_key"), F.col("sku_id").alias("sku_key"))
+    lines = clean.order_lines.select(F.col("order_id").alias("order_key"), F.col("sku_id").alias("sku_key"))
     products = clean.products.select(F.col("sku_id").alias("sku_key"), "sku_name")
     return V.top_pairs(lines, products, k)
 

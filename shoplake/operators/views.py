@@ -173,33 +173,20 @@ def ab_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def pareto(
-    per_label: DataFrame, order: list[str], top_n: int = DEFAULT_TOP_TIER, window_row_limit: int | None = None
-) -> DataFrame:
+def pareto(per_label: DataFrame, order: list[str], top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
     """Category Pareto table from (category, rev_dec, ...) rows, ordered by ``order``.
 
     ``order`` is a list of SQL sort items (``rev_dec DESC``, ``category``, ...)
     that orders rows uniquely and decides the running sum and the top tier.
-    The input holds one row per category; it is counted first, and up to
-    ``window_row_limit`` rows unpartitioned windows do the work. Beyond that,
-    rank and running sum come from distributed numbering and prefix sums.
+    The input holds one row per category, so whole-table windows stay small.
     """
-    limit = WINDOW_ROW_LIMIT if window_row_limit is None else window_row_limit
-    per_label = per_label.cache()
-    if per_label.count() <= limit:
-        order_sql = ", ".join(order)
-        framed = per_label.selectExpr(
-            "*",
-            "sum(rev_dec) OVER () AS _total",
-            f"sum(rev_dec) OVER (ORDER BY {order_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
-            f"row_number() OVER (ORDER BY {order_sql}) AS _rank",
-        )
-    else:
-        from shoplake.operators.numbering import number_rows, running_total
-
-        sort = [_sort_item(o) for o in order]
-        ranked = number_rows(per_label, sort, "_rank")
-        framed = running_total(ranked, sort, "rev_dec", "_cum", total_name="_total")
+    order_sql = ", ".join(order)
+    framed = per_label.selectExpr(
+        "*",
+        "sum(rev_dec) OVER () AS _total",
+        f"sum(rev_dec) OVER (ORDER BY {order_sql} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _cum",
+        f"row_number() OVER (ORDER BY {order_sql}) AS _rank",
+    )
     out = framed.select(
         "*",
         round_ratio(cents_sql("rev_dec") + " * 100", cents_sql("_total"), 2).alias("pct_of_total"),
@@ -232,29 +219,18 @@ def quarter_share(per_quarter: DataFrame) -> DataFrame:
     return out.orderBy("qtr", F.desc("share_pct"))
 
 
-# Rows one window task sorts comfortably; above this the curve uses a distributed prefix sum.
-WINDOW_ROW_LIMIT = 2_000_000
-
-
-def sku_curve(per_name: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) -> DataFrame:
+def sku_curve(per_name: DataFrame) -> DataFrame:
     """From (category, sku_name, rev_dec) rows build the per-category Pareto curve.
 
     Rows with equal revenue in a category share one cumulative value (the
     RANGE frame). The input holds one row per product name, so its size is set
-    by the catalog, not by the facts; it is counted first. Up to
-    ``window_row_limit`` rows a window partitioned by category does the work;
-    beyond it, equal revenues are folded and the running sums come from a
-    distributed prefix sum, so no category has to fit in one task.
+    by the catalog, not by the facts.
     """
-    per_name = per_name.cache()
-    if per_name.count() <= window_row_limit:
-        framed = per_name.selectExpr(
-            "*",
-            "sum(rev_dec) OVER (PARTITION BY category ORDER BY rev_dec DESC) AS _cum",
-            "sum(rev_dec) OVER (PARTITION BY category) AS _total",
-        )
-    else:
-        framed = per_name.join(_category_running_sums(per_name), ["category", "rev_dec"], "inner")
+    framed = per_name.selectExpr(
+        "*",
+        "sum(rev_dec) OVER (PARTITION BY category ORDER BY rev_dec DESC) AS _cum",
+        "sum(rev_dec) OVER (PARTITION BY category) AS _total",
+    )
     out = framed.select(
         "category",
         "sku_name",
@@ -264,20 +240,6 @@ def sku_curve(per_name: DataFrame, window_row_limit: int = WINDOW_ROW_LIMIT) ->
     return out.orderBy("category", F.desc("rev"))
 
 
-def _category_running_sums(per_name: DataFrame) -> DataFrame:
-    """(category, rev_dec, _cum, _total): revenue at or above each distinct value, per category."""
-    from shoplake.operators.numbering import running_total
-
-    per_value = per_name.groupBy("category", "rev_dec").agg(F.sum("rev_dec").alias("_s"))
-    ran = running_total(per_value, [F.col("category").asc(), F.col("rev_dec").desc()], "_s", "_run")
-    totals = per_value.groupBy("category").agg(F.sum("_s").alias("_total"))
-    ends = running_total(totals, [F.col("category").asc()], "_total", "_end")
-    starts = ends.select("category", "_total", (F.col("_end") - F.col("_total")).alias("_start"))
-    return ran.join(starts, "category", "inner").select(
-        "category", "rev_dec", (F.col("_run") - F.col("_start")).alias("_cum"), "_total"
-    )
-
-
 ORDER_MONTH_OF_KEY = "CAST(floor(date_key / 10000) AS INT) * 12 + CAST(floor(date_key / 100) % 100 AS INT)"
 
 
@@ -328,8 +290,7 @@ def top_pairs(lines: DataFrame, products: DataFrame, k: int = DEFAULT_TOP_PAIRS)
 
 def kpi_core(star, start: str = DEFAULT_START, end: str = DEFAULT_END) -> DataFrame:
     """Active users, line GMV, buyer conversion and ARPU for a window of whole days."""
-    ev = star.fact_events.where(in_window(F.col("date_key"), start, end))
-    users = ev.agg(F.countDistinct("user_key").alias("users"))
+    users = star.active_users(start, end).agg(F.countDistinct("user_key").alias("users"))
     lines = star.line_sales().where(in_window(F.col("date_key"), start, end))
     gmv = lines.agg(F.sum("line_amount").alias("gmv"))
     orders = star.fact_orders.where(in_window(F.col("date_key"), start, end))
