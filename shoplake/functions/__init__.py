@@ -2,32 +2,25 @@
 
 from shoplake.functions.dates import (
     date_key,
-    date_of_key,
-    month_index,
     month_label,
     month_label_of_key,
     month_of_key,
     quarter_label,
     weekday_name,
-    year_of_key,
 )
 from shoplake.functions.labels import CATEGORY_LABELS, category_label
-from shoplake.functions.numeric import cents_sql, ratio_sql, round_ratio, to_cents
+from shoplake.functions.numeric import cents_sql, ratio_sql, round_ratio
 
 __all__ = [
     "CATEGORY_LABELS",
     "category_label",
     "cents_sql",
     "date_key",
-    "date_of_key",
-    "month_index",
     "month_label",
     "month_label_of_key",
     "month_of_key",
     "quarter_label",
     "ratio_sql",
     "round_ratio",
-    "to_cents",
     "weekday_name",
-    "year_of_key",
 ]

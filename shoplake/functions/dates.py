@@ -7,6 +7,8 @@ expressions so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,19 +19,11 @@ def date_key(c: Column | str) -> Column:
     return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
 
 
-def year_of_key(k: Column) -> Column:
-    return F.floor(k / 10000).cast("int")
-
-
 def month_of_key(k: Column) -> Column:
     """Integer ``yyyyMM`` of a day key."""
     return F.floor(k / 100).cast("int")
 
 
-def date_of_key(k: Column) -> Column:
-    return F.make_date(F.floor(k / 10000).cast("int"), (F.floor(k / 100) % 100).cast("int"), (k % 100).cast("int"))
-
-
 def month_label(c: Column) -> Column:
     """``yyyy-MM`` of a date or timestamp."""
     return F.date_format(c, "yyyy-MM")
@@ -49,6 +43,12 @@ def weekday_name(c: Column) -> Column:
     return F.date_format(c, "EEEE")
 
 
-def month_index(c: Column) -> Column:
-    """Calendar month counter ``year * 12 + month``; differences count calendar months."""
-    return F.year(c) * 12 + F.month(c)
+def ts_window(ts: str, start: str, end: str) -> Column:
+    """Whether a timestamp lies on a day from ``start`` to ``end``.
+
+    The bounds are zone-free text literals, so that the session time zone
+    cannot shift them and the filter reaches the scan.
+    """
+    lo = _dt.date.fromisoformat(start).isoformat() + " 00:00:00"
+    hi = (_dt.date.fromisoformat(end) + _dt.timedelta(days=1)).isoformat() + " 00:00:00"
+    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))

@@ -12,11 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_cents(money: Column) -> Column:
-    """Exact integer number of cents of a two-place decimal amount."""
-    return (money * 100).cast("decimal(38,0)")
-
-
 def _exact_div(a: Column, b: Column) -> Column:
     """``a div b`` for non-negative exact integers, without a rounded quotient."""
     return ((a - F.pmod(a, b)) / b).cast("decimal(38,0)")

@@ -74,11 +74,13 @@ def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     """Five rows, one per relation: orphan rows and distinct orphan values."""
     parts = []
     for child, column, parent, parent_column in RELATIONS:
-        o = orphans(raw[child].select(column), column, raw[parent], parent_column)
+        # One row per value before the join: a value on a great many rows stays small.
+        values = raw[child].groupBy(column).agg(F.count(F.lit(1)).alias("rows"))
         parts.append(
-            o.agg(
-                F.count(F.lit(1)).cast("long").alias("orphan_rows"),
-                F.countDistinct(column).cast("long").alias("orphan_values"),
+            orphans(values, column, raw[parent], parent_column)
+            .agg(
+                F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("orphan_rows"),
+                F.count(F.lit(1)).cast("long").alias("orphan_values"),
             ).select(
                 F.lit(child).alias("child_table"),
                 F.lit(column).alias("child_column"),

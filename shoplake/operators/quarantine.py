@@ -9,7 +9,11 @@ Rules, applied per table, parents before children:
   reference has no clean parent (orders, events and exposures need a clean
   user; an order line needs a clean order and a clean product).
 
-Repeated keys are collapsed with one aggregation per table: the exchange is
+Later jobs read :class:`CleanTables`, which relies on what the tables promise:
+user and product keys are unique, and rows that share an order, line or event
+id are copies. :func:`mark_rows` relies on nothing and finds conflicting keys.
+
+There, repeated keys are collapsed with one aggregation per table: the exchange is
 preceded by a map-side partial aggregate, so even a key that holds a third of
 all rows leaves each map task as a single row. Rows of one key agree when the
 smallest and the largest row of the key are equal.
@@ -108,27 +112,37 @@ class CleanTables:
     def __init__(self, raw: dict[str, DataFrame]):
         self.raw = raw
 
-    def _good(self, table: str) -> DataFrame:
-        prepared = _prepared(table, self.raw[table])
-        return prepared.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
+    def _valid(self, table: str) -> DataFrame:
+        """Rows that break no rule of their own, with copies."""
+        rows = self.raw[table].where(~_any_null(table) & ~_domain_bad(table))
+        return rows.select(*SCHEMAS[table].fieldNames())
+
+    @property
+    def visits(self) -> DataFrame:
+        """``(user_id, ts)`` of valid events with copies, of known and unknown users.
+
+        For minima, maxima and distinct users: reduce these rows by user first
+        and match the users after that, so that one busy account stays small.
+        """
+        return self._valid("store_events").select("user_id", "ts")
 
     @cached_property
     def users(self) -> DataFrame:
-        return self._good("store_users")
+        return self._valid("store_users")
 
     @cached_property
     def products(self) -> DataFrame:
-        return self._good("store_products")
+        return self._valid("store_products")
 
     @cached_property
     def orders(self) -> DataFrame:
-        good = self._good("store_orders").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._valid("store_orders").dropDuplicates(["order_id"]).join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_orders"].fieldNames())
 
     @cached_property
     def order_lines(self) -> DataFrame:
         orders = self.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt")
-        lines = self._good("store_order_items").join(orders, "order_id", "inner")
+        lines = self._valid("store_order_items").dropDuplicates(["order_item_id"]).join(orders, "order_id", "inner")
         lines = lines.join(self.products.select("sku_id"), "sku_id", "left_semi")
         return lines.select(*SCHEMAS["store_order_items"].fieldNames(), "order_user_id", "order_dt")
 
@@ -138,12 +152,12 @@ class CleanTables:
 
     @cached_property
     def events(self) -> DataFrame:
-        good = self._good("store_events").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._valid("store_events").distinct().join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_events"].fieldNames())
 
     @cached_property
     def exposures(self) -> DataFrame:
-        good = self._good("store_exposures").join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._valid("store_exposures").join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_exposures"].fieldNames())
 
     def table(self, name: str) -> DataFrame:
@@ -174,24 +188,21 @@ def clean_of(marked: DataFrame, table: str) -> DataFrame:
     return marked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
 
 
-def bad_of(marked: DataFrame, table: str) -> DataFrame:
-    """Bad rows with ``table_name``, ``rule`` and ``copies``.
+def bad_of(marked: DataFrame, table: str, raw: DataFrame) -> DataFrame:
+    """Every different bad row with ``table_name``, ``rule`` and ``copies`` (raw rows of its key).
 
-    A key whose rows disagree is shown by its smallest and largest rows.
+    ``marked`` holds one row for each key; the rows of a key that disagree are
+    fetched from ``raw``, each with the first rule that it fails itself.
     """
-    cols = SCHEMAS[table].fieldNames()
+    cols, key = SCHEMAS[table].fieldNames(), KEYS[table]
     bad = marked.where(F.col("_rule").isNotNull())
-    first = bad.select(*cols, F.col("_rule").alias("rule"), F.col("_copies").alias("copies"))
-    if KEYS[table] is None:
-        return first.select(F.lit(table).alias("table_name"), "*")
-    key = KEYS[table]
-    second = bad.where(F.col("_rule") == RULE_KEY_CONFLICT).select(
-        key,
-        *[F.col("_other")[c].alias(c) for c in cols if c != key],
-        F.col("_rule").alias("rule"),
-        F.col("_copies").alias("copies"),
-    )
-    return first.unionByName(second).select(F.lit(table).alias("table_name"), "*")
+    found = bad.where(F.col("_agree")).select(*cols, F.col("_rule").alias("rule"), F.col("_copies").alias("copies"))
+    if key is not None:
+        mixed = bad.where(~F.col("_agree")).select(F.col(key).alias("_mixed"), F.col("_copies").alias("copies"))
+        rows = raw.select(*cols).distinct().join(mixed, F.col(key).eqNullSafe(F.col("_mixed")))
+        rule = F.when(_any_null(table), F.lit(RULE_NOT_NULL)).otherwise(F.lit(RULE_KEY_CONFLICT))
+        found = found.unionByName(rows.select(*cols, rule.alias("rule"), "copies"))
+    return found.select(F.lit(table).alias("table_name"), "*")
 
 
 def summarize(marked: DataFrame, table: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.functions.dates import date_key
+from shoplake.functions.dates import date_key, month_of_key, ts_window
 from shoplake.operators.numbering import number_rows
 from shoplake.operators.quarantine import CleanTables
 
@@ -103,8 +103,14 @@ def sales_daily(fact_lines: DataFrame) -> DataFrame:
     )
 
 
-def date_bounds(users: DataFrame, orders: DataFrame, exposures: DataFrame, events: DataFrame) -> DataFrame:
-    """One row (lo, hi): first and last day over signups, orders, exposures and events."""
+def date_bounds(users: DataFrame, orders: DataFrame, exposures: DataFrame, visits: DataFrame) -> DataFrame:
+    """One row (lo, hi): first and last day over signups, orders, exposures and events of known users.
+
+    ``visits`` may hold copies and unknown users; it is reduced to two rows for
+    each user before it meets the users.
+    """
+    spans = visits.groupBy("user_id").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+    events = spans.join(users, "user_id", "left_semi").select(F.explode(F.array("lo", "hi")).alias("ts"))
     days = [
         users.select(F.col("signup_dt").alias("d")),
         orders.select(F.to_date("order_dt").alias("d")),
@@ -142,11 +148,20 @@ class Star:
     stored snapshot with :meth:`from_paths`.
     """
 
-    def __init__(self, loaders: dict, exposure_rows=None, daily_sales=None):
+    def __init__(self, loaders: dict, exposure_rows=None, daily_sales=None, visitors=None):
         self._loaders = loaders
         self._cache: dict[str, DataFrame] = {}
         self._exposure_rows = exposure_rows
         self._daily_sales = daily_sales
+        self._visitors = visitors
+
+    def active_users(self, start: str, end: str) -> DataFrame:
+        """Distinct (ym, user_key) of users with an event in the window of whole days; ym is yyyyMM."""
+        if self._visitors is not None:
+            return self._visitors(start, end)
+        lo, hi = int(start.replace("-", "")), int(end.replace("-", ""))
+        in_window = self.fact_events.where(F.col("date_key").between(lo, hi))
+        return in_window.select(month_of_key(F.col("date_key")).alias("ym"), "user_key").distinct()
 
     def line_sales(self) -> DataFrame:
         """(date_key, sku_key, line_amount) rows for revenue views.
@@ -177,7 +192,13 @@ class Star:
     @classmethod
     def from_clean(cls, clean: CleanTables) -> Star:
         def bounds() -> DataFrame:
-            return date_bounds(clean.users, clean.orders, clean.exposures, clean.events)
+            return date_bounds(clean.users, clean.orders, clean.exposures, clean.visits)
+
+        def visitors(start: str, end: str) -> DataFrame:
+            in_window = clean.visits.where(ts_window("ts", start, end))
+            month = (F.year("ts") * 100 + F.month("ts")).alias("ym")
+            found = in_window.select(month, F.col("user_id").alias("user_key")).distinct()
+            return found.join(dim_users(clean.users), "user_key", "left_semi")
 
         return cls(
             {
@@ -190,6 +211,7 @@ class Star:
                 "fact_events": lambda: fact_events(clean.events),
             },
             exposure_rows=lambda: clean.exposures.select(F.col("user_id").alias("user_key"), "grp"),
+            visitors=visitors,
         )
 
     @classmethod

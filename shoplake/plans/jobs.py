@@ -52,8 +52,9 @@ def refresh_monthly_snapshot(spark: SparkSession, root: str) -> DataFrame:
 def run_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of every table a refreshed month wrote, read back from the stored manifest."""
     out = scratch_root(spark, "manifest")
-    P.refresh_monthly_snapshot_to(spark, root, out, None)
-    return P.read_manifest(spark, out, layout.check_run_month(None))
+    month = layout.check_run_month(None)
+    P.refresh_monthly_snapshot_to(spark, root, out, month)
+    return P.read_manifest(spark, out, month)
 
 
 def ingest_normalized_snapshot(spark: SparkSession, root: str) -> DataFrame:

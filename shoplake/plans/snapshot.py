@@ -107,7 +107,7 @@ def _split_table(
         clean_path = layout.table_path(out_root, NORMALIZED, short, run_month, run_id)
         clean_of(counted, table).write.mode("errorifexists").parquet(clean_path)
         split = obs.get
-        bad_of(marked, table).write.mode("errorifexists").parquet(
+        bad_of(marked, table, raw).write.mode("errorifexists").parquet(
             layout.table_path(out_root, QUARANTINE, short, run_month, run_id)
         )
     finally:
@@ -164,6 +164,7 @@ def stored_clean(spark: SparkSession, out_root: str, run_month: str, run_id: str
     stored.order_lines = stored.order_items.join(
         stored.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt"), "order_id", "inner"
     )
+    stored.visits = stored.events.select("user_id", "ts")
     stored.run_id = run_id
     return stored
 

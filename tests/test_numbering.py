@@ -48,7 +48,7 @@ def test_fact_exposure_keys_follow_user_time_arm(spark, sf001):
     assert fx.agg(F.countDistinct("exposure_key")).first()[0] == len(rows)
 
 
-def test_sku_curve_distributed_path_equals_window_path(spark):
+def test_sku_curve_matches_plain_running_sums(spark):
     from shoplake.operators.views import sku_curve
 
     rnd = random.Random(11)
@@ -61,14 +61,17 @@ def test_sku_curve_distributed_path_equals_window_path(spark):
     df = spark.createDataFrame(rows, "category string, sku_name string, rev int").selectExpr(
         "category", "sku_name", "CAST(rev AS DECIMAL(28,2)) AS rev_dec"
     )
-    small = sku_curve(df).collect()
-    large = sku_curve(df, window_row_limit=10).collect()
-    assert sorted(map(tuple, small), key=str) == sorted(map(tuple, large), key=str)
-    assert [r["category"] for r in large] == sorted(r["category"] for r in large)
-    assert all(r["cum_share_in_cat"] is None for r in small if r["category"] == "Zero")
+    found = sku_curve(df).collect()
+    assert len(found) == len(rows) and [r["category"] for r in found] == sorted(r["category"] for r in found)
+    for r in found:
+        inside = [rev for cat, _, rev in rows if cat == r["category"]]
+        if not sum(inside):
+            assert r["cum_share_in_cat"] is None
+        else:
+            assert abs(r["cum_share_in_cat"] - sum(v for v in inside if v >= r["rev"]) / sum(inside)) <= 0.5e-4 + 1e-12
 
 
-def test_pareto_distributed_path_equals_window_path(spark):
+def test_pareto_matches_plain_running_sums(spark):
     from shoplake.operators.views import pareto
 
     rnd = random.Random(5)
@@ -76,9 +79,11 @@ def test_pareto_distributed_path_equals_window_path(spark):
     df = spark.createDataFrame(rows, "category string, rev int").selectExpr(
         "category", "CAST(rev AS DECIMAL(28,2)) AS rev_dec"
     )
-    order = ["rev_dec DESC", "category ASC"]
-    small = [tuple(r) for r in pareto(df, order).collect()]
-    large = [tuple(r) for r in pareto(df, order, window_row_limit=10).collect()]
-    assert small == large
-    assert [r[4] for r in large[:4]] == ["Top 3", "Top 3", "Top 3", "Other"]
-    assert large[-1][3] == 1.0
+    found = [tuple(r) for r in pareto(df, ["rev_dec DESC", "category ASC"]).collect()]
+    rows.sort(key=lambda r: (-r[1], r[0]))
+    total, so_far = sum(r[1] for r in rows), 0
+    for (category, rev), r in zip(rows, found, strict=True):
+        so_far += rev
+        assert r[:2] == (category, rev) and abs(r[3] - so_far / total) <= 0.5e-4 + 1e-12
+    assert [r[4] for r in found[:4]] == ["Top 3", "Top 3", "Top 3", "Other"]
+    assert found[-1][3] == 1.0

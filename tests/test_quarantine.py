@@ -55,7 +55,7 @@ def test_conflicting_key_makes_the_user_and_its_children_bad(spark):
     assert counts["store_exposures"] == (4, 2, 2, 0)
     raw = frames(spark, tables)
     marked = mark_rows("store_users", raw["store_users"], {})
-    bad = bad_of(marked, "store_users").collect()
+    bad = bad_of(marked, "store_users", raw["store_users"]).collect()
     assert {(r["user_id"], r["channel"], r["rule"], r["copies"]) for r in bad} == {(1, "ads", "key_conflict", 2), (1, "seo", "key_conflict", 2)}
 
 
