@@ -16,8 +16,8 @@ from shoplake.llm.common import free_name, stored
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality network, learned from the labels, does not reject."""
-    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    net = quality_net.fit_quality_net(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
+    net = quality_net.fit_quality_net(docs, labels)
     score = free_name("quality_score", docs)
     return quality_net.score_quality(docs, net, score=score).where(F.col(score) >= 0.5).drop(score)
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WHITE = re.compile(r"[ \t-\r]+")
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 class WordEncoder:

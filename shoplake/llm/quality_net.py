@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.llm.common import stored
 from shoplake.llm.samples import labelled_sample
 
 CHUNK, STEP, FILTERS = 12, 4, 16
@@ -93,7 +94,8 @@ class ByteNet:
 
 
 def fit_quality_net(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     doc_id: str = "doc_id",
     text: str = "text",
     quality: str = "quality",
@@ -101,14 +103,16 @@ def fit_quality_net(
     longest: int = 20_000,
     epochs: int = 12,
 ) -> ByteNet:
-    """Learn from a sample of about ``docs_per_label`` rows of quality 0 and of 1, of up to ``longest`` characters.
+    """Learn from about ``docs_per_label`` documents of quality 0 and of 1 in ``labels``, but not from very long ones.
 
-    Both bounds hold for learning only, which happens in one process; scoring reads whole texts.
+    The labels are sampled first, so that only a few ids are looked up among the documents.
+    Both bounds, ``docs_per_label`` and ``longest`` characters, hold for learning only, which
+    happens in one process; scoring reads whole texts.
     """
-    usable = labelled.where(F.col(quality).isin(0, 1) & (F.coalesce(F.char_length(text), F.lit(0)) <= longest))
-    sample = labelled_sample(usable, quality, doc_id, docs_per_label).select(
-        F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(quality).alias("quality")
-    )
+    chosen = labelled_sample(labels.where(F.col(quality).isin(0, 1)), quality, doc_id, docs_per_label)
+    chosen = stored(chosen.select(F.col(doc_id).alias("doc_id"), F.col(quality).alias("quality")), "quality-labels")
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    sample = texts.where(F.char_length("text") <= longest).join(chosen, "doc_id")
     rows = sample.toPandas().sort_values(["doc_id", "text"])
     if rows.empty:
         net = ByteNet()

@@ -122,8 +122,8 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The estimated quality of every document; a third of them is held out from learning."""
     docs = _read(spark, root, "documents").select("doc_id", "text")
-    labelled = docs.where(_bucket("doc_id", 3) != 1).join(_read(spark, root, "labels").select("doc_id", "quality"), "doc_id")
-    scored = quality_net.score_quality(docs, quality_net.fit_quality_net(labelled))
+    labels = _read(spark, root, "labels").where(_bucket("doc_id", 3) != 1)
+    scored = quality_net.score_quality(docs, quality_net.fit_quality_net(docs, labels))
     return scored.select(
         "doc_id", (_bucket("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

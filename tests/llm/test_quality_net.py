@@ -30,7 +30,7 @@ def test_held_out_accuracy(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     docs = spark.read.parquet(f"{root}/documents.parquet").join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    scored = score_quality(docs.where(held_out), fit_quality_net(docs.where(~held_out))).select("quality", "score").collect()
+    scored = score_quality(docs.where(held_out), fit_quality_net(docs, docs.where(~held_out))).select("quality", "score").collect()
     right = [(r.score >= 0.5) == r.quality for r in scored]
     assert np.mean(right) > 0.93
     assert np.mean([r.score >= 0.5 for r in scored if r.quality]) > 0.97
@@ -38,7 +38,7 @@ def test_held_out_accuracy(spark, data_dir):
 
 def test_odd_rows(odd_docs, no_docs):
     labelled = odd_docs.withColumn("quality", F.when(F.col("doc_id") == 6, None).otherwise((F.col("doc_id") % 2).cast("int")))
-    rows = score_quality(odd_docs, fit_quality_net(labelled, epochs=2)).collect()
+    rows = score_quality(odd_docs, fit_quality_net(odd_docs, labelled, epochs=2)).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.score <= 1 for r in rows)
-    nothing = fit_quality_net(no_docs.withColumn("quality", F.lit(1)))
+    nothing = fit_quality_net(no_docs, no_docs.withColumn("quality", F.lit(1)))
     assert nothing.score("text") == 0.5 and score_quality(no_docs, nothing).collect() == []
