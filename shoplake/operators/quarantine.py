@@ -136,13 +136,13 @@ class CleanTables:
 
     @cached_property
     def orders(self) -> DataFrame:
-        good = self._valid("store_orders").dropDuplicates(["order_id"]).join(self.users.select("user_id"), "user_id", "left_semi")
+        good = self._valid("store_orders").distinct().join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_orders"].fieldNames())
 
     @cached_property
     def order_lines(self) -> DataFrame:
         orders = self.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt")
-        lines = self._valid("store_order_items").dropDuplicates(["order_item_id"]).join(orders, "order_id", "inner")
+        lines = self._valid("store_order_items").distinct().join(orders, "order_id", "inner")
         lines = lines.join(self.products.select("sku_id"), "sku_id", "left_semi")
         return lines.select(*SCHEMAS["store_order_items"].fieldNames(), "order_user_id", "order_dt")
 
