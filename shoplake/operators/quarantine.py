@@ -124,7 +124,12 @@ class CleanTables:
         For minima, maxima and distinct users: reduce these rows by user first
         and match the users after that, so that one busy account stays small.
         """
-        return self._valid("store_events").select("user_id", "ts")
+        return self.typed_visits.select("user_id", "ts")
+
+    @property
+    def typed_visits(self) -> DataFrame:
+        """``visits`` with their ``event_type``."""
+        return self._valid("store_events").select("user_id", "ts", "event_type")
 
     @cached_property
     def users(self) -> DataFrame:

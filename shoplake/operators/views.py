@@ -317,9 +317,18 @@ def ab_channel_summary(star) -> DataFrame:
     return ab_rows(arm_channel_stats(star.exposure_rows(), star.dim_users, star.fact_orders))
 
 
-def category_summary(star, labels: dict | None = None, top_n: int = DEFAULT_TOP_TIER) -> DataFrame:
-    """Category Pareto table over line revenue, grouped by label."""
-    per_sku = star.line_sales().groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
+def category_summary(
+    star,
+    labels: dict | None = None,
+    top_n: int = DEFAULT_TOP_TIER,
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
+    """Category Pareto table over line revenue, grouped by label; with ``start`` and ``end``, of these days only."""
+    sales = star.line_sales()
+    if start and end:
+        sales = sales.where(in_window(F.col("date_key"), start, end))
+    per_sku = sales.groupBy("sku_key").agg(F.sum("line_amount").alias("rev"))
     joined = per_sku.join(star.dim_products.select("sku_key", "category"), "sku_key", "inner")
     per_label = joined.groupBy(category_label("category", labels).alias("category")).agg(
         F.sum("rev").alias("rev_dec")
@@ -467,10 +476,7 @@ FROM st
 """
 )
 
-CATEGORY_SUMMARY_SQL = _with(
-    f"""
-c AS (SELECT {_LABEL} AS category, sum(i.line_amount) AS r
-      FROM clean_order_items i JOIN clean_products p USING (sku_id) GROUP BY 1),
+_PARETO_SQL = f"""
 w AS (SELECT category, r, sum(r) OVER () AS t,
              sum(r) OVER (ORDER BY r DESC, category ASC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
              row_number() OVER (ORDER BY r DESC, category ASC) AS rn
@@ -481,6 +487,20 @@ SELECT category, CAST(r AS DOUBLE) AS rev,
        CASE WHEN rn <= 3 THEN 'Top 3' ELSE 'Other' END AS tier
 FROM w ORDER BY r DESC, category ASC
 """
+
+CATEGORY_SUMMARY_SQL = _with(
+    f"""
+c AS (SELECT {_LABEL} AS category, sum(i.line_amount) AS r
+      FROM clean_order_items i JOIN clean_products p USING (sku_id) GROUP BY 1),"""
+    + _PARETO_SQL
+)
+
+CATEGORY_SUMMARY_WINDOW_SQL = _with(
+    f"""
+c AS (SELECT {_LABEL} AS category, sum(i.line_amount) AS r
+      FROM clean_order_items i JOIN clean_products p USING (sku_id) JOIN clean_orders o USING (order_id)
+      WHERE o.order_dt >= TIMESTAMP '2025-01-01 00:00:00' AND o.order_dt < TIMESTAMP '2026-01-01 00:00:00' GROUP BY 1),"""
+    + _PARETO_SQL
 )
 
 QUARTERLY_CATEGORY_SHARE_SQL = _with(

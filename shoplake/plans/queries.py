@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import analyses as A
+from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
 from shoplake.operators import quality
 from shoplake.operators import star as S
@@ -267,3 +268,39 @@ def view_invariants(spark: SparkSession, root: str) -> DataFrame:
     """Money totals reconciled across views."""
     clean = clean_from(spark, root)
     return A.view_invariants(Star.from_clean(clean), clean.order_items)
+
+
+def category_summary_window(spark: SparkSession, root: str) -> DataFrame:
+    """Category Pareto table of the orders of 2025."""
+    return V.category_summary(star_from(spark, root), start=V.DEFAULT_START, end=V.DEFAULT_END)
+
+
+# ------------------------------------------------------------ user behaviour
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Every user's events cut into sessions at pauses of over half an hour."""
+    return B.user_sessions(clean_from(spark, root).events)
+
+
+def funnel_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each month's visitors go on to each step towards a purchase."""
+    clean = clean_from(spark, root)
+    return B.funnel_by_month(clean.typed_visits, clean.users)
+
+
+def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Event types that differ from a valid one only by case or spaces, per month."""
+    return B.event_type_variants(clean_from(spark, root).events)
+
+
+def email_campaign_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and revenue by the last e-mail campaign clicked in the week before."""
+    clean = clean_from(spark, root)
+    return B.email_campaign_revenue(clean.orders, clean.events)
+
+
+def ab_significance(spark: SparkSession, root: str) -> DataFrame:
+    """Whether arm B converts and earns more than arm A, with confidence intervals."""
+    clean = clean_from(spark, root)
+    return B.ab_significance(clean.exposures, clean.orders)

@@ -76,6 +76,7 @@ OPTIONAL = {"store_events": ("detail",)}
 # Closed value lists.
 CHANNELS = ("ads", "seo", "social", "referral", "direct")
 ARMS = ("A", "B")
+EVENT_TYPES = ("session_start", "page_view", "add_to_cart", "checkout_start", "purchase", "email_click")
 
 # Short names used by the normalized layer and the raw CSV export.
 SHORT_NAMES = {

@@ -8,6 +8,7 @@ import pytest
 
 from oracle import assert_same, duck_rows
 from shoplake.operators import analyses as A
+from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
 from shoplake.operators import quality as QL
 from shoplake.operators import star as S
@@ -31,6 +32,12 @@ CASES = {
     "cohort_retention": (Q.cohort_retention, A.COHORT_RETENTION_SQL),
     "gmv_drilldown": (Q.gmv_drilldown, A.GMV_DRILLDOWN_SQL),
     "order_line_reconciliation": (Q.order_line_reconciliation, A.ORDER_LINE_RECONCILIATION_SQL),
+    "category_summary_window": (Q.category_summary_window, V.CATEGORY_SUMMARY_WINDOW_SQL),
+    "user_sessions": (Q.user_sessions, B.USER_SESSIONS_SQL),
+    "funnel_by_month": (Q.funnel_by_month, B.FUNNEL_BY_MONTH_SQL),
+    "event_type_variants": (Q.event_type_variants, B.EVENT_TYPE_VARIANTS_SQL),
+    "email_campaign_revenue": (Q.email_campaign_revenue, B.EMAIL_CAMPAIGN_REVENUE_SQL),
+    "ab_significance": (Q.ab_significance, B.AB_SIGNIFICANCE_SQL),
     "quarantine_counts": (Q.quarantine_counts, QUARANTINE_SUMMARY_SQL),
 }
 
