@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,49 +25,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _WHITE = re.compile(r"[ \t-\r]+")
-_REMEMBERED = 250_000
+_LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")  # the apostrophe is not here: 's and 't are tokens
+_REMEMBERED, _LONGEST_REMEMBERED = 250_000, 100
 
 
-class WordEncoder:
-    """Token ids of texts as little-endian 32-bit numbers, for tokenizers that never join words across white space.
+class WordEncoder(dict):
+    """Token ids of words as little-endian 32-bit numbers, for tokenizers that never join words across white space.
 
-    Each distinct word is tokenised once and remembered. The tokenizer must also part letters from
-    punctuation and ignore case, as ``word_bpe`` files do: a comma or full stop after a word is looked
-    up on its own, and plain English letters go straight to the vocabulary's merges.
+    A word is tokenised when it is first looked up, and then remembered unless it is long. The
+    tokenizer must also part letters from punctuation and ignore case, as ``word_bpe`` files do:
+    Latin letters go straight to the vocabulary's merges, and punctuation after them is looked up on its own.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task per core already
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = self.tokenizer.model  # each access to the property copies the vocabulary
-        self.ids: dict[str, bytes] = {}
-
-    def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words."""
-        parts = {word: (word[:-1], word[-1]) for word in words if word[-1:] in (",", ".") and word[:-1].isalpha()}
-        whole = {part for pair in parts.values() for part in pair} | (words - parts.keys())
-        others = []
-        for word in [part for part in whole if part not in self.ids]:
-            if word.isascii() and word.isalpha():
-                ids = [token.id for token in self.merges.tokenize(word.lower())]
-                self.ids[word] = np.array(ids, "<u4").tobytes()
-            else:
-                others.append(word)
-        found = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        self.ids.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(others, found))
-        self.ids.update((word, self.ids[stem] + self.ids[mark]) for word, (stem, mark) in parts.items())
+        spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.spelling = {ord(letter): spell(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
+
+    def __missing__(self, word: str) -> bytes:
+        plain = _LATIN.fullmatch(word)
+        letters, marks = plain.groups() if plain else ("", word)
+        if letters and marks:
+            found = self[letters] + self[marks]
+        elif letters:
+            lower = letters.lower()
+            tokens = self.merges.tokenize(lower if lower.isascii() else lower.translate(self.spelling))
+            found = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        else:
+            found = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = found
+        return found
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            words = _WHITE.split(text)
-            if len(self.ids) > _REMEMBERED:
-                self.ids.clear()
-            new = {word for word in words if word not in self.ids}
-            if new:
-                self._learn(new)
-            yield b"".join([self.ids[word] for word in words])
+            if len(self) > _REMEMBERED:
+                self.clear()
+            yield b"".join(map(self.__getitem__, _WHITE.split(text)))
 
 
 @lru_cache(maxsize=1)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from shoplake.llm.packing import first_fit_decreasing, pack
+from shoplake.llm.packing import WordEncoder, first_fit_decreasing, pack
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,13 @@ def test_odd_rows(odd_docs, no_docs, tokenizer):
     rows = odd_docs.select("doc_id", "text").collect()
     check(pack(odd_docs, tokenizer, length=64).collect(), rows, tokenizer, 64)
     assert pack(no_docs, tokenizer).collect() == []
+
+
+def test_words_get_the_ids_of_the_whole_text(tokenizer):
+    texts = [
+        "", " \t\n", "Don't I'LL 's x's 's!'s", "e\u0301cole \u00c9COLE\u0301 \u00e9'll\u00e9", "\u0130STANBUL \u03a3\u0391\u03a3",
+        "a\u00a0b\u2028c", "\u00ff\u0178\u00df\u00d7\u00f7\u00aa\u00ba\u00b5", "a_b-c... $$$x x$$$ <|", "a<|endoftext|>b c", "x" * 5000, "\u65e5\u672c 12,5",
+    ]
+    whole = Tokenizer.from_file(tokenizer)
+    for text, ids in zip(texts, WordEncoder(tokenizer).encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
