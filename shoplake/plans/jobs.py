@@ -90,3 +90,21 @@ def register_views(spark: SparkSession, root: str) -> DataFrame:
     P.refresh_monthly_snapshot_to(spark, root, out, month)
     names = P.register_views(spark, P.stored_star(spark, out, month))
     return P.describe_views(spark, names)
+
+
+def refresh_month_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the store tables as CSV folders, then run the month from these; accounts for every line read."""
+    out = scratch_root(spark, "refresh_csv")
+    month = layout.check_run_month(None)
+    P.export_raw_csv_to(spark, read_store_tables(spark, root), out, month)
+    return P.refresh_month_from_csv_to(spark, out, out, month)
+
+
+def export_user_views(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh a month, then register and export its nine views and two more that are given as SQL."""
+    out = scratch_root(spark, "user_views")
+    month = layout.check_run_month(None)
+    run_id = layout.new_run_id()
+    P.quarantine_bad_rows_to(spark, read_store_tables(spark, root), out, month, run_id)
+    P.build_star_snapshot_to(spark, out, month, run_id, run_id)
+    return P.export_user_views_to(spark, out, month)

@@ -21,6 +21,7 @@ rerun publishes a complete new snapshot without touching other months.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -266,14 +267,40 @@ def refresh_monthly_snapshot_to(
     until the manifest of the newest start exists the month counts as
     incomplete; an interrupted run is simply started again.
     """
+    return _refresh(spark, read_store_tables(spark, raw_root), out_root, layout.check_run_month(run_month))[0]
+
+
+def refresh_month_from_csv_to(spark: SparkSession, csv_root: str, out_root: str, run_month: str | None = None) -> DataFrame:
+    """Refresh a month from the raw CSV folders that :func:`export_raw_csv_to` wrote for it below ``csv_root``.
+
+    Returns one row per raw table that accounts for every line read: fields that did not
+    parse, and clean, bad and repeated rows. A missing folder or column fails before
+    anything is written.
+    """
     run_month = layout.check_run_month(run_month)
+    raw, read = read_raw_csv_from(spark, csv_root, run_month)
+    lines = {row["table_name"]: row for row in read.collect()}
+    _, split = _refresh(spark, raw, out_root, run_month)
+    counts = [
+        (r["table_name"], lines[r["table_name"]]["rows_read"], lines[r["table_name"]]["cast_failures"],
+         r["clean_rows"], r["bad_rows"], r["repeat_rows"])
+        for r in split.collect()
+    ]
+    return _rows(
+        spark, counts,
+        "table_name string, rows_read bigint, cast_failures bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint",
+    )
+
+
+def _refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str) -> tuple[DataFrame, DataFrame]:
+    """Run all steps of a month over the raw tables; returns the manifest and the split counts."""
     run_id = layout.new_run_id()
     layout.commit(spark, out_root, "started", run_month, run_id)
-    raw = read_store_tables(spark, raw_root)
     clean_counts = quarantine_bad_rows_to(spark, raw, out_root, run_month, run_id)
     star_counts = build_star_snapshot_to(spark, out_root, run_month, run_id, run_id)
     export_views_csv_to(spark, out_root, run_month, run_id, run_id)
-    return write_run_manifest(spark, out_root, run_month, run_id, manifest_rows(spark, run_month, clean_counts, star_counts))
+    manifest = manifest_rows(spark, run_month, clean_counts, star_counts)
+    return write_run_manifest(spark, out_root, run_month, run_id, manifest), clean_counts
 
 
 # ------------------------------------------------------------------ other jobs
@@ -389,6 +416,43 @@ def register_views(spark: SparkSession, star: Star, suffix: str = "_v") -> list[
     return names
 
 
+# Views of a user's own, as name and SQL, that come with every month unless others are given.
+USER_VIEWS = (
+    (
+        "weekday_orders_v",
+        "SELECT weekday, channel, COUNT(*) AS orders FROM fact_orders JOIN dim_date USING (date_key) "
+        "JOIN dim_users USING (user_key) GROUP BY weekday, channel",
+    ),
+    ("top_categories_v", "SELECT category, rev FROM category_summary_v WHERE tier = 'Top 3'"),
+)
+
+
+def export_user_views_to(
+    spark: SparkSession, out_root: str, run_month: str, user_views: Sequence[tuple[str, str]] = USER_VIEWS
+) -> DataFrame:
+    """Register and export the nine views and a user's own; returns columns and rows written of each.
+
+    A user's view may read the month's star tables, the nine views and views earlier in the
+    list. It cannot take the name of one of these.
+    """
+    run_month = layout.check_run_month(run_month)
+    names = register_views(spark, stored_star(spark, out_root, run_month))
+    taken = {name.lower() for name in (*names, *STAR_TABLES)}
+    for name, query in user_views:
+        if name.lower() in taken:
+            raise ValueError(f"there already is a table or view called {name}")
+        spark.sql(query).createOrReplaceTempView(f"`{name}`")
+        taken.add(name.lower())
+        names.append(name)
+    run_id = layout.new_run_id()
+    folder = f"{out_root.rstrip('/')}/{VIEWS}/run_month={run_month}/run_id={run_id}"
+    frames = [spark.table(f"`{name}`") for name in names]
+    written = in_parallel([(lambda n=n, df=df: write_single_csv(spark, df, folder, f"{n}.csv")) for n, df in zip(names, frames)])
+    rows = [(name, ",".join(df.columns), count) for name, df, count in zip(names, frames, written)]
+    layout.commit(spark, out_root, VIEWS, run_month, run_id, [{"view_name": n, "rows_written": c} for n, _, c in rows])
+    return _rows(spark, rows, "view_name string, column_list string, rows_written bigint")
+
+
 def describe_views(spark: SparkSession, names: list[str]) -> DataFrame:
     """(view_name, column_list, row_count) of registered views, each queried with SELECT."""
     rows = []
@@ -402,12 +466,14 @@ __all__ = [
     "build_star_snapshot_to",
     "describe_views",
     "export_raw_csv_to",
+    "export_user_views_to",
     "export_views_csv_to",
     "ingest_normalized_snapshot_to",
     "manifest_rows",
     "quarantine_bad_rows_to",
     "read_manifest",
     "read_raw_csv_from",
+    "refresh_month_from_csv_to",
     "refresh_monthly_snapshot_to",
     "register_views",
     "stored_clean",

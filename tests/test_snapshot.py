@@ -125,3 +125,33 @@ def test_empty_shop_gives_four_zero_kpis_and_empty_views(spark, tmp_path):
     counts = {r["view_name"]: r["rows_written"] for r in P.export_views_csv_to(spark, out, "2025-12", layout.new_run_id()).collect()}
     assert counts.pop("kpi_core") == 4
     assert set(counts.values()) == {0}
+
+
+def test_month_from_csv_folders_to_views_of_ones_own(spark, shop, refreshed, tmp_path):
+    """The same month from CSV has the same manifest, accounts for all lines and takes a user's view."""
+    _, manifest = refreshed
+    csv_root, out = str(tmp_path / "csv"), str(tmp_path / "warehouse")
+    exported = P.export_raw_csv_to(spark, read_store_tables(spark, shop), csv_root, "2025-12")
+    report = {r["table_name"]: r for r in P.refresh_month_from_csv_to(spark, csv_root, out, "2025-12").collect()}
+    for row in exported.collect():
+        found = report[row["table_name"]]
+        assert found["rows_read"] == row["rows_written"] == found["clean_rows"] + found["bad_rows"] + found["repeat_rows"]
+        assert found["cast_failures"] == 0
+    assert sorted(map(tuple, P.read_manifest(spark, out, "2025-12").collect())) == sorted(map(tuple, manifest.collect()))
+
+    own = [*P.USER_VIEWS, ("nothing_v", "SELECT category FROM top_categories_v WHERE rev < 0")]
+    views = {r["view_name"]: r for r in P.export_user_views_to(spark, out, "2025-12", own).collect()}
+    assert len(views) == 12 and views["top_categories_v"]["rows_written"] == 3
+    run = layout.latest_run(spark, out, "views", "2025-12")
+    folder = tmp_path / "warehouse" / "views" / "run_month=2025-12" / f"run_id={run}"
+    assert (folder / "nothing_v.csv").read_text(encoding="utf-8").strip().strip('"') == "category"
+    lines = (folder / "top_categories_v.csv").read_text(encoding="utf-8").splitlines()
+    assert [line.split(",")[0].strip('"') for line in lines] == ["category", "Home", "Apparel", "Sports"]
+    with pytest.raises(ValueError):
+        P.export_user_views_to(spark, out, "2025-12", [("KPI_core_v", "SELECT 1 AS x")])
+
+
+def test_missing_csv_folder_fails_before_writing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        P.refresh_month_from_csv_to(spark, str(tmp_path / "none"), str(tmp_path / "out"), "2025-12")
+    assert not (tmp_path / "out").exists()
