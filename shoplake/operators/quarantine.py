@@ -26,6 +26,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import stored
 from shoplake.sources.store import ARMS, CHANNELS, KEYS, OPTIONAL, SCHEMAS, STORE_TABLES
 
 RULE_NOT_NULL = "not_null"
@@ -144,11 +145,16 @@ class CleanTables:
         good = self._valid("store_orders").distinct().join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_orders"].fieldNames())
 
+    @property
+    def product_lines(self) -> DataFrame:
+        """Valid order lines of clean products, whether or not their order is there."""
+        lines = self._valid("store_order_items").distinct().join(self.products.select("sku_id"), "sku_id", "left_semi")
+        return lines.select(*SCHEMAS["store_order_items"].fieldNames())
+
     @cached_property
     def order_lines(self) -> DataFrame:
         orders = self.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt")
-        lines = self._valid("store_order_items").distinct().join(orders, "order_id", "inner")
-        lines = lines.join(self.products.select("sku_id"), "sku_id", "left_semi")
+        lines = self.product_lines.join(orders, "order_id", "inner")
         return lines.select(*SCHEMAS["store_order_items"].fieldNames(), "order_user_id", "order_dt")
 
     @cached_property
@@ -168,6 +174,12 @@ class CleanTables:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def store(self) -> CleanTables:
+        """Write the clean rows once and read them from there on, for work that uses them many times."""
+        for name in ("users", "products", "orders", "order_lines", "events", "exposures"):
+            setattr(self, name, stored(self.table(name), f"clean-{name}"))
+        return self
+
 
 def mark_rows(table: str, raw: DataFrame, clean_parents: dict[str, DataFrame]) -> DataFrame:
     """Collapsed rows of ``table`` with ``_copies`` and ``_rule``, the first failed rule.

@@ -8,12 +8,14 @@ query does not use, so a view reads only the tables it needs.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators import analyses as A
 from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
-from shoplake.operators import quality
+from shoplake.operators import propensity, quality
 from shoplake.operators import star as S
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import CleanTables, quarantine_summary
@@ -155,12 +157,7 @@ def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def check_star_integrity(spark: SparkSession, root: str) -> DataFrame:
     """Keys, unique dates and the ten fact references of the star layer (18 rows)."""
-    return quality.check_star_integrity(star_from(spark, root))
-
-
-def load_checks(spark: SparkSession, root: str) -> DataFrame:
-    """The 24 constraint counts that gate a normalized load."""
-    return quality.load_violations(read_store_tables(spark, root))
+    return quality.check_star_integrity(Star.from_clean(clean_from(spark, root).store()))
 
 
 # ------------------------------------------------------------ star tables
@@ -260,13 +257,13 @@ def approx_cohort_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 def star_normalized_parity(spark: SparkSession, root: str) -> DataFrame:
     """Each star view against its normalized twin."""
-    clean = clean_from(spark, root)
+    clean = clean_from(spark, root).store()
     return A.star_normalized_parity(Star.from_clean(clean), clean)
 
 
 def view_invariants(spark: SparkSession, root: str) -> DataFrame:
     """Money totals reconciled across views."""
-    clean = clean_from(spark, root)
+    clean = clean_from(spark, root).store()
     return A.view_invariants(Star.from_clean(clean), clean.order_items)
 
 
@@ -304,3 +301,9 @@ def ab_significance(spark: SparkSession, root: str) -> DataFrame:
     """Whether arm B converts and earns more than arm A, with confidence intervals."""
     clean = clean_from(spark, root)
     return B.ab_significance(clean.exposures, clean.orders)
+
+
+def next_month_buyers(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each user was to order in December 2025, and whether they did."""
+    clean = clean_from(spark, root)
+    return propensity.next_month_buyers(clean.users, clean.orders, clean.visits, datetime.date(2025, 12, 1))

@@ -371,10 +371,10 @@ FACT_LAYOUT_SORT = {
 def write_fact_layout_to(spark: SparkSession, star: Star, out_root: str, run_month: str) -> DataFrame:
     """Store the four facts split by ``month`` (yyyyMM of the day key); return rows per month.
 
-    Rows are range-partitioned on (month, user or order key): Spark samples
-    the boundaries, so a large month spreads over many tasks and files, and
-    each file holds a contiguous key range of one month, sorted by key and
-    time. Filters on month prune folders; filters on user, order or day skip
+    Rows are range-partitioned on the month and all sort columns: Spark samples
+    the boundaries, so a large month, and even one busy user's month, spreads
+    over many tasks and files. Each file holds a contiguous range of one month,
+    sorted by key and time. Filters on month prune folders; filters on user, order or day skip
     files and row groups by their min/max statistics.
     """
     run_month = layout.check_run_month(run_month)
@@ -382,9 +382,8 @@ def write_fact_layout_to(spark: SparkSession, star: Star, out_root: str, run_mon
     parts = []
     for name in ("fact_orders", "fact_order_items", "fact_exposures", "fact_events"):
         df = star.table(name).withColumn("month", F.floor(F.col("date_key") / 100).cast("int"))
-        ordered = df.repartitionByRange("month", FACT_LAYOUT_SORT[name][0]).sortWithinPartitions(
-            "month", *FACT_LAYOUT_SORT[name]
-        )
+        order = ["month", *FACT_LAYOUT_SORT[name]]
+        ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
         path = layout.table_path(out_root, LAYOUT, name, run_month, run_id)
         ordered.write.mode("errorifexists").partitionBy("month").parquet(path)
         parts.append(

@@ -73,16 +73,10 @@ class BatchLog:
         batch_id, attempt = done[-1]
         return self.spark.read.parquet(self.data_path(batch_id, attempt, part))
 
-    def read_all(self, part: str = "data") -> DataFrame | None:
-        """Every committed batch's rows, with their ``batch_id``."""
-        done = self.committed()
-        if not done:
+    def read_all(self, part: str = "data", after: int = -1) -> DataFrame | None:
+        """The rows of all committed batches later than ``after``, with their ``batch_id``, in one scan."""
+        paths = [self.data_path(b, a, part) for b, a in self.committed() if b > after]
+        if not paths:
             return None
-        frames = [
-            self.spark.read.parquet(self.data_path(b, a, part)).withColumn("batch_id", F.lit(b).cast("long"))
-            for b, a in done
-        ]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+        rows = self.spark.read.option("basePath", f"{self.root}/{part}").parquet(*paths)
+        return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))

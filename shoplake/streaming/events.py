@@ -24,10 +24,14 @@ def _missing_any() -> F.Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in REQUIRED])
 
 
+def good_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:
+    """Good rows of an event stream, with re-deliveries."""
+    return events.where(~_missing_any()).join(clean_users.select("user_id"), "user_id", "left_semi")
+
+
 def first_good_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:
     """Good rows of an event stream, first arrival per event_id."""
-    good = events.where(~_missing_any()).join(clean_users.select("user_id"), "user_id", "left_semi")
-    return good.dropDuplicates(["event_id"])
+    return good_events(events, clean_users).dropDuplicates(["event_id"])
 
 
 def bad_events(events: DataFrame, clean_users: DataFrame) -> DataFrame:
@@ -73,24 +77,18 @@ def ingest_events(
     run_to_end(q2)
 
 
-def daily_counts_plan(first_events: DataFrame) -> DataFrame:
-    """Running (date_key, event_type) -> events, distinct users, from first arrivals.
+def daily_counts_plan(events: DataFrame) -> DataFrame:
+    """Running (date_key, event_type) -> events, distinct users, from good events with re-deliveries.
 
-    Distinct users are counted as first sightings of (day, type, user): a
-    second de-duplication emits each triple once, and both streams feed one
-    running sum. Late rows update their own day whenever they arrive.
+    Every event gives two sightings, of itself and (without an event id) of its user on
+    that day. One de-duplication lets each sighting through once, however late it comes.
     """
     day = (F.year("ts") * 10000 + F.month("ts") * 100 + F.dayofmonth("ts")).cast("int").alias("date_key")
-    per_event = first_events.select(day, "event_type", F.lit(1).alias("_e"), F.lit(0).alias("_u"))
-    per_user = (
-        first_events.select(day, "event_type", "user_id")
-        .dropDuplicates(["date_key", "event_type", "user_id"])
-        .select("date_key", "event_type", F.lit(0).alias("_e"), F.lit(1).alias("_u"))
-    )
-    return (
-        per_event.unionByName(per_user)
-        .groupBy("date_key", "event_type")
-        .agg(F.sum("_e").cast("long").alias("events"), F.sum("_u").cast("long").alias("users"))
+    either = F.explode(F.array(F.col("event_id"), F.lit(None))).alias("event_id")
+    sightings = events.select(day, "event_type", "user_id", either)
+    first = sightings.dropDuplicates(["date_key", "event_type", "user_id", "event_id"])
+    return first.groupBy("date_key", "event_type").agg(
+        F.count("event_id").alias("events"), F.count_if(F.col("event_id").isNull()).alias("users")
     )
 
 
@@ -104,7 +102,7 @@ def daily_event_counts(
 ) -> None:
     """Keep the per-day counts table current; each batch publishes the full table."""
     stream = table_stream(spark, source, "store_events", max_files_per_trigger)
-    counts = daily_counts_plan(first_good_events(stream, clean_users))
+    counts = daily_counts_plan(good_events(stream, clean_users))
     log = BatchLog(spark, out_root)
     query = (
         counts.writeStream.outputMode("complete")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.operators.quarantine import CleanTables
-from shoplake.session import scratch_root
+from shoplake.session import scratch_root, stored
 from shoplake.sources.store import read_store_tables
 from shoplake.streaming import events, orders
 
@@ -38,7 +38,8 @@ def stream_monthly_gmv(spark: SparkSession, root: str) -> DataFrame:
     """Stream order lines into monthly GMV; returns the current table."""
     work = scratch_root(spark, "stream-gmv")
     clean = _clean(spark, root)
-    orders.monthly_gmv(spark, root, clean.orders, clean.products, f"{work}/gmv", f"{work}/_checkpoint")
+    known = stored(clean.orders.select("order_id", "order_dt"), "stream-gmv-orders")  # every micro-batch reads them
+    orders.monthly_gmv(spark, root, known, clean.products, f"{work}/gmv", f"{work}/_checkpoint")
     return orders.current_monthly_gmv(spark, f"{work}/gmv")
 
 

@@ -5,7 +5,7 @@ micro-batch's good records are stored as a change set keyed by batch id; the
 table is the newest record per order id over all committed change sets
 (merge on read), so a re-sent order replaces its earlier row and a replayed
 batch changes nothing. :func:`compact_orders` folds the change sets into a
-new base so reads stay cheap.
+new base; after that, only the base and later change sets are read.
 """
 
 from __future__ import annotations
@@ -67,7 +67,14 @@ def current_orders(spark: SparkSession, table_root: str) -> DataFrame:
     One aggregation by order id with map-side partial aggregation, so an id
     re-sent many times never gathers in one task.
     """
-    changes = BatchLog(spark, table_root).read_all()
+    base = _bases(spark, table_root)
+    folded = base.committed()
+    changes = BatchLog(spark, table_root).read_all(after=folded[-1][0] if folded else -1)
+    if folded:
+        merged = base.read_latest().select(*ORDER_COLUMNS)
+        if changes is None:
+            return merged
+        changes = changes.unionByName(merged.withColumn("batch_id", F.lit(-1).cast("long")))
     if changes is None:
         return spark.createDataFrame([], SCHEMAS["store_orders"])
     others = [c for c in ORDER_COLUMNS if c != "order_id"]
@@ -75,10 +82,16 @@ def current_orders(spark: SparkSession, table_root: str) -> DataFrame:
     return newest.select("order_id", *[F.col("_row")[c].alias(c) for c in others])
 
 
-def compact_orders(spark: SparkSession, table_root: str, base_path: str) -> DataFrame:
-    """Write the merged table to ``base_path`` (a new folder) and return it read back."""
-    current_orders(spark, table_root).write.mode("errorifexists").parquet(base_path)
-    return spark.read.parquet(base_path)
+def _bases(spark: SparkSession, table_root: str) -> BatchLog:
+    """Merged tables, each under the number of the last batch that it holds."""
+    return BatchLog(spark, f"{table_root.rstrip('/')}/base")
+
+
+def compact_orders(spark: SparkSession, table_root: str) -> None:
+    """Store the merged table as the base from which :func:`current_orders` reads on."""
+    done = BatchLog(spark, table_root).committed()
+    if done:
+        _bases(spark, table_root).write(done[-1][0], {"data": current_orders(spark, table_root)})
 
 
 def monthly_gmv_plan(lines: DataFrame, clean_orders: DataFrame, clean_products: DataFrame) -> DataFrame:

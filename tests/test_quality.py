@@ -6,10 +6,12 @@ import copy
 import os
 
 from fixture_data import TABLES, frames, ts
+from pyspark.sql import functions as F
 
 from shoplake.operators import quality
-from shoplake.operators.star import Star
 from shoplake.operators.quarantine import CleanTables
+from shoplake.operators.star import STAR_TABLES, Star
+from shoplake.session import stored
 
 
 def planted(**extra):
@@ -79,3 +81,23 @@ def test_star_integrity_is_clean_on_dirty_input(spark, data_dir):
     rows = quality.check_star_integrity(Star.from_clean(CleanTables(raw))).collect()
     assert len(rows) == 18
     assert all(r["violations"] == 0 for r in rows), rows
+
+
+def test_each_star_check_finds_its_own_fault(spark):
+    star = Star.from_clean(CleanTables(frames(spark, TABLES)))
+    good = {name: stored(star.table(name), "star-fault") for name in STAR_TABLES}
+
+    def found(**changed) -> dict[str, int]:
+        tables = good | changed
+        rows = quality.check_star_integrity(Star({name: (lambda t=t: t) for name, t in tables.items()})).collect()
+        return {r["check_name"]: r["violations"] for r in rows if r["violations"]}
+
+    assert found() == {}
+    for check, table, key in quality.STAR_KEYS:
+        first = good[table].orderBy(key).limit(1)
+        assert found(**{table: good[table].unionByName(first)})[check] == 2
+    for check, table, column, _, _ in quality.STAR_REFERENCES:
+        lost = good[table].withColumn(column, F.lit(-1).cast(good[table].schema[column].dataType))
+        assert found(**{table: lost})[check] == good[table].count()
+    moved = good["dim_date"].orderBy("date_key").limit(1).withColumn("date_key", F.lit(-1))
+    assert found(dim_date=good["dim_date"].unionByName(moved)) == {"unique_dim_date_date": 2}

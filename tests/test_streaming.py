@@ -110,3 +110,11 @@ def test_order_upserts_never_duplicate_and_replays_change_nothing(spark, odd, tm
     again = orders.current_orders(spark, f"{work}/orders")
     assert again.count() == again.select("order_id").distinct().count()
     assert same(again, clean.orders)
+    orders.compact_orders(spark, f"{work}/orders")
+    compacted = orders.current_orders(spark, f"{work}/orders")
+    assert same(compacted, clean.orders) and all("/base/" in f for f in compacted.inputFiles())
+    land(od, landing, 4, [(0, n // 3)])
+    orders.upsert_orders(spark, landing, clean.users, f"{work}/orders", f"{work}/ckpt", 1)
+    later = orders.current_orders(spark, f"{work}/orders")
+    assert same(later, clean.orders)
+    assert {f.split("batch_id=")[1].split("/")[0] for f in later.inputFiles() if "/base/" not in f} == {"3"}
