@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import scratch_root
+from shoplake.session import stored
+
+__all__ = ["HAS_WORD", "WORD_BREAK", "free_name", "stored", "words"]
 
 #: Words are runs of characters other than the space and tab, line feed, vertical tab, form feed and return.
 WORD_BREAK = r"[\x20\x09-\x0D]+"
@@ -24,14 +26,3 @@ def free_name(name: str, *frames: DataFrame) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
-
-
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` below the session's shared folder and read it back.
-
-    This cuts the lineage so that a lost executor cannot change or recompute it, and
-    Spark then knows the table's real size when it decides whether to broadcast it.
-    """
-    path = scratch_root(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
