@@ -1,8 +1,14 @@
 """Removal of boilerplate lines, judged by how much of a site repeats them.
 
 A line counts as boilerplate of a site when more than ``ratio`` of the site's pages
-contain it. Pages are counted once for each distinct text, so that copies of one page
-cannot turn its own lines into boilerplate.
+contain it. Copies of a page and near copies, which differ in a word or a date, count as one
+page, so that they cannot turn their own lines into boilerplate.
+
+Near copies are found by keys. A key is made of the ``_KEY_WORDS`` words that come first in a
+random order, and each page has one key for each of ``_KEYS`` orders. An edit of a few words
+leaves some keys as they are, while pages that share less than about three quarters of their
+words hardly ever have a key in common. Pages of ``_KEY_WORDS`` different words or fewer are
+near copies only if they have the same words.
 
 * Lines are compared without the spaces around them; blank lines always stay.
 * Rows without a site or without a text pass unchanged.
@@ -16,7 +22,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import HAS_WORD, free_name, stored
+from shoplake.llm.common import HAS_WORD, free_name, stored, words
+
+_KEYS = 24
+_KEY_WORDS = 16
+_SAMPLE = 64
 
 
 def _lines(text: Column) -> Column:
@@ -27,13 +37,48 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _near_keys(text: Column) -> Column:
+    """The keys that a page shares with its near copies. All orders draw from the same sample of the page's words."""
+    hashes = F.sort_array(F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w))))
+    orders = F.array(*[F.lit(i) for i in range(_KEYS)])
+
+    def keys(sample: Column) -> Column:
+        return F.transform(
+            orders,
+            lambda i: F.xxhash64(F.slice(F.sort_array(F.transform(sample, lambda h: F.xxhash64(h, i))), 1, _KEY_WORDS)),
+        )
+
+    return F.flatten(F.transform(F.array(F.slice(hashes, 1, _SAMPLE)), keys))
+
+
+def near_copies(pages: DataFrame) -> DataFrame:
+    """``(site, page, original)`` for pages with near copies on their site; ``pages`` has ``site, page, near``.
+
+    The first turn takes every page to the smallest one that it shares a key with. Near copies
+    have many keys in common, so the second turn brings all of them to the same page.
+    """
+    keyed = pages.select("site", "page", F.explode("near").alias("key")).distinct()
+    shared = keyed.groupBy("site", "key").agg(F.min("page").alias("low"), F.max("page").alias("high"))
+    keyed = stored(keyed.join(shared.where("low < high").drop("high"), ["site", "key"]), "near-pages")
+    first = keyed.groupBy("site", "page").agg(F.min("low").alias("low"))
+    moved = stored(keyed.drop("low").join(first, ["site", "page"]), "near-pages")
+    lowest = moved.groupBy("site", "key").agg(F.min("low").alias("original"))
+    return moved.join(lowest, ["site", "key"]).groupBy("site", "page").agg(F.min("original").alias("original"))
+
+
 def line_page_counts(docs: DataFrame, site: str, text: str) -> DataFrame:
-    """``(site, line, pages)``: the distinct pages that contain a line; a null line counts all pages of the site."""
+    """``(site, line, pages)``: the different pages that contain a line; a null line counts all pages of the site."""
     keys = F.transform(F.filter(_lines(F.col(text)), lambda line: line.rlike(HAS_WORD)), _line_key)
     every_page = F.array(F.lit(None).cast("long"))
-    on_page = docs.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
-        F.col(site).alias("site"), F.xxhash64(text).alias("page"), F.explode(F.concat(every_page, keys)).alias("line")
+    pages = docs.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
+        F.col(site).alias("site"),
+        F.xxhash64(text).alias("page"),
+        F.concat(every_page, keys).alias("lines"),
+        _near_keys(F.col(text)).alias("near"),
     )
+    pages = stored(pages, "pages")
+    on_page = pages.select("site", "page", "lines").distinct().join(near_copies(pages), ["site", "page"], "left")
+    on_page = on_page.select("site", F.coalesce("original", "page").alias("page"), F.explode("lines").alias("line"))
     return on_page.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
 
 

@@ -42,6 +42,23 @@ def test_copies_of_a_page_keep_their_lines(spark):
     assert drop_boilerplate(docs).where("text = 'one\ntwo'").count() == 90
 
 
+def test_near_copies_of_a_page_keep_their_lines(spark):
+    """Made-up pages: reports that differ in a date and a word, among pages of their own, all under one footer."""
+    footer = "all rights reserved by the owners of this site"
+    report = [" ".join(f"w{line}x{i}" for i in range(12)) for line in range(6)]
+
+    def near_copy(i):
+        text = [line.split() for line in report]
+        text[i % 6][i // 6 % 12] = f"edit{i}"
+        return "\n".join([f"report of day {i}", *map(" ".join, text), footer])
+
+    rows = [(i, near_copy(i)) for i in range(600)]
+    rows += [(i, "\n".join([" ".join(f"p{i}x{k}" for k in range(30)), footer])) for i in range(600, 700)]
+    docs = spark.createDataFrame([(i, "a", text) for i, text in rows], "id int, source string, text string")
+    found = {r.id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found == {i: text.removesuffix("\n" + footer) for i, text in rows}
+
+
 def test_odd_rows(odd_docs, no_docs):
     key = lambda r: tuple(map(str, r))
     assert sorted(drop_boilerplate(odd_docs).collect(), key=key) == sorted(odd_docs.collect(), key=key)
