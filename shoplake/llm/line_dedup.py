@@ -12,8 +12,9 @@ near copies only if they have the same words.
 
 * Lines are compared without the spaces around them; blank lines always stay.
 * Rows without a site or without a text pass unchanged.
-* A line must stand on ``min_pages`` different pages of its site at least, which keeps
-  small sites, where every line has a high share, from losing text.
+* A line must also stand on ``min_pages`` different pages of its site, or on two thirds of
+  its pages and at least two. So a small site, where every line has a high share, loses only
+  what most of its pages repeat.
 * A page whose lines all go keeps an empty text. Repeated rows are treated alike.
 """
 
@@ -88,10 +89,11 @@ def boilerplate_lines(docs: DataFrame, site: str, text: str, ratio: float, min_p
     A site has at most (mean lines of a page) / ``ratio`` of them, whatever its size.
     """
     counts = line_page_counts(docs, site, text)
-    counts = stored(counts.where(F.col("line").isNull() | (F.col("pages") >= min_pages)), "line-counts")
+    counts = stored(counts.where(F.col("line").isNull() | (F.col("pages") >= min(min_pages, 2))), "line-counts")
     totals = counts.where(F.col("line").isNull()).select("site", F.col("pages").alias("site_pages"))
     frequent = counts.where(F.col("line").isNotNull()).join(totals, "site")
-    frequent = frequent.where(F.col("pages") > ratio * F.col("site_pages"))
+    on_most = 3 * F.col("pages") >= 2 * F.col("site_pages")
+    frequent = frequent.where((F.col("pages") > ratio * F.col("site_pages")) & ((F.col("pages") >= min_pages) | on_most))
     return stored(frequent.groupBy("site").agg(F.collect_set("line").alias("lines")), "boilerplate")
 
 

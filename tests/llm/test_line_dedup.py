@@ -59,6 +59,13 @@ def test_near_copies_of_a_page_keep_their_lines(spark):
     assert found == {i: text.removesuffix("\n" + footer) for i, text in rows}
 
 
+def test_small_sites_lose_what_most_pages_repeat(spark):
+    rows = [(site, f"{site} page {i}\nfooter" + ("\nhalf" if i % 2 else "")) for site, n in {"one": 1, "two": 2, "four": 4}.items() for i in range(n)]
+    found = drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()
+    kept = [(site, text if site == "one" else text.replace("\nfooter", "")) for site, text in rows]
+    assert sorted(map(tuple, found)) == sorted(kept)
+
+
 def test_odd_rows(odd_docs, no_docs):
     key = lambda r: tuple(map(str, r))
     assert sorted(drop_boilerplate(odd_docs).collect(), key=key) == sorted(odd_docs.collect(), key=key)
