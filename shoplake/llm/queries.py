@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import fingerprints, language_id, line_dedup, mixing, packing, quality_net, quality_rules, sharding
-from shoplake.llm import simhash, url_filters
+from shoplake.llm import filter_audit, fingerprints, language_id, line_dedup, mixing, packing, quality_net, quality_rules
+from shoplake.llm import sharding, simhash, url_filters
 
 SHARDS = 8
 #: Which sites the page crawl may use: .com sites but for English pages of example.com outside www, no es and fr on .net.
@@ -127,3 +127,13 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", (_bucket("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def filter_steps_by_language(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five text filters removes from each language, at every step of every order."""
+    labels = _read(spark, root, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    judged = filter_audit.judge_filters(_read(spark, root, "documents").select("doc_id", "lang", "text"))
+    labelled = judged.join(labels, F.col("doc_id") == F.col("labelled"), "left")
+    return filter_audit.audit_filters(labelled, "lang", lost=["good", "toxic"])
