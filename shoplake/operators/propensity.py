@@ -12,7 +12,6 @@ import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,11 +66,15 @@ def next_month_buyers(users: DataFrame, orders: DataFrame, visits: DataFrame, cu
     bought = F.coalesce(F.exists("months", lambda m: (m["month"] == F.col("at")) & (m["orders"] > 0)), F.lit(False))
     found = features()
     known = rows.select("user_id", "at", bought.alias("bought"), *[column.alias(name) for name, column in found.items()])
-    known = VectorAssembler(inputCols=list(found), outputCol="features").transform(stored(known, "propensity"))
+    known = stored(known, "propensity")
 
-    past = known.where(F.col("at") < target).select(F.col("bought").cast("double").alias("label"), "features")
+    past = known.where(F.col("at") < target).withColumn("label", F.col("bought").cast("double"))
+    past = VectorAssembler(inputCols=list(found), outputCol="features").transform(past).select("label", "features")
     now = known.where(F.col("at") == target)
     if past.select("label").distinct().count() < 2:
         return now.select("user_id", F.lit(0.5).alias("score"), "bought")
     model = LogisticRegression(maxIter=50, regParam=0.001).fit(past)
-    return model.transform(now).select("user_id", vector_to_array("probability")[1].alias("score"), "bought")
+    # The fitted model holds on to the session, so the plan takes its numbers only.
+    weights = zip(found, map(float, model.coefficients))
+    odds = sum((F.col(name) * weight for name, weight in weights), F.lit(float(model.intercept)))
+    return now.select("user_id", (1 / (1 + F.exp(-odds))).alias("score"), "bought")

@@ -119,14 +119,16 @@ def load_violations(raw: dict[str, DataFrame]) -> DataFrame:
         )
         refs = [(c, p, pc) for ch, c, p, pc in RELATIONS if ch == table]
         if refs:
-            flagged = df
+            # One row per combination of references: a user with a great many events stays small.
+            flagged = df.groupBy(*[c for c, *_ in refs]).agg(F.count(F.lit(1)).alias("rows"))
             conds = []
             for i, (column, parent, parent_column) in enumerate(refs):
                 flag = f"_ok{i}"
                 keys = raw[parent].select(F.col(parent_column).alias(column)).where(F.col(column).isNotNull()).distinct()
                 flagged = flagged.join(keys.withColumn(flag, F.lit(True)), column, "left")
                 conds.append(F.col(column).isNotNull() & F.col(flag).isNull())
-            fk = flagged.agg(F.count_if(reduce(lambda a, b: a | b, conds)).cast("long").alias("violations"))
+            missing = F.sum(F.when(reduce(lambda a, b: a | b, conds), F.col("rows")))
+            fk = flagged.agg(F.coalesce(missing, F.lit(0)).cast("long").alias("violations"))
         else:
             fk = df.sparkSession.range(1).select(F.lit(0).cast("long").alias("violations"))
         parts += [

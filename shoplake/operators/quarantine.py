@@ -205,21 +205,34 @@ def clean_of(marked: DataFrame, table: str) -> DataFrame:
     return marked.where(F.col("_rule").isNull()).select(*SCHEMAS[table].fieldNames())
 
 
-def bad_of(marked: DataFrame, table: str, raw: DataFrame) -> DataFrame:
-    """Every different bad row with ``table_name``, ``rule`` and ``copies`` (raw rows of its key).
+def split_rows(marked: DataFrame, table: str) -> DataFrame:
+    """Clean and bad rows with ``table_name``, ``rule`` (null: clean) and ``copies`` (raw rows of the key).
 
-    ``marked`` holds one row for each key; the rows of a key that disagree are
-    fetched from ``raw``, each with the first rule that it fails itself.
+    The rows of a key that disagree are left to :func:`conflicting_rows`.
+    """
+    kept = marked.where(F.col("_rule").isNull() | F.col("_agree"))
+    return kept.select(
+        F.lit(table).alias("table_name"), *SCHEMAS[table].fieldNames(), F.col("_rule").alias("rule"), F.col("_copies").alias("copies")
+    )
+
+
+def conflicting_rows(marked: DataFrame, table: str, raw: DataFrame) -> DataFrame:
+    """Every different row of the keys whose rows disagree, each with the first rule that it fails itself.
+
+    ``marked`` holds one row for each key, so the others are fetched from ``raw``.
     """
     cols, key = SCHEMAS[table].fieldNames(), KEYS[table]
-    bad = marked.where(F.col("_rule").isNotNull())
-    found = bad.where(F.col("_agree")).select(*cols, F.col("_rule").alias("rule"), F.col("_copies").alias("copies"))
-    if key is not None:
-        mixed = bad.where(~F.col("_agree")).select(F.col(key).alias("_mixed"), F.col("_copies").alias("copies"))
-        rows = raw.select(*cols).distinct().join(mixed, F.col(key).eqNullSafe(F.col("_mixed")))
-        rule = F.when(_any_null(table), F.lit(RULE_NOT_NULL)).otherwise(F.lit(RULE_KEY_CONFLICT))
-        found = found.unionByName(rows.select(*cols, rule.alias("rule"), "copies"))
-    return found.select(F.lit(table).alias("table_name"), "*")
+    mixed = marked.where(F.col("_rule").isNotNull() & ~F.col("_agree"))
+    mixed = mixed.select(F.col(key).alias("_mixed"), F.col("_copies").alias("copies"))
+    rows = raw.select(*cols).distinct().join(mixed, F.col(key).eqNullSafe(F.col("_mixed")))
+    rule = F.when(_any_null(table), F.lit(RULE_NOT_NULL)).otherwise(F.lit(RULE_KEY_CONFLICT))
+    return rows.select(F.lit(table).alias("table_name"), *cols, rule.alias("rule"), "copies")
+
+
+def bad_of(marked: DataFrame, table: str, raw: DataFrame) -> DataFrame:
+    """Every different bad row with ``table_name``, ``rule`` and ``copies`` (raw rows of its key)."""
+    found = split_rows(marked, table).where(F.col("rule").isNotNull())
+    return found if KEYS[table] is None else found.unionByName(conflicting_rows(marked, table, raw))
 
 
 def summarize(marked: DataFrame, table: str) -> DataFrame:

@@ -41,7 +41,7 @@ def export_views_csv(spark: SparkSession, root: str) -> DataFrame:
     run_id = layout.new_run_id()
     P.quarantine_bad_rows_to(spark, read_store_tables(spark, root), out, month, run_id)
     P.build_star_snapshot_to(spark, out, month, run_id, run_id)
-    return P.export_views_csv_to(spark, out, month, run_id, run_id)
+    return P.export_views_csv_to(spark, out, month, run_id)
 
 
 def refresh_monthly_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 The jobs run in this order for a month (see :func:`refresh_monthly_snapshot`):
 
-1. :func:`quarantine_bad_rows` writes each table's clean rows to the
-   normalized layer and its bad rows, with the first failed rule, to the
-   quarantine layer. Parents go first and are read back from storage before
+1. :func:`quarantine_bad_rows_to` writes each table once, with its clean rows in the
+   folder ``state=clean`` and its bad rows, with the first failed rule, in
+   ``state=quarantine``. Parents go first and are read back from storage before
    their children are checked, which also cuts the lineage.
 2. :func:`build_star_snapshot` reads the stored clean tables and writes the
    seven star tables, plus a daily sales rollup per (day, SKU) that the
@@ -13,9 +13,11 @@ The jobs run in this order for a month (see :func:`refresh_monthly_snapshot`):
    tables and writes one CSV file per view.
 4. :func:`write_run_manifest` writes the row count of every table, last.
 
-All output lands in fresh ``run_id=`` folders and is published by a commit
+Tables land in fresh ``run_id=`` folders and are published by a commit
 record (:mod:`shoplake.sources.layout`); a stopped run is never visible and a
-rerun publishes a complete new snapshot without touching other months.
+rerun publishes a complete new snapshot without touching other months. CSV files,
+which are for readers outside, and the manifest stand in the month's folder itself,
+where a rerun replaces them.
 """
 
 from __future__ import annotations
@@ -24,25 +26,27 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators import quality
 from shoplake.operators import views as V
-from shoplake.operators.quarantine import bad_of, clean_of, mark_rows
+from shoplake.operators.quarantine import conflicting_rows, mark_rows, split_rows
 from shoplake.operators.star import STAR_TABLES, Star, sales_daily
+from shoplake.session import stored
 from shoplake.sources import files, layout
 from shoplake.sources.csv import read_csv_table, write_csv_folder, write_single_csv
-from shoplake.sources.store import SHORT_NAMES, STORE_TABLES, read_store_tables
+from shoplake.sources.store import SCHEMAS, SHORT_NAMES, STORE_TABLES, read_store_tables
 
 NORMALIZED = "normalized"
-QUARANTINE = "quarantine"
 STAR = "star"
+MANIFEST = "manifest"
 RAW = "raw"
 VIEWS = "views"
 LAYOUT = "layout"
 ROLLUP = "rollup"
+CLEAN, QUARANTINE = "clean", "quarantine"  # the two states of a normalized table's rows
 
 # Star tables are sorted inside their files so that date and user filters skip row groups.
 STAR_SORT = {
@@ -90,31 +94,34 @@ def in_parallel(calls: list) -> list:
 
 
 def _split_table(
-    spark: SparkSession, table: str, raw: DataFrame, parents: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
+    table: str, raw: DataFrame, parents: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
 ) -> tuple:
-    """Mark, write clean and bad rows of one table; return (counts row, clean path)."""
-    marked = mark_rows(table, raw, parents).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        short = SHORT_NAMES[table]
-        good = F.col("_rule").isNull()
-        obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
-        counted = marked.observe(
-            obs,
-            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
-            F.count_if(good).cast("long").alias("clean_rows"),
-            F.coalesce(F.sum(F.when(~good, F.col("_copies"))), F.lit(0)).cast("long").alias("bad_rows"),
-            F.coalesce(F.sum(F.when(good, F.col("_copies") - 1)), F.lit(0)).cast("long").alias("repeat_rows"),
-        )
-        clean_path = layout.table_path(out_root, NORMALIZED, short, run_month, run_id)
-        clean_of(counted, table).write.mode("errorifexists").parquet(clean_path)
-        split = obs.get
-        bad_of(marked, table, raw).write.mode("errorifexists").parquet(
-            layout.table_path(out_root, QUARANTINE, short, run_month, run_id)
-        )
-    finally:
-        marked.unpersist()
-    row = (table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"])
-    return row, clean_path
+    """Write one table's clean and bad rows in one pass; returns its counts."""
+    marked = mark_rows(table, raw, parents)
+    good = F.col("_rule").isNull()
+    obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
+    counted = marked.observe(
+        obs,
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
+        F.count_if(good).cast("long").alias("clean_rows"),
+        F.coalesce(F.sum(F.when(~good, F.col("_copies"))), F.lit(0)).cast("long").alias("bad_rows"),
+        F.coalesce(F.sum(F.when(good, F.col("_copies") - 1)), F.lit(0)).cast("long").alias("repeat_rows"),
+        F.count_if(~good & ~F.col("_agree")).alias("mixed"),
+    )
+    path = layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id)
+    state = F.when(F.col("rule").isNull(), CLEAN).otherwise(QUARANTINE)
+    split_rows(counted, table).withColumn("state", state).write.partitionBy("state").parquet(path)
+    split = obs.get
+    if split["mixed"]:
+        conflicting_rows(marked, table, raw).write.mode("append").parquet(f"{path}/state={QUARANTINE}")
+    return table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"]
+
+
+def _read_normalized(spark: SparkSession, table: str, path: str, state: str = CLEAN) -> DataFrame:
+    """The rows of one state; the other state's files are not opened."""
+    fields = SCHEMAS[table].fieldNames()
+    schema = StructType([*SCHEMAS[table].fields, StructField("state", StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("state") == state).select(*fields)
 
 
 def quarantine_bad_rows_to(
@@ -122,25 +129,20 @@ def quarantine_bad_rows_to(
 ) -> DataFrame:
     """Write clean and bad rows of every store table for the run; return the split counts.
 
-    The marked rows of a table are persisted, written twice (clean, bad) and
-    counted by an observation on the first write, so the table is deduplicated
-    once. Tables go in waves, parents before children; a child is checked
+    Each table is written once and counted by an observation on the way. Tables go in
+    waves, parents before children; a child is checked
     against its parents' clean rows read back from storage, which also cuts
     the lineage. Tables of one wave are written concurrently.
     """
     rows: dict[str, tuple] = {}
-    stored: dict[str, DataFrame] = {}
+    clean: dict[str, DataFrame] = {}
     for wave in CLEANING_WAVES:
-        parents = dict(stored)
-        results = in_parallel(
-            [
-                (lambda t=t: _split_table(spark, t, raw[t], parents, out_root, run_month, run_id))
-                for t in wave
-            ]
-        )
-        for table, (row, clean_path) in zip(wave, results):
+        parents = dict(clean)
+        results = in_parallel([(lambda t=t: _split_table(t, raw[t], parents, out_root, run_month, run_id)) for t in wave])
+        for table, row in zip(wave, results):
             rows[table] = row
-            stored[table] = spark.read.parquet(clean_path)
+            path = layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id)
+            clean[table] = _read_normalized(spark, table, path)
     summaries = [rows[t] for t in STORE_TABLES]
     summary = _rows(
         spark, summaries, "table_name string, raw_rows bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint"
@@ -158,16 +160,17 @@ def stored_clean(spark: SparkSession, out_root: str, run_month: str, run_id: str
     class _Stored:
         pass
 
-    stored = _Stored()
+    tables = _Stored()
     for table in STORE_TABLES:
         short = SHORT_NAMES[table]
-        setattr(stored, short, spark.read.parquet(layout.table_path(out_root, NORMALIZED, short, run_month, run_id)))
-    stored.order_lines = stored.order_items.join(
-        stored.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt"), "order_id", "inner"
+        path = layout.table_path(out_root, NORMALIZED, short, run_month, run_id)
+        setattr(tables, short, _read_normalized(spark, table, path))
+    tables.order_lines = tables.order_items.join(
+        tables.orders.select("order_id", F.col("user_id").alias("order_user_id"), "order_dt"), "order_id", "inner"
     )
-    stored.visits = stored.events.select("user_id", "ts")
-    stored.run_id = run_id
-    return stored
+    tables.visits = tables.events.select("user_id", "ts")
+    tables.run_id = run_id
+    return tables
 
 
 # ------------------------------------------------------------------ step 2
@@ -212,16 +215,19 @@ def stored_star(spark: SparkSession, out_root: str, run_month: str, run_id: str
 # ------------------------------------------------------------------ step 3
 
 
-def export_views_csv_to(spark: SparkSession, out_root: str, run_month: str, run_id: str, star_run: str | None = None):
-    """Write each of the nine views as ``<view>_v.csv``; return (view_name, rows_written)."""
+def month_folder(out_root: str, *names: str) -> str:
+    """The folder of a month, the last of ``names``, below the others."""
+    return "/".join([out_root.rstrip("/"), *names[:-1], f"run_month={names[-1]}"])
+
+
+def export_views_csv_to(spark: SparkSession, out_root: str, run_month: str, star_run: str | None = None) -> DataFrame:
+    """Write each of the nine views as ``views/run_month=<month>/<view>_v.csv``; return (view_name, rows_written)."""
     star = stored_star(spark, out_root, run_month, star_run)
-    folder = f"{out_root.rstrip('/')}/{VIEWS}/run_month={run_month}/run_id={run_id}"
+    folder = month_folder(out_root, VIEWS, run_month)
     views = [(name, V.STAR_VIEWS[name](star)) for name in V.VIEW_NAMES]
     written = in_parallel([(lambda n=n, df=df: write_single_csv(spark, df, folder, f"{n}_v.csv")) for n, df in views])
     counts = [(name, rows) for (name, _), rows in zip(views, written)]
-    result = _rows(spark, counts, "view_name string, rows_written bigint")
-    layout.commit(spark, out_root, VIEWS, run_month, run_id, [{"view_name": v, "rows_written": n} for v, n in counts])
-    return result
+    return _rows(spark, counts, "view_name string, rows_written bigint")
 
 
 # ------------------------------------------------------------------ step 4
@@ -237,25 +243,20 @@ def manifest_rows(spark: SparkSession, run_month: str, clean_counts: DataFrame,
     return _rows(spark, rows, MANIFEST_SCHEMA)
 
 
-def write_run_manifest(spark: SparkSession, out_root: str, run_month: str, run_id: str, manifest: DataFrame) -> DataFrame:
-    """Write the manifest as the run's last record; the month is complete once it exists."""
-    rows = [r.asDict() for r in manifest.collect()]
-    layout.commit(spark, out_root, "manifest", run_month, run_id, rows)
-    return _rows(spark, [tuple(r.values()) for r in rows], MANIFEST_SCHEMA)
+def write_run_manifest(spark: SparkSession, out_root: str, run_month: str, manifest: DataFrame) -> DataFrame:
+    """Replace the month's manifest; the month is complete once it has rows."""
+    path = month_folder(out_root, MANIFEST, run_month)
+    manifest.coalesce(1).write.mode("overwrite").parquet(path)
+    return manifest
 
 
 def read_manifest(spark: SparkSession, out_root: str, run_month: str) -> DataFrame | None:
-    """The manifest of the month's newest run, or None while that run is incomplete."""
-    started = layout.latest_run(spark, out_root, "started", run_month)
-    done = layout.committed_runs(spark, out_root, "manifest", run_month)
-    if started is None or started not in done:
+    """The month's manifest, or None while the month is incomplete."""
+    path = month_folder(out_root, MANIFEST, run_month)
+    if not files.exists(spark, path):
         return None
-    record = layout.read_commit(spark, out_root, "manifest", run_month, started)
-    return _rows(
-        spark,
-        [(r["run_month"], r["layer"], r["table_name"], int(r["row_count"])) for r in record["rows"]],
-        MANIFEST_SCHEMA,
-    )
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    return None if manifest.isEmpty() else manifest
 
 
 def refresh_monthly_snapshot_to(
@@ -263,9 +264,9 @@ def refresh_monthly_snapshot_to(
 ) -> DataFrame:
     """Clean, model, export and record one run month; returns the manifest rows.
 
-    The run month only names folders. A start record is written first, so
-    until the manifest of the newest start exists the month counts as
-    incomplete; an interrupted run is simply started again.
+    The run month only names folders. The month's old manifest goes first, so
+    the month counts as incomplete until the new one is written; an interrupted
+    run is simply started again.
     """
     return _refresh(spark, read_store_tables(spark, raw_root), out_root, layout.check_run_month(run_month))[0]
 
@@ -295,12 +296,12 @@ def refresh_month_from_csv_to(spark: SparkSession, csv_root: str, out_root: str,
 def _refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str) -> tuple[DataFrame, DataFrame]:
     """Run all steps of a month over the raw tables; returns the manifest and the split counts."""
     run_id = layout.new_run_id()
-    layout.commit(spark, out_root, "started", run_month, run_id)
+    write_run_manifest(spark, out_root, run_month, _rows(spark, [], MANIFEST_SCHEMA))
     clean_counts = quarantine_bad_rows_to(spark, raw, out_root, run_month, run_id)
     star_counts = build_star_snapshot_to(spark, out_root, run_month, run_id, run_id)
-    export_views_csv_to(spark, out_root, run_month, run_id, run_id)
+    export_views_csv_to(spark, out_root, run_month, run_id)
     manifest = manifest_rows(spark, run_month, clean_counts, star_counts)
-    return write_run_manifest(spark, out_root, run_month, run_id, manifest), clean_counts
+    return write_run_manifest(spark, out_root, run_month, manifest), clean_counts
 
 
 # ------------------------------------------------------------------ other jobs
@@ -320,33 +321,32 @@ def ingest_normalized_snapshot_to(spark: SparkSession, raw_root: str, out_root:
     if all(r["violations"] == 0 for r in rows):
         run_id = layout.new_run_id()
         for table in STORE_TABLES:
-            _write_parquet(raw[table], layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id))
+            path = layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id)
+            _write_parquet(raw[table], f"{path}/state={CLEAN}")
         layout.commit(spark, out_root, NORMALIZED, run_month, run_id, [r.asDict() for r in rows])
     return result
 
 
 def export_raw_csv_to(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str) -> DataFrame:
-    """Write every store table as a header CSV folder for the month; return rows written."""
+    """Write every store table to ``raw/<table>/run_month=<month>`` as header CSV, replacing what a
+    former run put there; return rows written."""
     run_month = layout.check_run_month(run_month)
-    run_id = layout.new_run_id()
-    counts = []
-    for table in STORE_TABLES:
-        path = layout.table_path(out_root, RAW, table, run_month, run_id)
-        counts.append((table, write_csv_folder(raw[table], path)))
-    result = _rows(spark, counts, "table_name string, rows_written bigint")
-    layout.commit(spark, out_root, RAW, run_month, run_id, [{"table_name": t, "rows_written": n} for t, n in counts])
-    return result
+    counts = in_parallel(
+        [(lambda t=t: (t, write_csv_folder(raw[t], month_folder(out_root, RAW, t, run_month)))) for t in STORE_TABLES]
+    )
+    return _rows(spark, counts, "table_name string, rows_written bigint")
 
 
-def read_raw_csv_from(spark: SparkSession, out_root: str, run_month: str, run_id: str | None = None):
+def read_raw_csv_from(spark: SparkSession, out_root: str, run_month: str):
     """Typed tables from the month's raw CSV folders and (table_name, rows_read, cast_failures)."""
-    run_id = run_id or layout.latest_run(spark, out_root, RAW, run_month)
-    if run_id is None:
-        raise FileNotFoundError(f"no committed raw CSV export for {run_month} under {out_root}")
+    folders = {table: month_folder(out_root, RAW, table, run_month) for table in STORE_TABLES}
+    for folder in folders.values():
+        if not files.exists(spark, folder):
+            raise FileNotFoundError(folder)
     tables = {}
     parts = []
     for table in STORE_TABLES:
-        df = read_csv_table(spark, layout.table_path(out_root, RAW, table, run_month, run_id), table)
+        df = read_csv_table(spark, folders[table], table)
         tables[table] = df.drop("_cast_failures")
         parts.append(
             df.agg(
@@ -426,6 +426,13 @@ USER_VIEWS = (
 )
 
 
+def in_order(df: DataFrame) -> DataFrame:
+    """``df`` computed and stored, as one partition with the rows in their order."""
+    at = "_row_order"
+    rows = stored(df.withColumn(at, F.monotonically_increasing_id()), "ordered-view")
+    return rows.coalesce(1).sortWithinPartitions(at).drop(at)
+
+
 def export_user_views_to(
     spark: SparkSession, out_root: str, run_month: str, user_views: Sequence[tuple[str, str]] = USER_VIEWS
 ) -> DataFrame:
@@ -443,12 +450,12 @@ def export_user_views_to(
         spark.sql(query).createOrReplaceTempView(f"`{name}`")
         taken.add(name.lower())
         names.append(name)
-    run_id = layout.new_run_id()
-    folder = f"{out_root.rstrip('/')}/{VIEWS}/run_month={run_month}/run_id={run_id}"
-    frames = [spark.table(f"`{name}`") for name in names]
+    folder = month_folder(out_root, VIEWS, run_month)
+    own = {name for name, _ in user_views}
+    # One's own view may read whole facts; stored first, it runs in many tasks and only its rows go through one.
+    frames = [in_order(spark.table(f"`{name}`")) if name in own else spark.table(f"`{name}`") for name in names]
     written = in_parallel([(lambda n=n, df=df: write_single_csv(spark, df, folder, f"{n}.csv")) for n, df in zip(names, frames)])
     rows = [(name, ",".join(df.columns), count) for name, df, count in zip(names, frames, written)]
-    layout.commit(spark, out_root, VIEWS, run_month, run_id, [{"view_name": n, "rows_written": c} for n, _, c in rows])
     return _rows(spark, rows, "view_name string, column_list string, rows_written bigint")
 
 

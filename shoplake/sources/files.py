@@ -49,14 +49,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def move(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename ``src`` to a new name ``dst`` (fails if ``dst`` exists)."""
+def replace(spark: SparkSession, src: str, dst: str) -> None:
+    """Rename the file ``src`` to ``dst``, in place of a file that is there."""
+    jvm = spark.sparkContext._jvm
     fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
-    if fs.exists(d):
-        raise FileExistsError(dst)
-    if not fs.rename(s, d):
-        raise RuntimeError(f"could not move {src} to {dst}")
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context.rename(s, jvm.org.apache.hadoop.fs.Path(dst), options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

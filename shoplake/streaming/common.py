@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shoplake.sources import files
 from shoplake.sources.store import SCHEMAS
@@ -56,16 +57,28 @@ class BatchLog:
     def data_path(self, batch_id: int, attempt: str, part: str = "data") -> str:
         return f"{self.root}/{part}/batch_id={batch_id}/attempt={attempt}"
 
-    def write(self, batch_id: int, parts: dict[str, DataFrame]) -> None:
-        """Write every part of one batch, then its commit record; skip a committed batch."""
+    def write(
+        self, batch_id: int, parts: dict[str, DataFrame], split_by: dict[str, str] | None = None, notes: dict | None = None
+    ) -> None:
+        """Write every part of one batch, then its commit record with ``notes``; skip a committed batch.
+
+        ``split_by`` names a column for some parts, by whose values their files lie in folders.
+        """
         if self.is_committed(batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
         for part, df in parts.items():
-            df.write.mode("errorifexists").parquet(self.data_path(batch_id, attempt, part))
-        record = {"batch_id": int(batch_id), "attempt": attempt}
+            writer = df.write.mode("errorifexists")
+            if part in (split_by or {}):
+                writer = writer.partitionBy(split_by[part])
+            writer.parquet(self.data_path(batch_id, attempt, part))
+        record = {**(notes or {}), "batch_id": int(batch_id), "attempt": attempt}
         files.write_text(self.spark, f"{self.root}/_commits/{batch_id}.json", json.dumps(record))
 
+    def notes(self, batch_id: int) -> dict:
+        """The commit record of a batch."""
+        return json.loads(files.read_text(self.spark, f"{self.root}/_commits/{batch_id}.json"))
+
     def read_latest(self, part: str = "data") -> DataFrame | None:
         done = self.committed()
         if not done:
@@ -73,10 +86,14 @@ class BatchLog:
         batch_id, attempt = done[-1]
         return self.spark.read.parquet(self.data_path(batch_id, attempt, part))
 
-    def read_all(self, part: str = "data", after: int = -1) -> DataFrame | None:
-        """The rows of all committed batches later than ``after``, with their ``batch_id``, in one scan."""
+    def read_all(self, part: str = "data", after: int = -1, schema: StructType | None = None) -> DataFrame | None:
+        """The rows of all committed batches later than ``after``, with their ``batch_id``, in one scan.
+
+        With a ``schema``, no file is opened to look for one.
+        """
         paths = [self.data_path(b, a, part) for b, a in self.committed() if b > after]
         if not paths:
             return None
-        rows = self.spark.read.option("basePath", f"{self.root}/{part}").parquet(*paths)
+        reader = self.spark.read.option("basePath", f"{self.root}/{part}")
+        rows = (reader.schema(schema) if schema else reader).parquet(*paths)
         return rows.drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))

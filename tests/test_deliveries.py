@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from fixture_data import TABLES, frames
 
@@ -39,3 +40,29 @@ def test_lines_wait_for_their_order_and_repeats_add_nothing(spark, scratch):
     star = Star.from_clean(CleanTables(every))
     for fact in ("fact_orders", "fact_order_items", "fact_events"):
         assert same(read_fact(spark, scratch, fact).select(*star.table(fact).columns), star.table(fact))
+
+
+def test_later_delivery_reads_only_the_months_it_touches(spark, scratch):
+    cut = dt.datetime(2025, 3, 1)
+    orders, events = TABLES["store_orders"], TABLES["store_events"]
+    first = TABLES | {
+        "store_orders": [o for o in orders if o[2] < cut], "store_events": [e for e in events if e[2] is not None and e[2] < cut]
+    }
+    second = TABLES | {
+        "store_orders": [o for o in orders if o[2] >= cut],
+        "store_events": [e for e in events if e[2] is not None and e[2] >= cut],
+        "store_order_items": [],
+    }
+    assert second["store_orders"] and second["store_events"]
+    append_delivery(spark, scratch, frames(spark, first))
+    old = {path: path.read_bytes() for path in Path(scratch).glob("fact_*/data/**/*.parquet")}
+    assert len({path.parent.name for path in old}) > 1
+    for path in old:  # made unreadable for the test
+        path.with_name(f".{path.name}.crc").unlink()
+        path.write_bytes(b"not a table")
+    added = {fact: (new, total) for fact, new, total in append_delivery(spark, scratch, frames(spark, second))}
+    for path, data in old.items():
+        path.write_bytes(data)
+    assert added["fact_orders"] == (len(second["store_orders"]), read_fact(spark, scratch, "fact_orders").count())
+    assert added["fact_order_items"][1] == read_fact(spark, scratch, "fact_order_items").count()
+    assert added["fact_events"][0] > 0

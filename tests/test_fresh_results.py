@@ -31,7 +31,8 @@ def test_all_rows_of_a_conflicting_key_are_written(spark, scratch):
     day = tables["store_users"][0][1]
     tables["store_users"] += [(1, day, "seo"), (1, day, None)]
     P.quarantine_bad_rows_to(spark, frames(spark, tables), scratch, "2025-12", "run")
-    bad = spark.read.parquet(layout.table_path(scratch, "quarantine", SHORT_NAMES["store_users"], "2025-12", "run"))
+    users = layout.table_path(scratch, "normalized", SHORT_NAMES["store_users"], "2025-12", "run")
+    bad = spark.read.parquet(f"{users}/state=quarantine")
     found = {(r.channel, r.rule, r.copies) for r in bad.where("user_id = 1").collect()}
     assert found == {(tables["store_users"][0][2], "key_conflict", 3), ("seo", "key_conflict", 3), (None, "not_null", 3)}
 

@@ -6,6 +6,7 @@ import datetime as dt
 
 from fixture_data import TABLES, frames
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shoplake.operators.propensity import next_month_buyers
@@ -16,6 +17,11 @@ CUT = dt.date(2025, 12, 1)
 
 
 def test_scores_rank_buyers_and_ignore_the_future(spark, sf001):
+    # Monthly jobs count rows this way, which leaves a listener in the session.
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).collect()
+    assert counted.get == {"rows": 3}
+
     clean = CleanTables(read_store_tables(spark, sf001))
     scored = next_month_buyers(clean.users, clean.orders, clean.visits, CUT).cache()
     assert scored.count() == clean.users.where(F.col("signup_dt") < F.lit(CUT)).count()

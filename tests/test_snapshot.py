@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import os
+from pathlib import Path
 
 import pytest
 from fixture_data import TABLES, write_tables
@@ -40,8 +41,7 @@ def test_manifest_counts(spark, refreshed):
 
 def test_view_files_have_header_and_order(spark, refreshed):
     out, _ = refreshed
-    run = layout.latest_run(spark, out, "views", "2025-12")
-    folder = os.path.join(out, "views", "run_month=2025-12", f"run_id={run}")
+    folder = os.path.join(out, "views", "run_month=2025-12")
     names = sorted(n for n in os.listdir(folder) if n.endswith("_v.csv"))
     assert len(names) == 9
     with open(os.path.join(folder, "category_summary_v.csv"), newline="", encoding="utf-8") as f:
@@ -53,21 +53,47 @@ def test_view_files_have_header_and_order(spark, refreshed):
     assert [r[2] for r in rows[1:]] == ["2025-01", "2025-02", "2025-12"]
 
 
+def _files(folder):
+    return {path: path.read_bytes() for path in sorted(Path(folder).rglob("*")) if path.is_file()}
+
+
 def test_rerun_publishes_a_new_snapshot_and_leaves_other_months(spark, shop, refreshed):
     out, first = refreshed
+    first = sorted(tuple(r) for r in first.collect())
     P.refresh_monthly_snapshot_to(spark, shop, out, "2025-11")
-    before = layout.committed_runs(spark, out, "manifest", "2025-11")
+    other = _files(f"{out}/views/run_month=2025-11") | _files(f"{out}/manifest/run_month=2025-11")
+    views = _files(f"{out}/views/run_month=2025-12")
     again = P.refresh_monthly_snapshot_to(spark, shop, out, "2025-12")
-    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
-    assert layout.committed_runs(spark, out, "manifest", "2025-11") == before
-    assert len(layout.committed_runs(spark, out, "manifest", "2025-12")) == 2
+    assert sorted(tuple(r) for r in again.collect()) == first
+    assert _files(f"{out}/views/run_month=2025-11") | _files(f"{out}/manifest/run_month=2025-11") == other
+    assert {path.name for path in views} == {path.name for path in _files(f"{out}/views/run_month=2025-12")}
+    assert len(spark.read.csv(f"{out}/views/run_month=2025-12/kpi_core_v.csv", header=True).collect()) == 4
+
+
+def test_raw_export_replaces_its_month_only(spark, shop, tmp_path):
+    raw, out = read_store_tables(spark, shop), str(tmp_path)
+    P.export_raw_csv_to(spark, raw, out, "2025-11")
+    other = _files(f"{out}/raw/store_users/run_month=2025-11")
+    for _ in range(2):
+        P.export_raw_csv_to(spark, raw, out, "2025-12")
+    for table, rows in raw.items():
+        plain = spark.read.csv(f"{out}/raw/{table}/run_month=2025-12", header=True, multiLine=True)
+        assert plain.count() == rows.count(), table
+    assert _files(f"{out}/raw/store_users/run_month=2025-11") == other
 
 
-def test_stopped_run_leaves_month_incomplete_until_rerun(spark, shop, tmp_path):
+def test_stopped_run_leaves_month_incomplete_until_rerun(spark, shop, tmp_path, monkeypatch):
     out = str(tmp_path)
-    run_id = layout.new_run_id()
-    layout.commit(spark, out, "started", "2025-10", run_id)
-    P.quarantine_bad_rows_to(spark, read_store_tables(spark, shop), out, "2025-10", run_id)
+    P.refresh_monthly_snapshot_to(spark, shop, out, "2025-10")
+    assert P.read_manifest(spark, out, "2025-10").count() == 13
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(P, "build_star_snapshot_to", stop)
+        with pytest.raises(RuntimeError):
+            P.refresh_monthly_snapshot_to(spark, shop, out, "2025-10")
     assert P.read_manifest(spark, out, "2025-10") is None
     P.refresh_monthly_snapshot_to(spark, shop, out, "2025-10")
     assert P.read_manifest(spark, out, "2025-10").count() == 13
@@ -122,7 +148,7 @@ def test_empty_shop_gives_four_zero_kpis_and_empty_views(spark, tmp_path):
     out = str(tmp_path / "out")
     manifest = P.refresh_monthly_snapshot_to(spark, shop, out, "2025-12")
     assert all(r["row_count"] == 0 for r in manifest.collect())
-    counts = {r["view_name"]: r["rows_written"] for r in P.export_views_csv_to(spark, out, "2025-12", layout.new_run_id()).collect()}
+    counts = {r["view_name"]: r["rows_written"] for r in P.export_views_csv_to(spark, out, "2025-12").collect()}
     assert counts.pop("kpi_core") == 4
     assert set(counts.values()) == {0}
 
@@ -142,8 +168,7 @@ def test_month_from_csv_folders_to_views_of_ones_own(spark, shop, refreshed, tmp
     own = [*P.USER_VIEWS, ("nothing_v", "SELECT category FROM top_categories_v WHERE rev < 0")]
     views = {r["view_name"]: r for r in P.export_user_views_to(spark, out, "2025-12", own).collect()}
     assert len(views) == 12 and views["top_categories_v"]["rows_written"] == 3
-    run = layout.latest_run(spark, out, "views", "2025-12")
-    folder = tmp_path / "warehouse" / "views" / "run_month=2025-12" / f"run_id={run}"
+    folder = tmp_path / "warehouse" / "views" / "run_month=2025-12"
     assert (folder / "nothing_v.csv").read_text(encoding="utf-8").strip().strip('"') == "category"
     lines = (folder / "top_categories_v.csv").read_text(encoding="utf-8").splitlines()
     assert [line.split(",")[0].strip('"') for line in lines] == ["category", "Home", "Apparel", "Sports"]
