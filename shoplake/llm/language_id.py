@@ -29,9 +29,14 @@ _WORD = regex.compile(r"\p{L}+")
 _REMEMBERED = 200_000
 
 
+def _count_columns(langs: list[str]) -> list[str]:
+    """Columns are numbered, since a language may have any name."""
+    return [f"n_{i}" for i in range(len(langs))]
+
+
 def _log_frequencies(table: pd.DataFrame, langs: list[str]) -> tuple[dict[str, int], np.ndarray]:
     """Row numbers of the terms, and each term's log frequency per language with add-half smoothing."""
-    counts = table[langs].to_numpy(float)
+    counts = table[_count_columns(langs)].to_numpy(float)
     smooth = counts + 0.5
     return {term: i for i, term in enumerate(table["term"])}, np.log(smooth / smooth.sum(axis=0, keepdims=True))
 
@@ -84,9 +89,8 @@ class LanguageModel:
 
 def _top_terms(counts: DataFrame, langs: list[str], size: int) -> pd.DataFrame:
     """The ``size`` most frequent terms with a column of counts for each language."""
-    wide = counts.groupBy("term").agg(
-        F.sum("n").alias("all"), *[F.sum(F.when(F.col("lang") == v, F.col("n")).otherwise(0)).alias(v) for v in langs]
-    )
+    of_each = [F.sum(F.when(F.col("lang") == v, F.col("n")).otherwise(0)).alias(c) for v, c in zip(langs, _count_columns(langs))]
+    wide = counts.groupBy("term").agg(F.sum("n").alias("all"), *of_each)
     return wide.orderBy(F.desc("all"), "term").limit(size).toPandas()
 
 

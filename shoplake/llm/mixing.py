@@ -8,16 +8,18 @@ others, by weight again.
 Each document gets a hash key, which puts the documents of a source in a random but
 repeatable order. A source is taken whole as often as its target holds it, and the rest of
 the target is cut from that order: distributed prefix sums of the words find the key at
-which the budget is reached, to the nearest whole document. That one key for each source is
-all that the documents need to decide how often they are taken.
+which the budget is reached. The document with that key gives only the words that still
+fit. This key and number for each source are all that the documents need to decide how
+often they are taken.
 
 A null or empty text has no words; it goes along with its neighbours in the order. Rows that
-are equal in id and text share a key and are taken equally often.
+are equal in id and text share a key and give equally many words. An empty table gives an
+empty mix.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,10 @@ from pyspark.sql import functions as F
 from shoplake.llm.common import free_name, stored, words
 from shoplake.operators.numbering import running_total
 
+#: What the plan says of a document: whole copies, words of one more and shortened copy, and its source's size and target.
+PLAN = ("copies", "part_words", "source_size", "target")
+_BEFORE_BREAK = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+
 
 def source_targets(totals: DataFrame, weights: Sequence[float], max_epochs: int) -> DataFrame:
     """Add ``target`` and ``before`` (words of earlier sources) to one row per source with ``source_size``.
@@ -67,13 +73,15 @@ def _order_key(doc_id: str, text: str, seed: int) -> Column:
 def source_cuts(
     docs: DataFrame, doc_id: str, text: str, source: str, weights: Sequence[float], max_epochs: int, seed: int
 ) -> DataFrame:
-    """One row per source: size, target, whole epochs, and the last key taken once more (null: none)."""
+    """One row per source: size, target, whole epochs, and the last key of the cut with the words it gives (null: none)."""
     sized = stored(
         docs.select(
             F.col(source).alias("source"),
             _order_key(doc_id, text, seed).alias("key"),
             F.size(words(text)).cast("long").alias("size"),
-        ),
+        )
+        .groupBy("source", "key")
+        .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")),
         "mix-sizes",
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -83,15 +91,18 @@ def source_cuts(
     ).withColumnRenamed("source", "of")
     summed = running_total(sized, [F.col("source").asc_nulls_last(), "key"], "size", "through")
     placed = summed.join(targets, F.col("source").eqNullSafe(F.col("of")))
-    middle = F.col("through") - F.col("before") - F.col("size") / 2
-    taken = placed.where(middle <= F.col("target") - F.col("epochs") * F.col("source_size"))
-    last = taken.groupBy(F.col("source").alias("cut_of")).agg(F.max("key").alias("last_key"))
+    budget = F.col("target") - F.col("epochs") * F.col("source_size")
+    left = budget - (F.col("through") - F.col("before") - F.col("size"))
+    fits = F.round(F.least(left, F.col("size")) / F.col("rows")).cast("long")
+    last = placed.where(left > 0).groupBy(F.col("source").alias("cut_of")).agg(F.max(F.struct("key", fits.alias("words"))).alias("last"))
+    last = last.select("cut_of", F.col("last.key").alias("last_key"), F.col("last.words").alias("last_words"))
     cuts = targets.join(last, F.col("of").eqNullSafe(F.col("cut_of")), "left").drop("cut_of", "before")
     return stored(cuts, "mix-cuts")
 
 
-def plan_mix(
+def _planned(
     docs: DataFrame,
+    names: Mapping[str, str],
     doc_id: str = "doc_id",
     text: str = "text",
     source: str = "source",
@@ -99,22 +110,41 @@ def plan_mix(
     max_epochs: int = 3,
     seed: int = 17,
 ) -> DataFrame:
-    """``docs`` with ``copies`` (how often the mix takes the document), ``source_size`` and ``target``.
+    """``docs`` with the columns of :data:`PLAN` under the given names."""
+    cuts = source_cuts(docs, doc_id, text, source, weights, max_epochs, seed)
+    own = {c: free_name(f"cut_{c}", docs) for c in ("of", "last_key", "last_words", "epochs")}
+    cuts = cuts.withColumnsRenamed(own | {c: names[c] for c in ("source_size", "target")})
+    joined = docs.join(cuts, F.col(source).eqNullSafe(F.col(own["of"])), "left")
+    key, last = _order_key(doc_id, text, seed), F.col(own["last_key"])
+    copies = F.col(own["epochs"]) + F.coalesce(key < last, F.lit(False)).cast("int")
+    part = F.when(key == last, F.col(own["last_words"])).otherwise(0)
+    return joined.withColumns({names["copies"]: copies, names["part_words"]: F.coalesce(part, F.lit(0))}).drop(*own.values())
+
 
-    These three replace columns of the same names.
+def plan_mix(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with the columns of :data:`PLAN`, which replace columns of the same names.
+
+    ``copies`` is how often the mix takes the whole document, ``part_words`` how many words it
+    takes from its beginning once more. ``options`` are ``doc_id``, ``text`` and ``source``
+    (column names), ``weights``, ``max_epochs`` and ``seed``.
     """
-    docs = docs.drop("copies", "source_size", "target")
-    cuts = source_cuts(docs, doc_id, text, source, weights, max_epochs, seed)
-    of, last, epochs = free_name("of", docs), free_name("last_key", docs), free_name("epochs", docs)
-    cuts = cuts.withColumnsRenamed({"of": of, "last_key": last, "epochs": epochs})
-    joined = docs.join(cuts, F.col(source).eqNullSafe(F.col(of)), "left")
-    once_more = F.coalesce(_order_key(doc_id, text, seed) <= F.col(last), F.lit(False)).cast("int")
-    return joined.withColumn("copies", F.least(F.col(epochs) + once_more, F.lit(max_epochs))).drop(of, last, epochs)
-
-
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The rows of the mix, with the columns of ``docs``: each document as often as :func:`plan_mix` says."""
-    planned = plan_mix(docs, **options)
-    again = free_name("again", planned)
-    repeated = planned.withColumn(again, F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return repeated.select(*[F.col(f"`{c}`") for c in docs.columns])
+    return _planned(docs.drop(*PLAN), {name: name for name in PLAN}, **options)
+
+
+def _first_words(text: str, count: str) -> Column:
+    """The beginning of a text up to its word number ``count``, with all that stands between the words."""
+    return F.array_join(F.slice(F.split(F.col(text), _BEFORE_BREAK), F.lit(1), F.col(count).cast("int")), "")
+
+
+def mix(docs: DataFrame, text: str = "text", **options) -> DataFrame:
+    """The rows of the mix, with the columns of ``docs``: each document as often as :func:`plan_mix` says.
+
+    A source's last document may come shortened to the words that its budget still holds.
+    """
+    names = {name: free_name(f"mix_{name}", docs) for name in PLAN}
+    planned = _planned(docs, names, text=text, **options)
+    copies, part, whole = F.col(names["copies"]), names["part_words"], free_name("mix_whole", docs)
+    shortened = F.when(F.col(part) > 0, F.array(F.lit(False))).otherwise(F.array().cast("array<boolean>"))
+    each = planned.withColumn(whole, F.explode(F.concat(F.array_repeat(F.lit(True), copies), shortened)))
+    taken = F.when(F.col(whole), F.col(text)).otherwise(_first_words(text, part)).alias(text)
+    return each.select(*[taken if c == text else F.col(f"`{c}`") for c in docs.columns])

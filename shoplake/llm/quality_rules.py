@@ -122,8 +122,11 @@ def prior_strength(mean: float, documents: int, hosts: int, squares: int, scatte
 
 
 def judge(docs: DataFrame, host: str = "source", text: str = "text", max_host_rate: float = 0.5) -> DataFrame:
-    """The columns of ``docs`` but its text, the measures, ``base_failed``, ``host_failure_rate`` and ``kept``."""
-    measured = measure(docs, text)
+    """The columns of ``docs`` but its text, the measures, ``base_failed``, ``host_failure_rate`` and ``kept``.
+
+    A ``host_failure_rate`` that ``docs`` already has is replaced.
+    """
+    measured = measure(docs.drop("host_failure_rate"), text)
     measured = measured.withColumn("base_failed", base_failure()).withColumn("style_failed", style_failure())
     measured = stored(measured.withColumn("failed", F.col("base_failed") | F.col("style_failed")), "quality-measures")
     key = free_name("rated_host", measured)

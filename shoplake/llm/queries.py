@@ -74,7 +74,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document go into the mix of sources by weights 1, 2, 3, 1, 2, 3, ..."""
     planned = mixing.plan_mix(_read(spark, root, "documents").select("doc_id", "source", "text"))
     sized = planned.withColumn("size", F.size(mixing.words("text")).cast("long"))
-    return sized.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    taken = F.col("size") * F.col("copies") + F.col("part_words")
+    return sized.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def weighted_fingerprints(spark: SparkSession, root: str) -> DataFrame:

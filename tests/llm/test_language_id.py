@@ -21,6 +21,12 @@ def test_unseen_words_fall_back_to_their_letters(spark):
     assert model.predict("thoughing")[0] == "en" and model.predict("ÜBERGRÖSSE müßte")[0] == "de"
 
 
+def test_languages_may_have_any_name(spark):
+    rows = [(i, word, lang) for i, (word, lang) in enumerate([("strength", "all"), ("müßig", "term"), ("acqua", "n_0")] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert all(r.lang_pred == r.lang for r in identify(docs, fit_language_model(docs)).collect())
+
+
 def test_odd_rows(odd_docs, no_docs):
     model = fit_language_model(odd_docs)
     rows = identify(odd_docs, model).collect()

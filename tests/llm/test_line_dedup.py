@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+import pytest
+
 from shoplake.llm.line_dedup import drop_boilerplate
 
 
@@ -59,6 +61,22 @@ def test_near_copies_of_a_page_keep_their_lines(spark):
     assert found == {i: text.removesuffix("\n" + footer) for i, text in rows}
 
 
+@pytest.mark.parametrize("own_words", [5, 10, 20])
+def test_pages_of_mostly_menu_lose_it(spark, own_words):
+    """Made-up pages: forty menu lines and one short line of their own; half of the site is near copies of one report."""
+    menu = "\n".join(f"menu entry number {k} leads to section {k}" for k in range(40))
+    own = [" ".join(f"p{i}x{k}" for k in range(own_words)) for i in range(300)]
+    report = "\n".join(" ".join(f"w{line}x{k}" for k in range(9)) for line in range(5))
+    own += [report.replace(f"w{i % 5}x{i // 5 % 9}", f"edit{i}") for i in range(300)]
+    docs = spark.createDataFrame([(i, "a", f"{menu}\n{text}") for i, text in enumerate(own)], "id int, source string, text string")
+    assert {r.id: r.text for r in drop_boilerplate(docs).collect()} == dict(enumerate(own))
+
+
+def test_count_replaces_a_column_of_its_name(spark):
+    docs = spark.createDataFrame([("a", "one", 7)], "source string, text string, gone int")
+    assert [tuple(r) for r in drop_boilerplate(docs, dropped="gone").select("source", "text", "gone").collect()] == [("a", "one", 0)]
+
+
 def test_small_sites_lose_what_most_pages_repeat(spark):
     rows = [(site, f"{site} page {i}\nfooter" + ("\nhalf" if i % 2 else "")) for site, n in {"one": 1, "two": 2, "four": 4}.items() for i in range(n)]
     found = drop_boilerplate(spark.createDataFrame(rows, "source string, text string")).collect()

@@ -33,18 +33,32 @@ def test_targets_and_taken_words(spark):
     sizes, taken = defaultdict(int), defaultdict(int)
     for r in planned:
         sizes[r.source] += r["size"]
-        taken[r.source] += r["size"] * r.copies
-        assert 0 <= r.copies <= 3
+        taken[r.source] += r["size"] * r.copies + r.part_words
+        assert r["size"] * r.copies + r.part_words <= 3 * r["size"]
     wanted = plain_targets(sizes, (1, 2, 3), 3)
     for r in planned:
         assert abs(r.target - wanted[r.source]) < 1e-6 * max(1, wanted[r.source]) and r.source_size == sizes[r.source]
     for source in sizes:
-        assert abs(taken[source] - wanted[source]) <= 31  # half of the longest document
-    assert mix(docs).count() == sum(r.copies for r in planned)
+        assert abs(taken[source] - wanted[source]) <= 1
+    mixed = mix(docs).groupBy("source").agg(F.sum(F.size(F.split("text", " ")))).collect()
+    assert dict(map(tuple, mixed)) == taken
     again = plan_mix(docs.repartition(2)).collect()
     assert {(r.doc_id, r.source): r.copies for r in again} == {(r.doc_id, r.source): r.copies for r in planned}
 
 
+def test_a_long_document_is_cut_at_the_budget(spark):
+    text = "\n".join(f" w{i}  x" for i in range(5000))
+    docs = spark.createDataFrame([(1, "a", text), (2, "b", "y " * 4000)], "doc_id long, source string, text string")
+    found = {r.source: r.text for r in mix(docs).collect() if r.source == "a"}
+    assert len(found["a"].split()) == 4667 and text.startswith(found["a"])
+
+
+def test_columns_named_like_the_plan_keep_their_values(spark):
+    names = "doc_id long, source string, text string, copies int, part_words int, source_size int, target string, last_key int"
+    docs = spark.createDataFrame([(1, "a", "one two", 70, 80, 90, "aim", 5)], names)
+    assert [tuple(r) for r in mix(docs).collect()] == [(1, "a", "one two", 70, 80, 90, "aim", 5)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     rows = plan_mix(odd_docs).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r.copies <= 3 for r in rows)

@@ -28,6 +28,11 @@ def test_measures_match_plain_python(spark, documents):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == plain_measures(r.copy), r.copy
 
 
+def test_an_older_failure_rate_is_replaced(spark):
+    docs = spark.createDataFrame([("a", "one two", 7.5)], "source string, text string, host_failure_rate double")
+    assert judge(docs).first().host_failure_rate <= 1
+
+
 def test_small_hosts_shrink_towards_the_mean(spark):
     rows = [("good", i % 20 == 0) for i in range(400)] + [("bad", i % 10 != 0) for i in range(400)] + [("tiny", True)]
     rates = {r.host: r.failure_rate for r in host_rates(spark.createDataFrame(rows, "host string, failed boolean"), "host", "failed").collect()}
