@@ -125,6 +125,34 @@ def email_campaign_revenue(orders: DataFrame, events: DataFrame, days: int = 7)
     )
 
 
+def funnel_order_revenue(steps: DataFrame, orders: DataFrame) -> DataFrame:
+    """What visits are worth by landing page: how far they get, and the orders that they end in.
+
+    ``steps`` may hold copies. A visit lands on its first viewed page. An order belongs to the
+    visit that first confirms it, so a confirmation sent twice counts once.
+    """
+    steps = steps.where(F.col("visit_id").isNotNull() & F.col("ts").isNotNull())
+    viewed = (F.col("step") == "page_view") & F.col("page").isNotNull()
+    visits = steps.groupBy("visit_id").agg(
+        F.min(F.when(viewed, F.struct("ts", "step_id", "page")))["page"].alias("landing_page"),
+        F.max(F.col("step") == "add_to_cart").alias("cart"),
+        F.max(F.col("step") == "checkout_start").alias("checkout"),
+    )
+    confirmed = steps.where((F.col("step") == "purchase") & F.col("order_id").isNotNull())
+    first = confirmed.groupBy("order_id").agg(F.min(F.struct("ts", "step_id", "visit_id"))["visit_id"].alias("visit_id"))
+    earned = first.join(orders.select("order_id", "revenue"), "order_id").groupBy("visit_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    pages = visits.join(earned, "visit_id", "left").groupBy("landing_page").agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if("cart").alias("carts"),
+        F.count_if("checkout").alias("checkouts"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
+        F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    return pages.withColumn("revenue_per_visit", F.col("revenue") / F.col("visits"))
+
+
 def ab_significance(exposures: DataFrame, orders: DataFrame) -> DataFrame:
     """Conversion and revenue per user after first exposure, arm B against arm A, with 95% intervals.
 
@@ -213,6 +241,22 @@ FROM every GROUP BY campaign
 """
 )
 
+FUNNEL_ORDER_REVENUE_SQL = _with(
+    """
+s AS (SELECT DISTINCT * FROM store_visit_steps WHERE visit_id IS NOT NULL AND ts IS NOT NULL),
+v AS (SELECT visit_id, arg_min(page, (ts, step_id)) FILTER (step = 'page_view' AND page IS NOT NULL) AS landing_page,
+             count(*) FILTER (step = 'add_to_cart') > 0 AS cart, count(*) FILTER (step = 'checkout_start') > 0 AS checkout
+      FROM s GROUP BY visit_id),
+f AS (SELECT order_id, visit_id FROM s WHERE step = 'purchase' AND order_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, step_id) = 1),
+e AS (SELECT visit_id, count(*) AS n, sum(revenue) AS revenue FROM f JOIN clean_orders USING (order_id) GROUP BY visit_id)
+SELECT landing_page, count(*) AS visits, count(*) FILTER (cart) AS carts, count(*) FILTER (checkout) AS checkouts,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS orders, CAST(coalesce(sum(revenue), 0) AS DOUBLE) AS revenue,
+       CAST(coalesce(sum(revenue), 0) AS DOUBLE) / count(*) AS revenue_per_visit
+FROM v LEFT JOIN e USING (visit_id) GROUP BY landing_page
+"""
+)
+
 AB_SIGNIFICANCE_SQL = _with(
     """
 x AS (SELECT user_id, min(grp) AS arm, min(exp_ts) AS since FROM clean_exposures GROUP BY user_id HAVING min(grp) = max(grp)),

@@ -166,6 +166,12 @@ class CleanTables:
         good = self._valid("store_events").distinct().join(self.users.select("user_id"), "user_id", "left_semi")
         return good.select(*SCHEMAS["store_events"].fieldNames())
 
+    @property
+    def typed_events(self) -> DataFrame:
+        """Clean events without their long ``detail`` text, which is so left out before copies are dropped."""
+        rows = self._valid("store_events").select("event_id", "user_id", "ts", "event_type").distinct()
+        return rows.join(self.users.select("user_id"), "user_id", "left_semi")
+
     @cached_property
     def exposures(self) -> DataFrame:
         good = self._valid("store_exposures").join(self.users.select("user_id"), "user_id", "left_semi")

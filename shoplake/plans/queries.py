@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import analyses as A
 from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
-from shoplake.operators import propensity, quality
+from shoplake.operators import alerts, baskets, customers, propensity, quality, summaries
 from shoplake.operators import star as S
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import CleanTables, quarantine_summary
 from shoplake.operators.star import Star
+from shoplake.session import scratch_root
 from shoplake.sources.store import read_store_tables
 
 
@@ -277,7 +278,7 @@ def category_summary_window(spark: SparkSession, root: str) -> DataFrame:
 
 def user_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Every user's events cut into sessions at pauses of over half an hour."""
-    return B.user_sessions(clean_from(spark, root).events)
+    return B.user_sessions(clean_from(spark, root).typed_events)
 
 
 def funnel_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -307,3 +308,55 @@ def next_month_buyers(spark: SparkSession, root: str) -> DataFrame:
     """How likely each user was to order in December 2025, and whether they did."""
     clean = clean_from(spark, root)
     return propensity.next_month_buyers(clean.users, clean.orders, clean.visits, datetime.date(2025, 12, 1))
+
+
+# ------------------------------------------------------------ customers and daily summaries
+
+
+def channel_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the credit for orders each kind of event on the way to them deserves."""
+    clean = clean_from(spark, root)
+    return customers.channel_attribution(clean.orders, clean.typed_events)
+
+
+def repeat_purchase_curve(spark: SparkSession, root: str) -> DataFrame:
+    """How soon the buyers of each channel order again."""
+    clean = clean_from(spark, root)
+    return customers.repeat_purchase_curve(clean.users, clean.orders)
+
+
+def user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """One wide row per user, for mailing tools and models."""
+    clean = clean_from(spark, root)
+    return customers.user_profiles(clean.users, clean.products, clean.orders, clean.order_lines, clean.typed_events, clean.exposures)
+
+
+def gmv_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which a category sold unusually much or little for that weekday."""
+    clean = clean_from(spark, root)
+    return alerts.gmv_alerts(clean.order_lines, clean.products, clean.orders)
+
+
+def frequent_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Sets of three or more SKUs bought together, and which SKU the others call for."""
+    return baskets.frequent_baskets(clean_from(spark, root).order_items)
+
+
+def funnel_order_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Visits, carts, orders and revenue by landing page."""
+    steps = spark.read.parquet(f"{root.rstrip('/')}/store_visit_steps.parquet")
+    return B.funnel_order_revenue(steps, clean_from(spark, root).orders)
+
+
+def visitors_any_window(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct visitors in the 28 days up to each day of 2025, from one stored summary per day."""
+    clean, path = clean_from(spark, root), scratch_root(spark, "daily-visitors")
+    summaries.add_summaries(summaries.daily_visitors(clean.visits, clean.users), path)
+    return summaries.visitors_in(spark, path, summaries.trailing_ranges())
+
+
+def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and top-tenth order value per channel from January to each month of 2025, from daily summaries."""
+    clean, path = clean_from(spark, root), scratch_root(spark, "daily-order-values")
+    summaries.add_summaries(summaries.daily_order_values(clean.orders, clean.users), path)
+    return summaries.order_values_in(spark, path, summaries.months_so_far())

@@ -16,6 +16,7 @@ STORE = (
     "store_order_items",
     "store_events",
     "store_exposures",
+    "store_visit_steps",
 )
 
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from oracle import assert_same, duck_rows
+from shoplake.operators import alerts, customers
 from shoplake.operators import analyses as A
 from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
@@ -38,6 +39,10 @@ CASES = {
     "event_type_variants": (Q.event_type_variants, B.EVENT_TYPE_VARIANTS_SQL),
     "email_campaign_revenue": (Q.email_campaign_revenue, B.EMAIL_CAMPAIGN_REVENUE_SQL),
     "ab_significance": (Q.ab_significance, B.AB_SIGNIFICANCE_SQL),
+    "repeat_purchase_curve": (Q.repeat_purchase_curve, customers.REPEAT_PURCHASE_CURVE_SQL),
+    "user_profiles": (Q.user_profiles, customers.USER_PROFILES_SQL),
+    "gmv_alerts": (Q.gmv_alerts, alerts.GMV_ALERTS_SQL),
+    "funnel_order_revenue": (Q.funnel_order_revenue, B.FUNNEL_ORDER_REVENUE_SQL),
     "quarantine_counts": (Q.quarantine_counts, QUARANTINE_SUMMARY_SQL),
 }
 
