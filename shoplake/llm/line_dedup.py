@@ -47,20 +47,16 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
-def _word_sample(text: Column) -> Column:
-    """The page's words that come first in one random order; equal words count once."""
-    return F.slice(F.sort_array(F.array_distinct(F.transform(words(text), lambda w: F.xxhash64(w)))), 1, _SAMPLE)
+def _word_sample(hashed: Column) -> Column:
+    """The page's words that come first in one random order; equal words count once. ``hashed`` has an array for each line."""
+    return F.slice(F.sort_array(F.array_distinct(F.flatten(hashed))), 1, _SAMPLE)
 
 
-def _line_marks(line: Column) -> Column:
-    """Marks that an edited copy of the line shares with it; none for a short line."""
-
-    def marks(found: Column) -> Column:
-        pairs = F.zip_with(F.slice(found, 1, F.size(found) - 1), F.slice(found, 2, F.size(found)), lambda a, b: F.xxhash64(a, b))
-        none = F.array().cast("array<bigint>")
-        return F.when(F.size(found) >= _OWN_WORDS, F.slice(F.sort_array(pairs), 1, _MARKS)).otherwise(none)
-
-    return F.flatten(F.transform(F.array(words(line)), marks))
+def _line_marks(found: Column) -> Column:
+    """Marks that an edited copy of a line, given by its words' hashes, shares with it; none for a short line."""
+    pairs = F.zip_with(F.slice(found, 1, F.size(found) - 1), F.slice(found, 2, F.size(found)), lambda a, b: F.xxhash64(a, b))
+    none = F.array().cast("array<bigint>")
+    return F.when(F.size(found) >= _OWN_WORDS, F.slice(F.sort_array(pairs), 1, _MARKS)).otherwise(none)
 
 
 def _near_keys(sample: Column) -> Column:
@@ -115,13 +111,15 @@ def line_page_counts(docs: DataFrame, site: str, text: str, ratio: float) -> Dat
     pages = docs.where(F.col(site).isNotNull() & F.col(text).isNotNull()).select(
         F.col(site).alias("site"),
         F.xxhash64(text).alias("page"),
-        F.concat(every_page, F.transform(filled, _line_key)).alias("lines"),
-        F.filter(F.transform(filled, _line_marks), lambda marks: F.size(marks) > 0).alias("marks"),
-        _word_sample(F.col(text)).alias("sample"),
+        filled.alias("filled"),
     )
+    hashed = F.transform("filled", lambda line: F.transform(words(line), lambda w: F.xxhash64(w)))
+    pages = pages.select("site", "page", F.concat(every_page, F.transform("filled", _line_key)).alias("lines"), hashed.alias("hashed"))
+    marks = F.filter(F.transform("hashed", _line_marks), lambda marks: F.size(marks) > 0)
+    pages = pages.select("site", "page", "lines", marks.alias("marks"), _word_sample(F.col("hashed")).alias("sample"))
     pages = stored(pages.distinct(), "pages")
     alike = pages_without_own_lines(pages.select("site", "page", "marks", "sample"), ratio)
-    originals = near_copies(alike.select("site", "page", _near_keys(F.col("sample")).alias("near")))
+    originals = near_copies(stored(alike.select("site", "page", _near_keys(F.col("sample")).alias("near")), "alike-pages"))
     on_page = pages.select("site", "page", "lines").join(originals, ["site", "page"], "left")
     on_page = on_page.select("site", F.coalesce("original", "page").alias("page"), F.explode("lines").alias("line"))
     return on_page.distinct().groupBy("site", "line").agg(F.count(F.lit(1)).alias("pages"))
