@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import free_name, stored
+from shoplake.llm.common import free_name, join_spread, stored
 from shoplake.operators.numbering import number_rows
 
 
@@ -36,9 +36,11 @@ def _draw(seed: int, *columns: Column) -> Column:
 
 def _wishes(links: DataFrame, state: DataFrame, shards: int, full: set[int]) -> DataFrame:
     """``(id, shard, wish, near, lead, links)``: the shard each document asks for and its neighbours there."""
-    placed = links.join(state, "id")
-    votes = placed.groupBy("link").agg(*[F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards)])
-    near = placed.join(votes, "link").groupBy("id", "shard").agg(
+    placed = stored(links.join(state, "id"), "shard-placed")
+    votes = placed.groupBy("link").agg(
+        F.count(F.lit(1)).alias("held"), *[F.count_if(F.col("shard") == s).alias(f"in_{s}") for s in range(shards)]
+    )
+    near = join_spread(placed, stored(votes, "shard-votes"), "link", "held").groupBy("id", "shard").agg(
         F.min(F.xxhash64("link")).alias("lead"),
         F.count(F.lit(1)).alias("links"),
         *[F.sum(f"in_{s}").alias(f"in_{s}") for s in range(shards)],
@@ -117,9 +119,9 @@ def shard_documents(docs: DataFrame, links: DataFrame, shards: int, doc_id: str
     link are neighbours. The two new columns replace columns of the same names.
     """
     docs = docs.drop("shard", "slot")
-    links = links.where("id IS NOT NULL AND link IS NOT NULL").distinct()
-    shared = links.groupBy("link").count().where("count > 1").select("link")
-    links = stored(links.join(shared, "link"), "shard-links")
+    links = stored(links.where("id IS NOT NULL AND link IS NOT NULL").distinct(), "shard-all-links")
+    shared = links.groupBy("link").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    links = stored(join_spread(links, stored(shared, "shard-shared-links"), "link", "held"), "shard-links")
     quota = -(-docs.count() // shards)
     lead = links.groupBy("id").agg(F.min(F.xxhash64("link")).alias("lead"))
     placed = propagate(links, shards, quota).join(lead, "id")

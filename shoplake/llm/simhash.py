@@ -33,7 +33,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.common import free_name, stored
+from shoplake.llm.common import free_name, join_spread, stored
 from shoplake.llm.components import connected_components
 
 MAX_BITS = 4
@@ -208,8 +208,9 @@ def near_duplicates(
     grouped = prints.join(roots, F.col("print") == F.col("node"), "left")
     grouped = grouped.select("print", "first_id", F.coalesce("component", "print").alias("component"))
     grouped = stored(grouped, "simhash-groups")
-    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return found.join(grouped.drop("first_id").join(first, "component"), "print").select(
+    first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"), F.count(F.lit(1)).alias("held"))
+    named = join_spread(grouped.drop("first_id"), stored(first, "simhash-components"), "component", "held")
+    return found.join(named, "print").select(
         "doc_id", "text_key", "print", "component", "component_id"
     )
 
