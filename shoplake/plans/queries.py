@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake.operators import analyses as A
 from shoplake.operators import behavior as B
 from shoplake.operators import normalized as N
-from shoplake.operators import alerts, baskets, customers, propensity, quality, summaries
+from shoplake.operators import alerts, baskets, customers, lifetime, paths, propensity, quality, summaries
 from shoplake.operators import star as S
 from shoplake.operators import views as V
 from shoplake.operators.quarantine import CleanTables, quarantine_summary
@@ -342,6 +342,18 @@ def frequent_baskets(spark: SparkSession, root: str) -> DataFrame:
     return baskets.frequent_baskets(clean_from(spark, root).order_items)
 
 
+def click_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Event sequences that at least one in a hundred buyers goes through in the month before an order."""
+    clean = clean_from(spark, root)
+    return paths.click_paths(clean.orders, clean.typed_events)
+
+
+def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """Expected orders and revenue in the second half of 2025 of everyone who signed up before it."""
+    clean = clean_from(spark, root)
+    return lifetime.customer_lifetime_value(clean.users, clean.orders, datetime.date(2025, 7, 1), datetime.date(2025, 12, 31))
+
+
 def funnel_order_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Visits, carts, orders and revenue by landing page."""
     steps = spark.read.parquet(f"{root.rstrip('/')}/store_visit_steps.parquet")
