@@ -181,7 +181,7 @@ APPROX_RSD = 0.01
 def approx_kpi_core(star, start: str = V.DEFAULT_START, end: str = V.DEFAULT_END) -> DataFrame:
     """kpi_core with active users and buyers counted by HyperLogLog++ sketches."""
     win = V.in_window(F.col("date_key"), start, end)
-    users = star.fact_events.where(win).agg(F.approx_count_distinct("user_key", APPROX_RSD).alias("users"))
+    users = star.active_users(start, end).agg(F.approx_count_distinct("user_key", APPROX_RSD).alias("users"))
     gmv = star.line_sales().where(win).agg(F.sum("line_amount").alias("gmv"))
     buyers = star.fact_orders.where(win).agg(F.approx_count_distinct("user_key", APPROX_RSD).alias("buyers"))
     return V.kpi_rows(users, gmv, buyers)

@@ -62,10 +62,11 @@ def test_raw_tables_are_read_sparingly(spark, stored):
     shop, _, _ = stored
     for query in (Q.dim_users, Q.dim_products):
         assert "Exchange" not in plan_of(query(spark, shop))
-    for query in (Q.kpi_core, Q.date_bounds):
+    for query in (Q.kpi_core, Q.approx_kpi_core, Q.date_bounds):
         assert "detail" not in plan_of(query(spark, shop))
     spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     try:
         assert "GreaterThanOrEqual(ts,2025-01-01T00:00)" in plan_of(Q.kpi_core(spark, shop))
+        assert "GreaterThanOrEqual(ts,2025-01-01T00:00)" in plan_of(Q.approx_kpi_core(spark, shop))
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
