@@ -21,11 +21,11 @@ from shoplake.sources.store import SCHEMAS
 
 
 def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``table`` that land in ``folder`` (``<table>*.parquet``), oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream what lands in ``folder`` as ``<table>*.parquet``, oldest first: files, or folders of part files."""
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder).select(*SCHEMAS[table].fieldNames())
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet").select(*SCHEMAS[table].fieldNames())
 
 
 def run_to_end(query) -> None:

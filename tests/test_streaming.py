@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.operators.quarantine import CleanTables
 from shoplake.operators.star import fact_events
 from shoplake.sources.store import read_store_tables
-from shoplake.streaming import events, orders
+from shoplake.streaming import events, jobs, orders
 
 
 def land(table, folder: str, first: int, slices: list[tuple[int, int]]):
@@ -118,3 +118,16 @@ def test_order_upserts_never_duplicate_and_replays_change_nothing(spark, odd, tm
     later = orders.current_orders(spark, f"{work}/orders")
     assert same(later, clean.orders)
     assert {f.split("batch_id=")[1].split("/")[0] for f in later.inputFiles() if "/base/" not in f} == {"3"}
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, odd, tmp_path_factory):
+    """The store tables as folders of several part files each."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for table, rows in read_store_tables(spark, odd[0]).items():
+        rows.repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_daily_counts_read_tables_in_parts(spark, odd, in_parts):
+    assert same(jobs.stream_daily_event_counts(spark, in_parts), jobs.stream_daily_event_counts(spark, odd[0]))
