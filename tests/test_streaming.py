@@ -131,3 +131,7 @@ def in_parts(spark, odd, tmp_path_factory):
 
 def test_daily_counts_read_tables_in_parts(spark, odd, in_parts):
     assert same(jobs.stream_daily_event_counts(spark, in_parts), jobs.stream_daily_event_counts(spark, odd[0]))
+
+
+def test_event_ingest_reads_tables_in_parts(spark, odd, in_parts):
+    assert same(jobs.stream_ingest_events(spark, in_parts), fact_events(odd[1].events))
