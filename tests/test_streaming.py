@@ -135,3 +135,7 @@ def test_daily_counts_read_tables_in_parts(spark, odd, in_parts):
 
 def test_event_ingest_reads_tables_in_parts(spark, odd, in_parts):
     assert same(jobs.stream_ingest_events(spark, in_parts), fact_events(odd[1].events))
+
+
+def test_monthly_gmv_reads_tables_in_parts(spark, odd, in_parts):
+    assert same(jobs.stream_monthly_gmv(spark, in_parts), jobs.stream_monthly_gmv(spark, odd[0]))
