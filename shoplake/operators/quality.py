@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.session import in_small_parts
 from shoplake.sources.store import ARMS, CHANNELS, KEYS, RELATIONS, STORE_TABLES, required_columns
 
 
@@ -26,7 +27,8 @@ def check_primary_keys(raw: dict[str, DataFrame]) -> DataFrame:
         key = KEYS[table]
         if key is None:
             continue
-        counts = raw[table].where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
+        keys = in_small_parts(raw[table].select(key).where(F.col(key).isNotNull()), raw[table].count(), key)
+        counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             counts.where(F.col("copies") > 1).select(
                 F.lit(table).alias("table_name"), F.col(key).cast("long").alias("key_value"), F.col("copies").cast("long")

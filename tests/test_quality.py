@@ -101,3 +101,12 @@ def test_each_star_check_finds_its_own_fault(spark):
         assert found(**{table: lost})[check] == good[table].count()
     moved = good["dim_date"].orderBy("date_key").limit(1).withColumn("date_key", F.lit(-1))
     assert found(dim_date=good["dim_date"].unionByName(moved)) == {"unique_dim_date_date": 2}
+
+
+def test_a_task_of_the_key_check_gets_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr("shoplake.session.ROWS_PER_PART", 100)
+    raw = frames(spark, TABLES) | {"store_events": spark.range(5000).select(F.greatest("id", F.lit(1)).alias("event_id"))}
+    found = quality.check_primary_keys(raw)
+    events = found.where("table_name = 'store_events'")
+    assert [tuple(r) for r in events.collect()] == [("store_events", 1, 2)]
+    assert events.rdd.getNumPartitions() >= 50
