@@ -67,3 +67,9 @@ def test_fixture_round_trip(spark, scratch):
     P.export_raw_csv_to(spark, raw, scratch, "2025-01")
     tables, _ = P.read_raw_csv_from(spark, scratch, "2025-01")
     assert tables["store_events"].where("detail IS NULL").count() == 1
+
+
+def test_raw_files_hold_a_bounded_number_of_rows(spark, scratch):
+    rows = spark.range(10).coalesce(1)
+    assert write_csv_folder(rows, f"{scratch}/rows", 4) == 10
+    assert len(spark.read.csv(f"{scratch}/rows", header=True).inputFiles()) == 3
