@@ -8,6 +8,7 @@ import pytest
 from fixture_data import TABLES, frames
 from pyspark.sql import functions as F
 
+from shoplake.operators.normalized import basket_pairs_top20_3nf
 from shoplake.operators.quarantine import CleanTables
 from shoplake.operators.star import Star
 
@@ -33,3 +34,7 @@ def plan(df, capsys) -> str:
 
 def test_basket_lines_come_in_small_parts(clean, capsys):
     assert re.search(SMALL, plan(Star.from_clean(clean).fact_order_items, capsys))
+
+
+def test_normalized_baskets_come_in_small_parts(clean, capsys):
+    assert re.search(SMALL, plan(basket_pairs_top20_3nf(clean), capsys))
