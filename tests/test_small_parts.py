@@ -38,3 +38,7 @@ def test_basket_lines_come_in_small_parts(clean, capsys):
 
 def test_normalized_baskets_come_in_small_parts(clean, capsys):
     assert re.search(SMALL, plan(basket_pairs_top20_3nf(clean), capsys))
+
+
+def test_events_lose_their_copies_in_small_parts(clean):
+    assert Star.from_clean(clean).fact_events.rdd.getNumPartitions() >= 50
