@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.operators.views import _with
+from shoplake.session import in_small_parts
 from shoplake.sources.store import EVENT_TYPES
 
 FUNNEL = ("session_start", "page_view", "add_to_cart", "checkout_start", "purchase")
@@ -26,14 +27,14 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     hour's first and last piece can belong to a session of several hours, so only these are
     then looked at for each user as a whole.
     """
+    rows = events.count()
     hour = Window.partitionBy("user_id", "day", "hour")
     in_order = hour.orderBy("ts", "event_id")
     pause = F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")
     is_start = F.col("event_type") == "session_start"
     before = F.lag("ts").over(in_order)
-    cut = events.select(
-        "user_id", "event_id", "ts", "event_type", F.to_date("ts").alias("day"), F.hour("ts").alias("hour")
-    ).withColumn("cut", (before.isNull() | is_start | (F.col("ts") > before + pause)).cast("int"))
+    hours = events.select("user_id", "event_id", "ts", "event_type", F.to_date("ts").alias("day"), F.hour("ts").alias("hour"))
+    cut = in_small_parts(hours, rows, "user_id", "day", "hour").withColumn("cut", (before.isNull() | is_start | (F.col("ts") > before + pause)).cast("int"))
     numbered = cut.withColumn("piece", F.sum("cut").over(in_order)).withColumn("pieces", F.sum("cut").over(hour))
     pieces = numbered.groupBy("user_id", "day", "hour", "piece", "pieces").agg(
         F.min(F.struct("ts", "event_id", is_start.alias("is_start"))).alias("first"),
@@ -46,7 +47,7 @@ def user_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     inner = F.when((F.col("piece") > 1) & (F.col("piece") < F.col("pieces")), F.col("first.event_id"))
     last_end = F.lag("ended").over(user)
     begins = (F.col("piece") > 1) | F.col("first.is_start") | last_end.isNull() | (F.col("first.ts") > last_end + pause)
-    joined = pieces.withColumn("inner", inner).withColumn("begins", begins.cast("int"))
+    joined = in_small_parts(pieces.withColumn("inner", inner), rows, "user_id", "inner").withColumn("begins", begins.cast("int"))
     sessions = joined.withColumn("session", F.sum("begins").over(user)).groupBy("user_id", "inner", "session").agg(
         F.min("first").alias("first"), F.max("ended").alias("ended"), F.sum("events").alias("events"),
         F.sum("purchases").alias("purchases"),

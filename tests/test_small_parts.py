@@ -8,6 +8,7 @@ import pytest
 from fixture_data import TABLES, frames
 from pyspark.sql import functions as F
 
+from shoplake.operators import behavior
 from shoplake.operators.normalized import basket_pairs_top20_3nf
 from shoplake.operators.quarantine import CleanTables
 from shoplake.operators.star import Star
@@ -42,3 +43,10 @@ def test_normalized_baskets_come_in_small_parts(clean, capsys):
 
 def test_events_lose_their_copies_in_small_parts(clean):
     assert Star.from_clean(clean).fact_events.rdd.getNumPartitions() >= 50
+
+
+def test_sessions_are_cut_in_small_parts(clean, capsys):
+    events = clean.typed_events
+    text = plan(behavior.user_sessions(events), capsys)
+    parts = -(-events.count() // 100)
+    assert text.count(f", {max(parts, events.sparkSession.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM") >= 2
