@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import stored
+from shoplake.session import in_small_parts, stored
 from shoplake.sources.store import CHANNELS
 
 
@@ -26,7 +26,7 @@ def _month(day: str | Column) -> Column:
 
 def user_months(orders: DataFrame, visits: DataFrame) -> DataFrame:
     """``(user_id, months)``: an array of ``(month, orders, days)`` with the days on which the user had events."""
-    days = visits.select("user_id", F.to_date("ts").alias("day")).distinct()
+    days = in_small_parts(visits.select("user_id", F.to_date("ts").alias("day")), visits.count(), "user_id", "day").distinct()
     both = orders.select("user_id", _month("order_dt").alias("month"), F.lit(1).alias("orders"), F.lit(0).alias("days")).unionAll(
         days.select("user_id", _month("day"), F.lit(0), F.lit(1))
     )

@@ -8,7 +8,7 @@ import pytest
 from fixture_data import TABLES, frames
 from pyspark.sql import functions as F
 
-from shoplake.operators import behavior
+from shoplake.operators import behavior, propensity
 from shoplake.operators.normalized import basket_pairs_top20_3nf
 from shoplake.operators.quarantine import CleanTables
 from shoplake.operators.star import Star
@@ -50,3 +50,8 @@ def test_sessions_are_cut_in_small_parts(clean, capsys):
     text = plan(behavior.user_sessions(events), capsys)
     parts = -(-events.count() // 100)
     assert text.count(f", {max(parts, events.sparkSession.sparkContext.defaultParallelism)}), REPARTITION_BY_NUM") >= 2
+
+
+def test_visits_are_counted_in_small_parts(clean, capsys):
+    assert "hashpartitioning(user_id" in (text := plan(propensity.user_months(clean.orders, clean.visits), capsys))
+    assert any("day#" in line and ", 5" in line and "REPARTITION_BY_NUM" in line for line in text.splitlines())
