@@ -1,50 +1,101 @@
 """Which ways through the shop lead to an order.
 
 A path is a list of event types that a buyer went through in this order on the way to a purchase,
-with anything in between. Each event is stored with the next event of every type after it, so a path
-grows by one look-up per buyer who got that far. Only paths that enough buyers follow grow on: a longer
-path never has more followers than the one it grew from.
+with anything in between. The events before orders are put in order once, by buyer and month of the
+order, and every length of path reads them there. Only paths that enough buyers follow grow on: a longer
+path never has more followers than those it holds.
 
-A busy account's events are put in order day by day, and the days then by their first events of
-each type, so they never meet in one task.
+A task reads a buyer's events one by one and only remembers how late each path can have begun, so a
+busy account takes no more memory than others.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from fractions import Fraction
-from functools import reduce
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.session import stored
+from shoplake.session import in_small_parts, stored
 from shoplake.sources.store import EVENT_TYPES
 
+DAY = 86_400_000_000  # microseconds
 
-def next_events(orders: DataFrame, events: DataFrame, days: int) -> DataFrame:
-    """``(user_id, id, until, next)``: for each event, the next one of each type (``type, ts, id``).
 
-    Each order adds a row without ``id`` for the moment its lead-up begins, ``until`` the order.
+def lead_ups(orders: DataFrame, events: DataFrame, days: int) -> DataFrame:
+    """``(user_id, month, at, step)``: each month's orders and the events that may lead to them, in order of time.
+
+    ``step`` is the place of the event's type in ``EVENT_TYPES``, from 1; orders have 0 and follow the events
+    of their moment. The rows of a user and month are together in one part.
     """
-    opened = F.col("order_dt") - F.make_dt_interval(F.lit(days))
-    steps = events.where(F.col("event_type").isin(*EVENT_TYPES))
-    steps = steps.select("user_id", F.struct("ts", F.col("event_id").alias("id")).alias("at"), F.col("event_type").alias("type"))
-    starts = orders.select("user_id", F.struct(opened.alias("ts"), F.lit(None).cast("long").alias("id")).alias("at"), F.col("order_dt").alias("until"))
-    rows = steps.unionByName(starts, allowMissingColumns=True).withColumn("day", F.to_date("at.ts"))
-
-    of_type = {t: F.when(F.col("type") == t, F.col("at")) for t in EVENT_TYPES}
-    # Backwards in time, what came before is what follows; a start has no id and precedes the events of its second.
-    same_day = Window.partitionBy("user_id", "day").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    later_days = Window.partitionBy("user_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = rows.groupBy("user_id", "day").agg(*[F.min(at).alias(t) for t, at in of_type.items()])
-    firsts = firsts.select("user_id", "day", *[F.last(t, ignorenulls=True).over(later_days).alias(t) for t in EVENT_TYPES])
-    today = rows.select(
-        "user_id", "day", "at.id", "until", *[F.last(at, ignorenulls=True).over(same_day).alias(f"{t}_today") for t, at in of_type.items()]
+    orders = orders.select("user_id", F.trunc("order_dt", "month").alias("month"), F.col("order_dt").alias("at"))
+    spans = orders.groupBy("user_id", "month").agg(
+        (F.min("at") - F.make_dt_interval(F.lit(days))).alias("opened"), F.max("at").alias("closed")
     )
-    following = [F.coalesce(f"{t}_today", t) for t in EVENT_TYPES]
-    ahead = F.array(*[F.struct(F.lit(t).alias("type"), n["ts"].alias("ts"), n["id"].alias("id")) for t, n in zip(EVENT_TYPES, following)])
-    return today.join(firsts, ["user_id", "day"]).select("user_id", "id", "until", F.filter(ahead, lambda n: n["id"].isNotNull()).alias("next"))
+    step = F.array_position(F.array(*map(F.lit, EVENT_TYPES)), F.col("event_type")).cast("int").alias("step")
+    steps = events.where(F.col("event_type").isin(*EVENT_TYPES)).select("user_id", F.col("ts").alias("at"), "event_id", step)
+    steps = steps.join(spans, "user_id").where("at BETWEEN opened AND closed").drop("opened", "closed")
+    rows = stored(steps.unionByName(orders.withColumn("step", F.lit(0)), allowMissingColumns=True), "lead-ups")
+    rows = in_small_parts(rows, rows.count(), "user_id", "month")
+    rows = rows.sortWithinPartitions("user_id", "month", "at", F.col("step") == 0, "event_id")
+    return rows.select("user_id", "month", "at", "step")
+
+
+def followers(paths: list[tuple[int, ...]], days: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from parts of :func:`lead_ups` to ``(path, user_id)``, with the path's place in ``paths``.
+
+    A user comes once for each month in which they follow the path.
+    """
+    # Every path grows from the one without its last step; the empty path comes first and ``paths`` last.
+    shorter = {p[:n] for p in paths for n in range(1, len(p))}
+    places = {p: i for i, p in enumerate([(), *sorted(shorter), *paths])}
+    ends = [np.array([i for p, i in places.items() if p and p[-1] == step], int) for step in range(len(EVENT_TYPES) + 1)]
+    before = [np.array([places[p[:-1]] for p in places if p and p[-1] == step], int) for step in range(len(EVENT_TYPES) + 1)]
+    never = np.iinfo(np.int64).min
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, begun, followed = None, np.full(len(places), never), np.zeros(len(paths), bool)
+        for batch in batches:
+            found, users = [], []
+            columns = [batch["user_id"], batch["month"].cast(pa.int32()), batch["at"].cast(pa.int64()), batch["step"]]
+            for new, rows in groupby(zip(*[c.to_pylist() for c in columns]), lambda row: row[:2]):
+                if new != key:
+                    if followed.any():
+                        found.append(np.flatnonzero(followed))
+                        users.append(np.full(len(found[-1]), key[0]))
+                    key = new
+                    begun.fill(never)
+                    followed.fill(False)
+                for _, _, at, step in rows:
+                    if step:
+                        begun[0] = at
+                        begun[ends[step]] = begun[before[step]]
+                    else:
+                        followed |= begun[-len(paths) :] >= at - days * DAY
+            if found:
+                yield _pairs(np.concatenate(found), np.concatenate(users))
+        if followed.any():
+            found = np.flatnonzero(followed)
+            yield _pairs(found, np.full(len(found), key[0]))
+
+    return follow
+
+
+def _pairs(paths: np.ndarray, users: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(paths, pa.int32()), pa.array(users, pa.int64())], ["path", "user_id"])
+
+
+def longer(paths: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
+    """The paths of one more step all of whose parts of one step less are in ``paths``."""
+    known = set(paths)
+    grown = [(*p, step) for p in paths for step in range(1, len(EVENT_TYPES) + 1)]
+    return [p for p in grown if all(p[:i] + p[i + 1 :] in known for i in range(len(p)))]
 
 
 def click_paths(orders: DataFrame, events: DataFrame, days: int = 30, min_share: float = 0.01) -> DataFrame:
@@ -53,23 +104,16 @@ def click_paths(orders: DataFrame, events: DataFrame, days: int = 30, min_share:
     A buyer follows a path if the events of the ``days`` before one of their orders hold it. Without orders
     there are no paths.
     """
+    orders = stored(orders.select("user_id", "order_dt"), "path-orders")
     total = orders.select("user_id").distinct().count()
     least = max(math.ceil(Fraction(str(min_share)) * total), 1)
-    known = stored(next_events(orders, events, days), "next-events")
-    after = known.where("id IS NOT NULL").select("id", "next")
-    reached = known.where("id IS NULL").withColumn("path", F.array().cast("array<string>"))
-    found = []
-    while True:
-        steps = reached.select("user_id", "until", "path", F.explode("next").alias("to")).where("to.ts <= until")
-        # Of a buyer's orders that lead over the same event, the last one allows all that the others do.
-        steps = steps.groupBy("user_id", F.concat("path", F.array("to.type")).alias("path"), F.col("to.id").alias("id")).agg(
-            F.max("until").alias("until")
-        )
-        steps = stored(steps, "path-steps")
-        followed = steps.groupBy("path").agg(F.countDistinct("user_id").alias("buyers")).where(F.col("buyers") >= least)
-        found.append(stored(followed, "followed-paths"))
-        if found[-1].isEmpty():
-            break
-        reached = steps.join(found[-1].select("path"), "path").join(after, "id")
-    paths = reduce(DataFrame.unionAll, found).where(F.size("path") > 1)
-    return paths.select("path", "buyers", (F.col("buyers") / F.lit(total)).alias("share"))
+    rows = lead_ups(orders, events, days).persist(StorageLevel.DISK_ONLY)
+    found, paths = [], longer([()])
+    while paths:
+        pairs = rows.mapInArrow(followers(paths, days), "path int, user_id long")
+        counts = pairs.groupBy("path").agg(F.countDistinct("user_id").alias("buyers")).where(F.col("buyers") >= least)
+        followed = {paths[r.path]: r.buyers for r in counts.collect()}
+        found += [([EVENT_TYPES[step - 1] for step in p], n, n / total) for p, n in followed.items() if len(p) > 1]
+        paths = longer(list(followed))
+    rows.unpersist()
+    return orders.sparkSession.createDataFrame(found, "path array<string>, buyers long, share double")

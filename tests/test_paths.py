@@ -6,9 +6,10 @@ import datetime
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 
-from shoplake.operators.paths import click_paths
+from shoplake.operators.paths import DAY, click_paths, followers, lead_ups
 
 NOON = datetime.datetime(2025, 5, 1, 12)
 EVENTS = "event_id long, user_id long, ts timestamp_ntz, event_type string"
@@ -47,3 +48,20 @@ def test_matches_a_search_through_every_path(spark):
 def test_no_orders(spark):
     events = spark.createDataFrame([(1, 1, NOON, "page_view")], EVENTS)
     assert click_paths(spark.createDataFrame([], ORDERS), events).collect() == []
+
+
+def test_only_events_before_orders_are_put_in_order(spark):
+    days = [-40, -29, -2, 0, 1, 50]
+    events = [(i, 1, NOON + datetime.timedelta(days=d), "page_view") for i, d in enumerate(days)] + [(9, 2, NOON, "page_view")]
+    rows = lead_ups(spark.createDataFrame([(1, 1, NOON)], ORDERS), spark.createDataFrame(events, EVENTS), 30).collect()
+    assert [((r["at"] - NOON).days, r.step) for r in rows] == [(-29, 2), (-2, 2), (0, 2), (0, 0)]
+
+
+@pytest.mark.parametrize("size", [1, 3, 100])
+def test_a_buyer_may_come_in_many_batches(size):
+    may = datetime.date(2025, 5, 1)
+    steps = [(1, may, 0, 1), (1, may, 1, 2), (1, may, 2, 0), (2, may, 0, 1), (2, may, DAY, 2), (2, may, DAY + 1, 0), (3, may, 0, 2), (3, may, 5, 0)]
+    rows = [dict(zip(["user_id", "month", "at", "step"], row)) for row in steps]
+    batches = [pa.RecordBatch.from_pylist(rows[i : i + size]) for i in range(0, len(rows), size)]
+    found = [(r["path"], r["user_id"]) for batch in followers([(1, 2), (2, 2)], 1)(iter(batches)) for r in batch.to_pylist()]
+    assert found == [(0, 1)]
