@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,13 +25,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_WHITE = re.compile(r"[ \t-\r]+")
-_LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([!-&(-/:-@\[-`{-~]*)")  # the apostrophe is not here: 's and 't are tokens
+_LATIN = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_MARKS = string.punctuation.replace("'", "").encode()  # 's and 't are tokens
 _REMEMBERED, _LONGEST_REMEMBERED = 250_000, 100
 
 
 class WordEncoder(dict):
-    """Token ids of words as little-endian 32-bit numbers, for tokenizers that never join words across white space.
+    """Token ids of UTF-8 words as little-endian 32-bit numbers, for tokenizers that never join words across white space.
 
     A word is tokenised when it is first looked up, and then remembered unless it is long. The
     tokenizer must also part letters from punctuation and ignore case, as ``word_bpe`` files do:
@@ -46,17 +47,16 @@ class WordEncoder(dict):
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {ord(letter): spell(letter)[0][0] for letter in map(chr, range(0xDF, 0x100))}
 
-    def __missing__(self, word: str) -> bytes:
-        plain = _LATIN.fullmatch(word)
-        letters, marks = plain.groups() if plain else ("", word)
-        if letters and marks:
-            found = self[letters] + self[marks]
-        elif letters:
-            lower = letters.lower()
-            tokens = self.merges.tokenize(lower if lower.isascii() else lower.translate(self.spelling))
-            found = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+    def __missing__(self, word: bytes) -> bytes:
+        letters = word.rstrip(_MARKS)
+        plain = letters.isalpha()  # in bytes, only A to Z are letters
+        if not plain and not _LATIN.fullmatch(letters.decode()):
+            found = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        elif letters != word:
+            found = self[letters] + self[word[len(letters) :]]
         else:
-            found = np.array(self.tokenizer.encode(marks, add_special_tokens=False).ids, "<u4").tobytes()
+            tokens = self.merges.tokenize(word.lower().decode() if plain else word.decode().lower().translate(self.spelling))
+            found = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
         if len(word) <= _LONGEST_REMEMBERED:
             self[word] = found
         return found
@@ -65,7 +65,7 @@ class WordEncoder(dict):
         for text in texts:
             if len(self) > _REMEMBERED:
                 self.clear()
-            yield b"".join(map(self.__getitem__, _WHITE.split(text)))
+            yield b"".join(map(self.__getitem__, text.encode().split()))  # bytes part at ASCII white space alone
 
 
 @lru_cache(maxsize=1)

@@ -70,6 +70,7 @@ def test_words_get_the_ids_of_the_whole_text(tokenizer):
     texts = [
         "", " \t\n", "Don't I'LL 's x's 's!'s", "e\u0301cole \u00c9COLE\u0301 \u00e9'll\u00e9", "\u0130STANBUL \u03a3\u0391\u03a3",
         "a\u00a0b\u2028c", "\u00ff\u0178\u00df\u00d7\u00f7\u00aa\u00ba\u00b5", "a_b-c... $$$x x$$$ <|", "a<|endoftext|>b c", "x" * 5000, "\u65e5\u672c 12,5",
+        "a\x1cb \x1c c\x85d\x0be\x0cf", "\u00c9t\u00e9, \u00e9t\u00e9... A, _a_",
     ]
     whole = Tokenizer.from_file(tokenizer)
     for text, ids in zip(texts, WordEncoder(tokenizer).encode(texts)):
