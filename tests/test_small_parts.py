@@ -41,6 +41,11 @@ def test_normalized_baskets_come_in_small_parts(clean, capsys):
     assert re.search(SMALL, plan(basket_pairs_top20_3nf(clean), capsys))
 
 
+def test_baskets_stay_in_small_parts_when_orders_are_in_fewer(clean, capsys):
+    clean.users = F.broadcast(clean.users)  # so that the orders stay in the parts in which they lost their copies
+    assert re.search(SMALL, plan(basket_pairs_top20_3nf(clean), capsys))
+
+
 def test_events_lose_their_copies_in_small_parts(clean):
     assert Star.from_clean(clean).fact_events.rdd.getNumPartitions() >= 50
 
