@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.quarantine import CleanTables, bad_of, mark_rows, quarantine_summary
 from shoplake.plans import queries as Q
-from shoplake.sources.store import STORE_TABLES
+from shoplake.sources.store import STORE_TABLES, read_store_tables
 
 
 def with_rows(**extra):
@@ -83,6 +83,27 @@ def test_null_domain_and_orphan_rules(spark):
     assert (rules[50], rules[51]) == ("orphan_order_id", "orphan_order_id")
 
 
+def test_marking_in_place_shuffles_only_repeated_rows(spark, data_dir, monkeypatch, capsys):
+    raw = read_store_tables(spark, os.path.join(data_dir, "odd"))
+    extra = raw["store_events"].limit(3).withColumn("event_id", F.lit(None).cast("long"))  # made up: events without an id
+    events = raw["store_events"].unionByName(extra).unionByName(extra)
+    parents = {"store_users": CleanTables(raw).users}
+    columns = [*events.columns, "_copies", "_agree", "_rule"]
+
+    def rows(marked):
+        return sorted(map(str, marked.select(*columns).collect()))
+
+    plain = rows(mark_rows("store_events", events, parents))
+    marked = mark_rows("store_events", events, parents, in_place=True)
+    assert rows(marked) == plain
+    marked.explain()
+    text = capsys.readouterr().out
+    once = text[text.index("Union") : text.index("SortAggregate")]  # the first part: rows whose key is theirs alone
+    assert "Scan parquet" in once and "Exchange hashpartitioning" not in once[: once.index("Scan parquet")]
+    monkeypatch.setattr("shoplake.operators.quarantine.KEYS_EVERYWHERE", 0)  # too many to send to every task
+    assert rows(mark_rows("store_events", events, parents, in_place=True)) == plain
+
+
 def test_split_law_holds_on_dirty_data(spark, data_dir):
     rows = Q.quarantine_counts(spark, os.path.join(data_dir, "odd")).collect()
     assert len(rows) == 6
