@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.quarantine import CleanTables, bad_of, mark_rows, quarantine_summary
 from shoplake.plans import queries as Q
-from shoplake.sources.store import STORE_TABLES, read_store_tables
+from shoplake.sources.store import STORE_TABLES
 
 
 def with_rows(**extra):
@@ -83,23 +83,25 @@ def test_null_domain_and_orphan_rules(spark):
     assert (rules[50], rules[51]) == ("orphan_order_id", "orphan_order_id")
 
 
-def test_marking_in_place_shuffles_only_repeated_rows(spark, data_dir, monkeypatch, capsys):
-    raw = read_store_tables(spark, os.path.join(data_dir, "odd"))
-    extra = raw["store_events"].limit(3).withColumn("event_id", F.lit(None).cast("long"))  # made up: events without an id
-    events = raw["store_events"].unionByName(extra).unionByName(extra)
-    parents = {"store_users": CleanTables(raw).users}
-    columns = [*events.columns, "_copies", "_agree", "_rule"]
+def test_marking_in_place_shuffles_only_repeated_rows(spark, monkeypatch, capsys):
+    day = ts("2025-03-01 00:00:00")
+    # Made up: a copy, an id on two different events, an unknown user, and events without an id or a user.
+    faults = [TABLES["store_events"][0], (2, 1, day, "purchase", "home"), (20, 99, day, "page_view", None)]
+    faults += [(None, 1, day, "page_view", None)] * 2 + [(None, 2, day, "page_view", None), (21, None, day, "page_view", None)]
+    raw = frames(spark, with_rows(store_events=faults))
+    events, parents = raw["store_events"], {"store_users": raw["store_users"]}
 
     def rows(marked):
-        return sorted(map(str, marked.select(*columns).collect()))
+        return sorted(map(str, marked.select(*events.columns, "_copies", "_agree", "_rule").collect()))
 
     plain = rows(mark_rows("store_events", events, parents))
+    assert len(plain) == 7
     marked = mark_rows("store_events", events, parents, in_place=True)
     assert rows(marked) == plain
     marked.explain()
     text = capsys.readouterr().out
-    once = text[text.index("Union") : text.index("SortAggregate")]  # the first part: rows whose key is theirs alone
-    assert "Scan parquet" in once and "Exchange hashpartitioning" not in once[: once.index("Scan parquet")]
+    once = text[text.index("Union") :]  # its first part: rows whose key is theirs alone
+    assert "Exchange hashpartitioning" not in once[: once.index("Scan ExistingRDD")]
     monkeypatch.setattr("shoplake.operators.quarantine.KEYS_EVERYWHERE", 0)  # too many to send to every task
     assert rows(mark_rows("store_events", events, parents, in_place=True)) == plain
 
