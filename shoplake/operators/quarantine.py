refresh_month_from_csv: read each table once for its rows when cleaning

Symptom: each table's CSV files were parsed once to count lines, once for each id column, once for rows with a key of their own and once more for repeated rows.
Evidence: on 7.8 million input rows the refresh read 83.1 million rows and 1,703 MB, with 244 CPU seconds in tasks.
Fix: the pass that writes clean and bad rows also counts lines and fields that did not parse, and sets rows with repeated keys aside; only these few are then read again and split.
Effect: at 1 GB of input CPU 1988 -> 2292 s, shuffle 2.91 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 22.98 -> 15.24 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 9686 -> 8695 s, shuffle 18.21 -> 18.19 GB, spill 9.55 -> 9.14 GB, read 143.10 -> 94.47 GB, longest task 29 -> 30 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 2641 -> 2501 s, shuffle 4.76 -> 4.76 GB, spill 1.90 -> 1.90 GB, read 22.57 -> 14.96 GB, longest task 441 -> 483 s, peak JVM execution memory of a task 3241 -> 3240 MB.

@@ -73,19 +73,33 @@ def _everywhere(keys: DataFrame, flag: str) -> DataFrame | None:
     return F.broadcast(keys.withColumn(flag, F.lit(True))) if keys.count() <= KEYS_EVERYWHERE else None
 
 
-def collapse_repeated(df: DataFrame, key: str) -> DataFrame:
-    """:func:`collapse_copies` that shuffles only the rows whose key is null or on other rows too.
+def odd_ids(table: str, raw: DataFrame, clean_parents: dict[str, DataFrame]) -> dict[str, DataFrame | None]:
+    """By column, the keys of ``table`` on several rows and the references without a clean parent.
 
-    These keys are found first, from the key column alone.
+    They are found and stored from their columns alone. None stands for too many to send to every task.
     """
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
-    repeated = _everywhere(repeated, "_repeated")
-    if repeated is None:
-        return collapse_copies(df, key)
-    rows = df.join(repeated, key, "left")
+    key, odd = KEYS[table], {}
+    if key:
+        repeated = raw.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+        odd[key] = _everywhere(repeated, "_repeated")
+    for column, parent in PARENTS.get(table, []):
+        keys = clean_parents[parent].select(F.col(KEYS[parent]).alias(column))
+        odd[column] = _everywhere(raw.select(column).distinct().join(keys, column, "left_anti"), f"_found_{column}")
+    return odd
+
+
+def set_repeats_aside(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """``df`` with ``_copies`` and ``_agree`` of each row; ``_copies`` is 0 where the key is null or one of ``repeated``."""
     again = F.col("_repeated").isNotNull() | F.col(key).isNull()
-    once = rows.where(~again).select(*df.columns, F.lit(1).cast("long").alias("_copies"), F.lit(True).alias("_agree"))
-    return once.unionByName(collapse_copies(rows.where(again).select(*df.columns), key).drop("_other"))
+    copies = F.when(again, 0).otherwise(1).cast("long")
+    return df.join(repeated, key, "left").select(*df.columns, copies.alias("_copies"), F.lit(True).alias("_agree"))
+
+
+def collapse_repeated(df: DataFrame, key: str, repeated: DataFrame) -> DataFrame:
+    """:func:`collapse_copies` that shuffles only the rows whose key is null or one of ``repeated``."""
+    rows = set_repeats_aside(df, key, repeated)
+    again = rows.where("_copies = 0").select(*df.columns)
+    return rows.where("_copies = 1").unionByName(collapse_copies(again, key).drop("_other"))
 
 
 def _any_null(table: str) -> Column:
@@ -114,14 +128,11 @@ def _local_rule(table: str) -> Column:
     )
 
 
-def _prepared(table: str, raw: DataFrame, in_place: bool) -> DataFrame:
-    """Raw rows collapsed by key (or kept one by one) with the local rule attached."""
-    key = KEYS[table]
-    if key is None:
-        base = raw.select(*raw.columns, F.lit(1).cast("long").alias("_copies"), F.lit(True).alias("_agree"))
-    else:
-        base = (collapse_repeated if in_place else collapse_copies)(raw, key)
-    return base.withColumn("_rule", _local_rule(table))
+def collapsed(table: str, raw: DataFrame) -> DataFrame:
+    """Raw rows with ``_copies`` and ``_agree``, one for each key, or all rows of a table without keys."""
+    if KEYS[table]:
+        return collapse_copies(raw, KEYS[table])
+    return raw.select(*raw.columns, F.lit(1).cast("long").alias("_copies"), F.lit(True).alias("_agree"))
 
 
 class CleanTables:
@@ -231,12 +242,22 @@ def mark_rows(table: str, raw: DataFrame, clean_parents: dict[str, DataFrame], i
     repeated keys and references without a parent are looked up and stored first, from
     their columns alone, and the other rows are not shuffled; without it, nothing runs yet.
     """
-    marked = _prepared(table, raw, in_place)
+    odd = odd_ids(table, raw, clean_parents) if in_place else {}
+    repeated = odd.get(KEYS[table])
+    rows = collapsed(table, raw) if repeated is None else collapse_repeated(raw, KEYS[table], repeated)
+    return add_rules(table, rows, clean_parents, odd)
+
+
+def add_rules(table: str, rows: DataFrame, clean_parents: dict[str, DataFrame], odd: dict[str, DataFrame | None]) -> DataFrame:
+    """``rows``, which have ``_copies`` and ``_agree``, with ``_rule``, the first failed rule.
+
+    References are looked up among the ``odd`` ones of their column, or else among the parents.
+    """
+    marked = rows.withColumn("_rule", _local_rule(table))
     for column, parent in PARENTS.get(table, []):
-        flag = f"_found_{column}"
-        keys = clean_parents[parent].select(F.col(KEYS[parent]).alias(column))
-        unknown = _everywhere(raw.select(column).distinct().join(keys, column, "left_anti"), flag) if in_place else None
+        flag, unknown = f"_found_{column}", odd.get(column)
         if unknown is None:
+            keys = clean_parents[parent].select(F.col(KEYS[parent]).alias(column))
             marked, orphan = marked.join(keys.withColumn(flag, F.lit(True)), column, "left"), F.col(flag).isNull()
         else:
             marked, orphan = marked.join(unknown, column, "left"), F.col(flag).isNotNull()

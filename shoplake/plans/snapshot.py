@@ -26,18 +26,18 @@ import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplake.operators import quality
 from shoplake.operators import views as V
-from shoplake.operators.quarantine import conflicting_rows, mark_rows, split_rows
+from shoplake.operators.quarantine import add_rules, collapsed, conflicting_rows, odd_ids, set_repeats_aside, split_rows
 from shoplake.operators.star import STAR_TABLES, Star, sales_daily
 from shoplake.session import stored
 from shoplake.sources import files, layout
 from shoplake.sources.csv import read_csv_table, write_csv_folder, write_single_csv
-from shoplake.sources.store import SCHEMAS, SHORT_NAMES, STORE_TABLES, read_store_tables
+from shoplake.sources.store import KEYS, SCHEMAS, SHORT_NAMES, STORE_TABLES, read_store_tables
 
 NORMALIZED = "normalized"
 STAR = "star"
@@ -49,6 +49,7 @@ RAW_CSV_ROWS = 500_000  # in one file
 ROLLUP = "rollup"
 CODEC = "zstd"  # of stored tables, which it makes smaller than Spark's default does
 CLEAN, QUARANTINE = "clean", "quarantine"  # the two states of a normalized table's rows
+REPEATED = "repeated"  # the state of rows that are set aside until their table is written
 
 # Star tables are sorted inside their files so that date and user filters skip row groups.
 STAR_SORT = {
@@ -96,27 +97,50 @@ def in_parallel(calls: list) -> list:
 
 
 def _split_table(
-    table: str, raw: DataFrame, parents: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
+    table: str, raw: DataFrame, parents: dict[str, DataFrame], path: str, lines: Observation | None = None
 ) -> tuple:
-    """Write one table's clean and bad rows in one pass; returns its counts."""
-    marked = mark_rows(table, raw, parents, in_place=True)
-    good = F.col("_rule").isNull()
+    """Write one table's clean and bad rows below ``path`` in one pass; returns its counts.
+
+    Rows of repeated keys need each other. That pass sets them aside, and they are split after
+    it, so that the whole table is neither shuffled nor read again for them. With ``lines``,
+    which observes the lines of a CSV table, ``raw`` has ``_cast_failures``.
+    """
+    spark, key = raw.sparkSession, KEYS[table]
+    odd = odd_ids(table, raw, parents)
+    rows = (raw.observe(lines, *line_counts()) if lines else raw).select(*SCHEMAS[table].fieldNames())
+    repeated = odd.get(key)
+    marked = collapsed(table, rows) if repeated is None else set_repeats_aside(rows, key, repeated)
+    counts = _write_split(table, add_rules(table, marked, parents, odd), raw, path)
+    aside = f"{path}/state={REPEATED}"
+    if files.exists(spark, aside):
+        again = spark.read.schema(SCHEMAS[table]).parquet(aside)
+        more = _write_split(table, add_rules(table, collapsed(table, again), parents, odd), again, path, "append")
+        counts = [a + b for a, b in zip(counts, more)]
+        files.remove_own(spark, aside)
+    return table, *counts
+
+
+def _write_split(table: str, marked: DataFrame, raw: DataFrame, path: str, mode: str = "errorifexists") -> list[int]:
+    """Write ``marked`` rows, each to the folder of its state; returns raw, clean, bad and repeated rows.
+
+    Rows without ``_copies`` are set aside and not counted.
+    """
+    good, counts = F.col("_rule").isNull(), F.col("_copies") > 0
     obs = Observation(f"split_{uuid.uuid4().hex[:8]}")
     counted = marked.observe(
         obs,
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("raw_rows"),
-        F.count_if(good).cast("long").alias("clean_rows"),
+        F.count_if(good & counts).cast("long").alias("clean_rows"),
         F.coalesce(F.sum(F.when(~good, F.col("_copies"))), F.lit(0)).cast("long").alias("bad_rows"),
-        F.coalesce(F.sum(F.when(good, F.col("_copies") - 1)), F.lit(0)).cast("long").alias("repeat_rows"),
+        F.coalesce(F.sum(F.when(good & counts, F.col("_copies") - 1)), F.lit(0)).cast("long").alias("repeat_rows"),
         F.count_if(~good & ~F.col("_agree")).alias("mixed"),
     )
-    path = layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id)
-    state = F.when(F.col("rule").isNull(), CLEAN).otherwise(QUARANTINE)
-    split_rows(counted, table).withColumn("state", state).write.partitionBy("state").parquet(path, compression=CODEC)
+    state = F.when(F.col("copies") == 0, REPEATED).when(F.col("rule").isNull(), CLEAN).otherwise(QUARANTINE)
+    split_rows(counted, table).withColumn("state", state).write.mode(mode).partitionBy("state").parquet(path, compression=CODEC)
     split = obs.get
     if split["mixed"]:
         conflicting_rows(marked, table, raw).write.mode("append").parquet(f"{path}/state={QUARANTINE}")
-    return table, split["raw_rows"], split["clean_rows"], split["bad_rows"], split["repeat_rows"]
+    return [split[name] for name in ("raw_rows", "clean_rows", "bad_rows", "repeat_rows")]
 
 
 def _read_normalized(spark: SparkSession, table: str, path: str, state: str = CLEAN) -> DataFrame:
@@ -127,24 +151,26 @@ def _read_normalized(spark: SparkSession, table: str, path: str, state: str = CL
 
 
 def quarantine_bad_rows_to(
-    spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, run_id: str
+    spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, run_id: str, lines: dict[str, Observation] | None = None
 ) -> DataFrame:
     """Write clean and bad rows of every store table for the run; return the split counts.
 
     Each table is written once and counted by an observation on the way. Tables go in
     waves, parents before children; a child is checked
     against its parents' clean rows read back from storage, which also cuts
-    the lineage. Tables of one wave are written concurrently.
+    the lineage. Tables of one wave are written concurrently. ``lines`` has an observation
+    for each table that comes from CSV with ``_cast_failures``.
     """
+    lines = lines or {}
+    paths = {t: layout.table_path(out_root, NORMALIZED, SHORT_NAMES[t], run_month, run_id) for t in STORE_TABLES}
     rows: dict[str, tuple] = {}
     clean: dict[str, DataFrame] = {}
     for wave in CLEANING_WAVES:
         parents = dict(clean)
-        results = in_parallel([(lambda t=t: _split_table(t, raw[t], parents, out_root, run_month, run_id)) for t in wave])
+        results = in_parallel([(lambda t=t: _split_table(t, raw[t], parents, paths[t], lines.get(t))) for t in wave])
         for table, row in zip(wave, results):
             rows[table] = row
-            path = layout.table_path(out_root, NORMALIZED, SHORT_NAMES[table], run_month, run_id)
-            clean[table] = _read_normalized(spark, table, path)
+            clean[table] = _read_normalized(spark, table, paths[table])
     summaries = [rows[t] for t in STORE_TABLES]
     summary = _rows(
         spark, summaries, "table_name string, raw_rows bigint, clean_rows bigint, bad_rows bigint, repeat_rows bigint"
@@ -281,11 +307,12 @@ def refresh_month_from_csv_to(spark: SparkSession, csv_root: str, out_root: str,
     anything is written.
     """
     run_month = layout.check_run_month(run_month)
-    raw, read = read_raw_csv_from(spark, csv_root, run_month)
-    lines = {row["table_name"]: row for row in read.collect()}
-    _, split = _refresh(spark, raw, out_root, run_month)
+    raw, _ = read_raw_csv_from(spark, csv_root, run_month, with_failures=True)
+    lines = {table: Observation(f"lines_{uuid.uuid4().hex[:8]}") for table in raw}
+    _, split = _refresh(spark, raw, out_root, run_month, lines)
+    read = {table: observed.get for table, observed in lines.items()}
     counts = [
-        (r["table_name"], lines[r["table_name"]]["rows_read"], lines[r["table_name"]]["cast_failures"],
+        (r["table_name"], read[r["table_name"]]["rows_read"], read[r["table_name"]]["cast_failures"],
          r["clean_rows"], r["bad_rows"], r["repeat_rows"])
         for r in split.collect()
     ]
@@ -295,11 +322,13 @@ def refresh_month_from_csv_to(spark: SparkSession, csv_root: str, out_root: str,
     )
 
 
-def _refresh(spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str) -> tuple[DataFrame, DataFrame]:
+def _refresh(
+    spark: SparkSession, raw: dict[str, DataFrame], out_root: str, run_month: str, lines: dict[str, Observation] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Run all steps of a month over the raw tables; returns the manifest and the split counts."""
     run_id = layout.new_run_id()
     write_run_manifest(spark, out_root, run_month, _rows(spark, [], MANIFEST_SCHEMA))
-    clean_counts = quarantine_bad_rows_to(spark, raw, out_root, run_month, run_id)
+    clean_counts = quarantine_bad_rows_to(spark, raw, out_root, run_month, run_id, lines)
     star_counts = build_star_snapshot_to(spark, out_root, run_month, run_id, run_id)
     export_views_csv_to(spark, out_root, run_month, run_id)
     manifest = manifest_rows(spark, run_month, clean_counts, star_counts)
@@ -339,8 +368,17 @@ def export_raw_csv_to(spark: SparkSession, raw: dict[str, DataFrame], out_root:
     return _rows(spark, counts, "table_name string, rows_written bigint")
 
 
-def read_raw_csv_from(spark: SparkSession, out_root: str, run_month: str):
-    """Typed tables from the month's raw CSV folders and (table_name, rows_read, cast_failures)."""
+def line_counts() -> list[Column]:
+    """What is counted of a table read from CSV: its lines, and the fields that did not parse."""
+    failures = F.coalesce(F.sum("_cast_failures"), F.lit(0))
+    return [F.count(F.lit(1)).cast("long").alias("rows_read"), failures.cast("long").alias("cast_failures")]
+
+
+def read_raw_csv_from(spark: SparkSession, out_root: str, run_month: str, with_failures: bool = False):
+    """Typed tables from the month's raw CSV folders and (table_name, rows_read, cast_failures).
+
+    ``with_failures`` leaves ``_cast_failures`` in the tables, for a job that counts them on its way.
+    """
     folders = {table: month_folder(out_root, RAW, table, run_month) for table in STORE_TABLES}
     for folder in folders.values():
         if not files.exists(spark, folder):
@@ -349,13 +387,8 @@ def read_raw_csv_from(spark: SparkSession, out_root: str, run_month: str):
     parts = []
     for table in STORE_TABLES:
         df = read_csv_table(spark, folders[table], table)
-        tables[table] = df.drop("_cast_failures")
-        parts.append(
-            df.agg(
-                F.count(F.lit(1)).cast("long").alias("rows_read"),
-                F.coalesce(F.sum("_cast_failures"), F.lit(0)).cast("long").alias("cast_failures"),
-            ).select(F.lit(table).alias("table_name"), "rows_read", "cast_failures")
-        )
+        tables[table] = df if with_failures else df.drop("_cast_failures")
+        parts.append(df.agg(*line_counts()).select(F.lit(table).alias("table_name"), "rows_read", "cast_failures"))
     summary = parts[0]
     for p in parts[1:]:
         summary = summary.unionByName(p)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from shoplake.operators.quarantine import CleanTables, bad_of, mark_rows, quarantine_summary
 from shoplake.plans import queries as Q
+from shoplake.plans import snapshot as P
+from shoplake.sources import layout
 from shoplake.sources.store import STORE_TABLES
 
 
@@ -120,3 +122,27 @@ def test_clean_rows_have_canonical_columns(spark, sf0001):
                         ("events", "store_events"), ("exposures", "store_exposures"), ("products", "store_products")):
         assert clean.table(name).columns == frames(spark, {table: []})[table].columns
     assert clean.orders.where(F.col("user_id").isNull()).count() == 0
+
+
+def test_a_month_reads_each_table_once_for_its_rows(spark, scratch):
+    """Besides one pass for its keys and one for each reference, also if keys are repeated or null."""
+    day = ts("2025-03-01 00:00:00")
+    # Made up: a copy, an id on two different events, and two events without an id.
+    faults = [TABLES["store_events"][0], (2, 1, day, "purchase", "home"), (None, 1, day, "page_view", None), (None, 1, day, "page_view", None)]
+    raw = frames(spark, with_rows(store_events=faults))
+    read, events = spark.sparkContext.accumulator(0), raw["store_events"]
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    counts = P.quarantine_bad_rows_to(spark, raw | {"store_events": events.mapInPandas(counted, events.schema)}, scratch, "2025-12", "run")
+    assert {r["table_name"]: tuple(r)[1:] for r in counts.collect()}["store_events"] == (8, 3, 4, 1)
+    assert read.value == 3 * 8
+    path = layout.table_path(scratch, P.NORMALIZED, "events", "2025-12", "run")
+    assert {n for n in os.listdir(path) if n.startswith("state=")} == {"state=clean", "state=quarantine"}
+    bad = spark.read.parquet(f"{path}/state=quarantine").collect()
+    assert sorted((str(r["event_id"]), r["rule"], r["copies"]) for r in bad) == [
+        ("2", "key_conflict", 2), ("2", "key_conflict", 2), ("None", "not_null", 2)
+    ]
